@@ -187,12 +187,12 @@ def truncate_to(datepart: str, c: Column | str) -> Column:
 
 def add_periods(datepart: str, n: int, c: Column | str) -> Column:
     """Add n periods, clamping to the month's end, as a timestamp without zone."""
-    return F.timestampadd(datepart.upper(), F.lit(n), _col(c).cast("timestamp_ntz")).cast("timestamp_ntz")
+    return F.timestamp_add(datepart.upper(), F.lit(n), _col(c).cast("timestamp_ntz")).cast("timestamp_ntz")
 
 
 def periods_between(first: Column | str, second: Column | str, datepart: str) -> Column:
     """Number of period boundaries crossed going from `first` to `second`."""
-    return F.timestampdiff(datepart.upper(), truncate_to(datepart, first), truncate_to(datepart, second))
+    return F.timestamp_diff(datepart.upper(), truncate_to(datepart, first), truncate_to(datepart, second))
 
 
 def last_day_of(c: Column | str, datepart: str = "month") -> Column:

@@ -35,7 +35,19 @@ class Warehouse:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Warehouse":
-        return cls(spark, spark.conf.get(WAREHOUSE_ROOT_SETTING, None))
+        """The warehouse the session names in `blotter.warehouse.root`.
+
+        Without that setting, a persistent catalog keeps its own locations.
+        An in-memory catalog forgets its tables when the session ends while
+        their files stay, so each application then gets its own folder under
+        the catalog's warehouse folder and never meets an older one's files.
+        """
+        root = spark.conf.get(WAREHOUSE_ROOT_SETTING, None)
+        if not root and spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{base}/app-{spark.sparkContext.applicationId}"
+            spark.conf.set(WAREHOUSE_ROOT_SETTING, root)
+        return cls(spark, root)
 
     # -- names ---------------------------------------------------------------
     def name(self, layer: str, table: str) -> str:
