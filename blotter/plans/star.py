@@ -129,8 +129,15 @@ class Dimensions:
     status: DataFrame
     victim: DataFrame
     date: DataFrame
-    #: Whether each dimension is proven small enough to broadcast.
-    small: dict | None = None
+    #: Counted rows of each materialized dimension ("area", "crime_type", ...).
+    rows: dict | None = None
+    #: Largest dimension broadcast on the strength of its count.
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+
+    @property
+    def small(self) -> dict[str, bool]:
+        """Dimensions proven small enough to broadcast."""
+        return {k: v <= self.max_broadcast_rows for k, v in (self.rows or {}).items()}
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {"dim_area": self.area, "dim_crime_type": self.crime_type,
@@ -144,7 +151,7 @@ def build_dimensions(spark: SparkSession, stg: DataFrame) -> Dimensions:
 
 def fact_crime(stg: DataFrame, dims: Dimensions) -> DataFrame:
     """Five left lookups; unmatched rows keep a null key, repeated keys multiply rows."""
-    small = dims.small or {}
+    small = dims.small
     rows = stg.select(*STG_COLUMNS, crime_id().alias("crime_id"),
                       date_key("date_occ").alias("__date_key"))
     rows = dimension_lookup(rows, dims.date, ["__date_key"], ["date_key"], {"date_key": "date_key"},
@@ -196,14 +203,15 @@ class StarBuild:
     def dims(self) -> Dimensions:
         if self._dims is None:
             built = build_dimensions(self.spark, self.stg)
-            small = {}
+            rows = {}
             parts = {}
             for name in ("area", "crime_type", "status", "victim"):
                 df = materialize(getattr(built, name))
                 parts[name] = df
-                small[name] = df.count() <= self.max_broadcast_rows
+                rows[name] = df.count()
+            rows["date"] = (CALENDAR_END - CALENDAR_START).days + 1
             self._dims = Dimensions(parts["area"], parts["crime_type"], parts["status"],
-                                    parts["victim"], built.date, small)
+                                    parts["victim"], built.date, rows, self.max_broadcast_rows)
         return self._dims
 
     @property

@@ -97,5 +97,5 @@ def count_incidents_by_area_year(spark: SparkSession, source_dir: str) -> DataFr
     """Dashboard: incidents per area and year from the star."""
     build = star.StarBuild(spark, source_dir)
     dims = build.dims
-    return incidents_by_area_year(build.fact, F.broadcast(dims.area) if dims.small["area"] else dims.area,
-                                  F.broadcast(dims.date))
+    area = F.broadcast(dims.area) if dims.small["area"] else dims.area
+    return incidents_by_area_year(build.fact, area, F.broadcast(dims.date))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 #: Session setting naming the folder under which the layer databases live.
 WAREHOUSE_ROOT_SETTING = "blotter.warehouse.root"
 
-LAYERS = ("raw", "stg", "dwh")
+#: Layer databases: raw lines, staging, the star, and stored check results.
+LAYERS = ("raw", "stg", "dwh", "audit")
 
 
 class Warehouse:
