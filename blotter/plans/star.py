@@ -37,11 +37,12 @@ CALENDAR_START = dt.date(2000, 1, 1)
 CALENDAR_END = dt.date(2035, 12, 31)
 
 
-def clean_raw(raw: DataFrame) -> DataFrame:
+def clean_raw(raw: DataFrame, carry=()) -> DataFrame:
     """Staging's cleaning and age filter, before one row per report is chosen.
 
     The age filter runs first: zero, negative and null ages go, so a report
-    whose only recent row has age 0 keeps an older row.
+    whose only recent row has age 0 keeps an older row. Columns in `carry`
+    are kept unchanged after the staging columns.
     """
     return raw.where(F.col("vict_age") > 0).select(
         F.col("dr_no").cast("bigint").alias("dr_no"),
@@ -55,6 +56,7 @@ def clean_raw(raw: DataFrame) -> DataFrame:
         normalize_category("vict_sex").alias("vict_sex"),
         clean_code("status").alias("status"),
         F.trim("status_desc").alias("status_desc"),
+        *carry,
     )
 
 

@@ -18,51 +18,56 @@ _COMPLETE = ("dr_no IS NOT NULL AND date_occ IS NOT NULL AND time_occ IS NOT NUL
 _REQUIRED = ("['DR_NO', 'DATE OCC', 'TIME OCC', 'AREA', 'AREA NAME', 'Crm Cd', 'Crm Cd Desc', "
              "'Vict Age', 'Vict Sex', 'Status', 'Status Desc']")
 
-#: Common table expressions: feed_gate, raw_crime, stg_crime.
-STAGING_CTES = f"""
-gate_stats AS (
+def staging_ctes(prefix: str = "", files_where: str = "TRUE") -> str:
+    """CTEs {prefix}feed_gate_verdict, {prefix}raw_crime and {prefix}stg_crime over the
+    feed files meeting `files_where` (a condition on feed_files)."""
+    p = prefix
+    return f"""
+{p}files AS (SELECT * FROM feed_files WHERE {files_where}),
+{p}feed AS (SELECT * FROM incident_feed WHERE source_file IN (SELECT source_file FROM {p}files)),
+{p}gate_stats AS (
     SELECT source_file,
            count(*) AS n_rows,
            count(*) FILTER (WHERE dr_no IS NULL OR date_occ IS NULL OR area IS NULL OR crm_cd IS NULL) AS null_critical,
            count(*) FILTER (WHERE {_COMPLETE} AND {_OCC} IS NULL) AS bad_dates,
            min(CASE WHEN {_COMPLETE} THEN {_OCC} END) AS min_date,
            max(CASE WHEN {_COMPLETE} THEN {_OCC} END) AS max_date
-    FROM incident_feed GROUP BY source_file
+    FROM {p}feed GROUP BY source_file
 ),
-feed_gate AS (
+{p}feed_gate AS (
     SELECT f.source_file,
            CAST(coalesce(s.n_rows, 0) AS BIGINT) AS n_rows,
            len(list_filter({_REQUIRED}, lambda h: NOT list_contains(f.header, h))) = 0 AS header_ok,
            CAST(coalesce(s.null_critical, 0) AS BIGINT) AS null_critical,
            CAST(coalesce(s.bad_dates, 0) AS BIGINT) AS bad_dates,
            s.min_date, s.max_date
-    FROM feed_files f LEFT JOIN gate_stats s USING (source_file)
+    FROM {p}files f LEFT JOIN {p}gate_stats s USING (source_file)
 ),
-feed_gate_verdict AS (
+{p}feed_gate_verdict AS (
     SELECT *, header_ok AND null_critical = 0 AND bad_dates = 0
               AND (min_date IS NULL OR (min_date >= DATE '2020-01-01' AND max_date <= DATE '2027-01-01')) AS accepted
-    FROM feed_gate
+    FROM {p}feed_gate
 ),
-accepted_feed AS (
-    SELECT * FROM incident_feed
-    WHERE source_file IN (SELECT source_file FROM feed_gate_verdict WHERE accepted) AND {_COMPLETE}
+{p}accepted_feed AS (
+    SELECT * FROM {p}feed
+    WHERE source_file IN (SELECT source_file FROM {p}feed_gate_verdict WHERE accepted) AND {_COMPLETE}
 ),
-raw_crime AS (
+{p}raw_crime AS (
     SELECT CAST(dr_no AS BIGINT) AS dr_no, {_OCC} AS date_occ, CAST(time_occ AS INTEGER) AS time_occ,
            CAST(area AS INTEGER) AS area, area_name, CAST(crm_cd AS INTEGER) AS crm_cd, crm_cd_desc,
            CAST(vict_age AS INTEGER) AS vict_age, vict_sex, status, status_desc, source_file,
            CAST(line_no AS INTEGER) AS line_no
-    FROM accepted_feed
+    FROM {p}accepted_feed
 ),
-stg_cleaned AS (
+{p}stg_cleaned AS (
     SELECT dr_no, date_occ,
            printf('%02d:%02d:00', time_occ // 100, time_occ % 100) AS time_occ,
            area, area_name, crm_cd, crm_cd_desc, vict_age,
            CASE WHEN upper(trim(vict_sex)) IN ('M', 'F', 'X') THEN upper(trim(vict_sex)) ELSE 'UNKNOWN' END AS vict_sex,
            upper(trim(status)) AS status, trim(status_desc) AS status_desc
-    FROM raw_crime WHERE vict_age > 0
+    FROM {p}raw_crime WHERE vict_age > 0
 ),
-stg_crime AS (
+{p}stg_crime AS (
     SELECT dr_no, date_occ, time_occ, area, area_name, crm_cd, crm_cd_desc, vict_age, vict_sex, status, status_desc
     FROM (
         SELECT *, row_number() OVER (
@@ -71,10 +76,14 @@ stg_crime AS (
                      area_name ASC NULLS LAST, crm_cd ASC NULLS LAST, crm_cd_desc ASC NULLS LAST,
                      vict_age ASC NULLS LAST, vict_sex ASC NULLS LAST, status ASC NULLS LAST,
                      status_desc ASC NULLS LAST) AS rn
-        FROM stg_cleaned)
+        FROM {p}stg_cleaned)
     WHERE rn = 1
 )"""
 
+
+#: Common table expressions: feed_gate_verdict, raw_crime, stg_crime over all files.
+STAGING_CTES = staging_ctes()
+
 #: Star CTEs on top of staging: the five dimensions and the fact.
 STAR_CTES = STAGING_CTES + """,
 dim_area AS (SELECT DISTINCT area AS area_key, area_name FROM stg_crime WHERE area IS NOT NULL),
