@@ -1,0 +1,45 @@
+"""Group aggregates whose meaning differs between engines."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def listagg(measure: str, delimiter: str = ",", order_by: list[tuple[str, bool]] | None = None,
+            limit: int | None = None) -> Column:
+    """A group's values joined by `delimiter`, optionally ordered and cut to the first `limit`.
+
+    `order_by` holds (column, descending) pairs. The values travel as one
+    sorted list per group, so use it where groups are bounded (a report's
+    codes, an area's top offences), never over a whole table.
+    """
+    value = F.col(measure).cast("string")
+    if not order_by:
+        values = F.collect_list(value)
+    else:
+        keys = []
+        for col, descending in order_by:
+            c = F.col(col)
+            keys.append(-c if descending else c)
+        values = F.transform(F.array_sort(F.collect_list(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)],
+                                                                   value.alias("v")))),
+                             lambda s: s["v"])
+    if limit is not None:
+        values = F.slice(values, 1, limit)
+    return F.array_join(values, delimiter)
+
+
+def any_value(expr: str) -> Column:
+    """An arbitrary value of the group."""
+    return F.any_value(F.col(expr))
+
+
+def bool_or(expr: str) -> Column:
+    """True when any value of the group is true."""
+    return F.bool_or(F.col(expr))
+
+
+def equals(a: str, b: str, null_safe: bool = False) -> Column:
+    """Plain equality, or two nulls equal when `null_safe`."""
+    return F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b)

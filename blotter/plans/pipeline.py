@@ -85,7 +85,9 @@ def warehouse_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
     Rejected files are stored in audit.rejected_files with their gate, and
     rule verdicts in audit tables. Stops at the first failed gate. Returns
-    the row count of every written table.
+    the rows written to every table: the rows this load appended to the raw
+    table (its whole count when the warehouse started empty) and the full
+    count of each rebuilt table.
     """
     warehouse = warehouse or Warehouse.from_session(spark)
     rows, rejected = loading.load_raw(spark, source_dir, warehouse, as_of)
@@ -101,8 +103,8 @@ def warehouse_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     _require_empty(future_dates(tables.stg, as_of), "incidents dated in the future")
     _require_empty(checks.referential_integrity(tables.fact, tables.dims), "fact keys without dimension rows")
     require_reconciled(count_reconciliation(tables.fact, tables.stg))
-    counts = []
-    for layer, table in WAREHOUSE_TABLES:
+    counts = [(raw_name, rows.count())]
+    for layer, table in WAREHOUSE_TABLES[1:]:
         name = warehouse.name(layer, table)
         counts.append((name, warehouse.count(name)))
     if truncate_staging:

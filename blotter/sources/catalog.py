@@ -113,8 +113,9 @@ class Warehouse:
                partition_by: list[str] | None = None) -> None:
         """Append rows, matching columns by name; creates the table when absent."""
         if self.exists(qualified):
+            # The table's own column order puts partition columns last.
             columns = self.read(qualified).columns
-            df.select(*columns).write.mode("append").format("parquet").saveAsTable(qualified)
+            df.select(*columns).write.mode("append").insertInto(qualified)
             self.spark.catalog.refreshTable(qualified)
         else:
             writer = df.write.mode("append").format("parquet")
