@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.scalar import parse_feed_date, require_feed_date, require_integer_text
+from blotter.functions.scalar import parse_feed_date, parse_integer_text
 from blotter.operators.joins import broadcast_if_small
 from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
@@ -67,20 +67,42 @@ def feed_header_check(files: DataFrame) -> DataFrame:
                     F.size("missing_headers").cast("int").alias("n_missing")))
 
 
+#: Integer columns of the raw table and their types.
+INTEGER_COLUMNS = (("dr_no", "bigint"), ("time_occ", "int"), ("area", "int"), ("crm_cd", "int"),
+                   ("vict_age", "int"))
+
+#: Columns of the gate verdict reported per file.
+GATE_COLUMNS = ("source_file", "n_rows", "header_ok", "null_critical", "bad_dates", "min_date",
+                "max_date", "accepted")
+
+
+class BadIntegerText(ValueError):
+    """An accepted file holds a complete line whose integer column is not an integer."""
+
+
 def feed_load_gate(feed: DataFrame, files: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                    floor: dt.date = DATE_FLOOR) -> DataFrame:
-    """One verdict per feed file: header, critical-null and date-range gates."""
+    """One verdict per feed file: header, critical-null and date-range gates.
+
+    The same pass counts complete lines whose integer text does not parse
+    (`bad_integers`): such a line in an accepted file fails the load, which
+    is checked on this small per-file table rather than line by line.
+    """
     complete = complete_row()
     occ = parse_feed_date("date_occ")
     critical_null = None
     for c in CRITICAL_COLUMNS:
         critical_null = F.col(c).isNull() if critical_null is None else critical_null | F.col(c).isNull()
+    bad_integer = F.lit(False)
+    for name, dtype in INTEGER_COLUMNS:
+        bad_integer = bad_integer | (F.col(name).isNotNull() & parse_integer_text(name, dtype).isNull())
     stats = feed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(critical_null).alias("null_critical"),
         F.count_if(complete & occ.isNull()).alias("bad_dates"),
         F.min(F.when(complete, occ)).alias("min_date"),
         F.max(F.when(complete, occ)).alias("max_date"),
+        F.count_if(complete & bad_integer).alias("bad_integers"),
     )
     header_ok = F.size(missing_headers()) == 0
     gate = (files.select("source_file", header_ok.alias("header_ok"))
@@ -90,7 +112,8 @@ def feed_load_gate(feed: DataFrame, files: DataFrame, as_of: dt.date = DEFAULT_A
                     "header_ok",
                     F.coalesce("null_critical", F.lit(0)).cast("bigint").alias("null_critical"),
                     F.coalesce("bad_dates", F.lit(0)).cast("bigint").alias("bad_dates"),
-                    "min_date", "max_date"))
+                    "min_date", "max_date",
+                    F.coalesce("bad_integers", F.lit(0)).cast("bigint").alias("bad_integers")))
     in_range = F.col("min_date").isNull() | (
         (F.col("min_date") >= F.lit(floor)) & (F.col("max_date") <= F.lit(as_of)))
     accepted = (F.col("header_ok") & (F.col("null_critical") == 0)
@@ -125,16 +148,20 @@ def accepted_lines(feed: DataFrame, gate: DataFrame, gate_rows: int | None = Non
 
 
 def _typed_exprs() -> list[F.Column]:
-    """The raw table's columns from feed text; bad integer or date text fails the job."""
+    """The raw table's columns from feed text.
+
+    Lines reach this step only from accepted files, whose dates all parse
+    and whose integer text was checked by the gate (see require_clean_integers).
+    """
     return [
-        require_integer_text("dr_no", "dr_no", "bigint").alias("dr_no"),
-        require_feed_date("date_occ", "date_occ").alias("date_occ"),
-        require_integer_text("time_occ", "time_occ").alias("time_occ"),
-        require_integer_text("area", "area").alias("area"),
+        parse_integer_text("dr_no", "bigint").alias("dr_no"),
+        parse_feed_date("date_occ").alias("date_occ"),
+        parse_integer_text("time_occ").alias("time_occ"),
+        parse_integer_text("area").alias("area"),
         F.col("area_name"),
-        require_integer_text("crm_cd", "crm_cd").alias("crm_cd"),
+        parse_integer_text("crm_cd").alias("crm_cd"),
         F.col("crm_cd_desc"),
-        require_integer_text("vict_age", "vict_age").alias("vict_age"),
+        parse_integer_text("vict_age").alias("vict_age"),
         F.col("vict_sex"), F.col("status"), F.col("status_desc"), F.col("source_file"),
         F.col("line_no").cast("int").alias("line_no"),
     ]
@@ -171,17 +198,30 @@ class GatedFeed:
 
     @property
     def gate(self) -> DataFrame:
+        """The per-file verdicts (materialized once; the contract columns only)."""
+        return self._full_gate.select(*GATE_COLUMNS)
+
+    @property
+    def _full_gate(self) -> DataFrame:
         if self._gate is None:
             self._gate = materialize(feed_load_gate(self.feed, self.files, self.as_of))
             self._gate_rows = self._gate.count()
         return self._gate
 
+    def require_clean_integers(self) -> None:
+        """Fail when an accepted file holds integer text that is not an integer."""
+        bad = self._full_gate.where(F.col("accepted") & (F.col("bad_integers") > 0)).limit(5).collect()
+        if bad:
+            raise BadIntegerText("lines with non-integer text in accepted files: "
+                                 + ", ".join(f"{r['source_file']} ({r['bad_integers']})" for r in bad))
+
     def accepted_lines(self) -> DataFrame:
         gate = self.gate
         return accepted_lines(self.feed, gate, self._gate_rows)
 
     def raw_rows(self) -> DataFrame:
         """Typed raw rows of the accepted files, every copy kept."""
+        self.require_clean_integers()
         return typed_raw_rows(self.accepted_lines())
 
     def optional_columns_present(self) -> list[str]:
@@ -191,6 +231,7 @@ class GatedFeed:
 
     def wide_raw_rows(self) -> DataFrame:
         """Raw rows plus the optional columns that this feed's files carry."""
+        self.require_clean_integers()
         return wide_raw_rows(self.accepted_lines(), self.optional_columns_present())
 
 
