@@ -29,9 +29,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_feed_date(c: Column | str) -> Column:
-    """Read feed date text in either layout; null when it fits neither."""
+    """Read feed date text in either layout; null when it fits neither.
+
+    Only the US layout contains '/', so each value goes straight to the one
+    layout it can fit; a parse that fails costs far more than the test.
+    """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in FEED_DATE_FORMATS])
+    us, iso = FEED_DATE_FORMATS
+    return F.when(c.contains("/"), F.try_to_date(c, us)).otherwise(F.try_to_date(c, iso))
 
 
 def parse_integer_text(c: Column | str, dtype: str = "int") -> Column:

@@ -1,16 +1,18 @@
-"""Top row per key without a window over whole groups.
+"""Top row per key under a total order.
 
-The winner per key is the minimum of one struct that holds the ordering
-terms followed by the payload, so Spark aggregates it partially on the map
-side: a key holding a third of all rows is reduced to one row per input
-partition before the shuffle, and no task ever holds a whole group.
+`row_number() = 1` over a window partitioned by the key: Spark plans it
+with a partial group limit before the shuffle, so each input partition
+sends at most one row per key and a key holding a third of all rows is
+reduced on the map side; no task ever holds a whole group. The remaining
+ties are broken on every other column, so the result never depends on
+input order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,41 +24,50 @@ class Order:
     descending: bool = False
     nulls_first: bool = False
 
+    def sort_key(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
+        return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
 
-def _order_terms(order: Order, dtype: str) -> list[Column]:
-    c = F.col(order.column)
-    if order.descending:
-        if dtype in ("date",):
-            c = -F.unix_date(c)
-        elif dtype in ("timestamp", "timestamp_ntz"):
-            c = -F.unix_micros(c.cast("timestamp"))
-        elif dtype in ("int", "bigint", "smallint", "tinyint", "double", "float") or dtype.startswith("decimal"):
-            c = -c
-        else:
-            raise ValueError(f"descending order on {dtype} columns is not supported: {order.column}")
-    # Ascending struct comparison puts null first; a flag moves it to the end.
-    null_flag = F.col(order.column).isNull()
-    return [~null_flag if order.nulls_first else null_flag, c]
+
+def total_order(df: DataFrame, keys: list[str], order: list[Order]) -> list[Column]:
+    """`order`, then every other column ascending with nulls last, in `df`'s column order."""
+    ordered = [o.column for o in order]
+    rest = [c for c in df.columns if c not in keys and c not in ordered]
+    return [o.sort_key() for o in order] + [F.col(c).asc_nulls_last() for c in rest]
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
-    """Keep the first row per key under `order`, breaking remaining ties on
-    every other column ascending with nulls last, so the answer never
-    depends on input order. Output keeps `df`'s columns and order.
+    """Keep the first row per key under `order`, ties broken by the other columns."""
+    w = Window.partitionBy(*keys).orderBy(*total_order(df, keys, order))
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
+
+
+def order_struct(df: DataFrame, keys: list[str], order: list[Order], payload: list[str] | None = None) -> Column:
+    """A struct whose ascending order is the total order of `latest_per_key`.
+
+    Descending terms are negated (dates through their day number), and each
+    term is preceded by a null flag placed as the order asks, so `min` over
+    this struct picks the same row as `latest_per_key`. The struct ends with
+    `payload` columns (default: all columns but the keys).
     """
     types = dict(df.dtypes)
     ordered = [o.column for o in order]
     rest = [c for c in df.columns if c not in keys and c not in ordered]
     terms: list[Column] = []
     for i, o in enumerate(order):
-        for j, t in enumerate(_order_terms(o, types[o.column])):
-            terms.append(t.alias(f"o{i}_{j}"))
-    for i, c in enumerate(rest):
-        terms.append(F.col(c).isNull().alias(f"r{i}_n"))
-        terms.append(F.col(c).alias(f"r{i}_v"))
-    payload = [F.col(c).alias(f"p_{c}") for c in ordered]
-    best = F.min(F.struct(*terms, *payload)).alias("best")
-    won = df.groupBy(*keys).agg(best)
-    names = {c: F.col(f"best.r{rest.index(c)}_v") for c in rest}
-    names.update({c: F.col(f"best.p_{c}") for c in ordered})
-    return won.select(*[F.col(c) if c in keys else names[c].alias(c) for c in df.columns])
+        c = F.col(o.column)
+        if o.descending:
+            if types[o.column] == "date":
+                c = -F.unix_date(c)
+            elif types[o.column] in ("int", "bigint", "smallint", "double", "float"):
+                c = -c
+            else:
+                raise ValueError(f"descending order on {types[o.column]} is not supported: {o.column}")
+        flag = F.col(o.column).isNull()
+        terms += [(~flag if o.nulls_first else flag).alias(f"o{i}n"), c.alias(f"o{i}v")]
+    for i, name in enumerate(rest):
+        terms += [F.col(name).isNull().alias(f"r{i}n"), F.col(name).alias(f"r{i}v")]
+    payload = payload if payload is not None else [c for c in df.columns if c not in keys]
+    return F.struct(*terms, *[F.col(c).alias(f"p_{c}") for c in payload])

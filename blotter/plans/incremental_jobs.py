@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import incremental as M
+from blotter.operators.dedup import latest_per_key, order_struct
 from blotter.operators.quality import table_diff
 from blotter.plans import star
 from blotter.plans.loading import GatedFeed, wide_raw_rows
@@ -199,8 +200,113 @@ def fact_incremental_runs(spark: SparkSession, source_dir: str, warehouse: Wareh
     return fact
 
 
+def single_label_codes(cleaned: DataFrame) -> bool:
+    """True when every area, offence and status code carries one label."""
+    for code, label in (("area", "area_name"), ("crm_cd", "crm_cd_desc"), ("status", "status_desc")):
+        repeated = (cleaned.select(code, label).distinct().groupBy(code).count()
+                    .where(F.col("count") > 1).limit(1).count())
+        if repeated:
+            return False
+    return True
+
+
+def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The fact the daily runs leave, computed for all runs at once.
+
+    Equal to `fact_incremental_runs` when every code carries a single label
+    and every incident date lies inside the calendar (the gate keeps dates
+    from 2020-01-01 to as_of); returns None otherwise. Why it holds:
+
+    - the mark after run k is the latest incident date among all staged
+      rows so far, because each report's staged row is its latest date: a
+      prefix maximum of the per-run maximum dates;
+    - a report's staged row wins from the run where it first leads until
+      the run before a better row arrives, [a, b];
+    - it is inserted in a run k of that span when k is the first run or its
+      date is after mark k-1; marks never fall, so those runs are a prefix
+      and the last one is min(b, K) where K depends on the date alone;
+    - deleting by crime_id keeps, per crime_id, the rows of its last
+      insertion, and with one label per code that is one row.
+
+    Per report the work is one row per run in which it has lines, so no
+    group grows with the data; the mark table holds one row per run date.
+    """
+    feed = GatedFeed(spark, source_dir)
+    arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
+    raw = feed.raw_rows().join(arrivals, "source_file")
+    cleaned = materialize(clean_raw(raw, ["run_date"]))
+    bounds = cleaned.agg(F.min("date_occ"), F.max("date_occ")).collect()[0]
+    if bounds[0] is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in star.FACT_COLUMNS)).select(
+            *[F.col(c).cast(t) for c, t in zip(star.FACT_COLUMNS, FACT_TYPES)])
+    if bounds[0] < star.CALENDAR_START or bounds[1] > star.CALENDAR_END or not single_label_codes(cleaned):
+        return None
+    per_run = cleaned.groupBy("run_date").agg(F.max("date_occ").alias("m")).orderBy("run_date").collect()
+    marks, prefix = [], None
+    for r in per_run:
+        prefix = r["m"] if prefix is None else max(prefix, r["m"])
+        marks.append(prefix)
+    runs = spark.createDataFrame([(r["run_date"], i + 1) for i, r in enumerate(per_run)],
+                                 "run_date date, run int")
+    last_run = len(per_run)
+    # K(d): the last run k with k == 1 or mark(k-1) < d, for every day d the data spans.
+    days = []
+    d, k = bounds[0], 1
+    while d <= bounds[1]:
+        while k < last_run and marks[k - 1] < d:
+            k += 1
+        days.append((d, k))
+        d += dt.timedelta(days=1)
+    last_insert_run = spark.createDataFrame(days, "date_occ date, k_last int")
+
+    stg_cols = list(star.STG_COLUMNS)
+    per_run_best = choose_latest_in_runs(cleaned.join(F.broadcast(runs), "run_date").drop("run_date"), stg_cols)
+    w = Window.partitionBy("dr_no").orderBy("run")
+    best = order_struct(per_run_best.select(*stg_cols), ["dr_no"], star.STAGING_ORDER)
+    running = per_run_best.select("dr_no", "run", F.min(best).over(w.rowsBetween(Window.unboundedPreceding, 0))
+                                  .alias("winner"))
+    changes = (running.withColumn("prev", F.lag("winner").over(w))
+               .where(F.col("prev").isNull() | (F.col("prev") != F.col("winner")))
+               .select("dr_no", F.col("run").alias("a"), "winner"))
+    spans = changes.withColumn("b", F.coalesce(F.lead("a").over(Window.partitionBy("dr_no").orderBy("a")) - 1,
+                                               F.lit(last_run)))
+    winners = spans.select("dr_no", "a", "b", *[F.col(f"winner.p_{c}").alias(c) for c in stg_cols[1:]])
+    winners = winners.join(F.broadcast(last_insert_run), "date_occ")
+    inserted = (winners.withColumn("last", F.least("b", "k_last")).where(F.col("last") >= F.col("a"))
+                .select(*stg_cols, "last"))
+    keyed = inserted.withColumn("crime_id", crime_id())
+    latest = Window.partitionBy("crime_id").orderBy(F.desc("last"))
+    final = keyed.withColumn("__r", F.row_number().over(latest)).where("__r = 1").select(*stg_cols)
+    final = materialize(final)
+    return fact_crime(final, build_dimensions(spark, final))
+
+
+def choose_latest_in_runs(cleaned: DataFrame, stg_cols: list[str]) -> DataFrame:
+    """Each report's best staged row among the lines of each run."""
+    return latest_per_key(cleaned.select(*stg_cols, "run"), ["dr_no", "run"], star.STAGING_ORDER)
+
+
+FACT_TYPES = ("string", "bigint", "int", "int", "int", "string", "string")
+
+
 def fact_crime_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_incremental_runs(spark, source_dir)
+    """The fact after the daily runs, stored in dwh.fact_crime.
+
+    Computed set-based when the data allows (see fact_incremental_backfill),
+    otherwise by replaying the runs one by one.
+    """
+    fact = fact_incremental_backfill(spark, source_dir)
+    if fact is None:
+        return fact_incremental_runs(spark, source_dir)
+    warehouse = Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    return warehouse.replace_table(fact, warehouse.name("dwh", "fact_crime"))
+
+
+def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily runs' final fact without storing it."""
+    fact = fact_incremental_backfill(spark, source_dir)
+    return fact if fact is not None else fact_incremental_runs(spark, source_dir, store=False)
 
 
 def late_rows_missed(stg: DataFrame, fact: DataFrame) -> DataFrame:
@@ -213,8 +319,7 @@ def late_rows_missed(stg: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def audit_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = fact_incremental_runs(spark, source_dir, store=False)
-    return late_rows_missed(StarBuild(spark, source_dir).stg, fact)
+    return late_rows_missed(StarBuild(spark, source_dir).stg, incremental_fact(spark, source_dir))
 
 
 class ReconciliationError(RuntimeError):
@@ -244,13 +349,13 @@ def reconcile_fact_counts(spark: SparkSession, source_dir: str, fail: bool = Fal
     With `fail`, a failed reconciliation stops the job instead of being
     reported as its row.
     """
-    fact = fact_incremental_runs(spark, source_dir, store=False)
+    fact = incremental_fact(spark, source_dir)
     result = materialize(count_reconciliation(fact, StarBuild(spark, source_dir).stg))
     return require_reconciled(result) if fail else result
 
 
 def rebuild_vs_incremental_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    actual = fact_incremental_runs(spark, source_dir, store=False)
+    actual = incremental_fact(spark, source_dir)
     expected = StarBuild(spark, source_dir).fact
     return table_diff(actual, expected)
 

@@ -88,21 +88,24 @@ def feed_load_gate(feed: DataFrame, files: DataFrame, as_of: dt.date = DEFAULT_A
     (`bad_integers`): such a line in an accepted file fails the load, which
     is checked on this small per-file table rather than line by line.
     """
-    complete = complete_row()
-    occ = parse_feed_date("date_occ")
     critical_null = None
     for c in CRITICAL_COLUMNS:
         critical_null = F.col(c).isNull() if critical_null is None else critical_null | F.col(c).isNull()
     bad_integer = F.lit(False)
     for name, dtype in INTEGER_COLUMNS:
         bad_integer = bad_integer | (F.col(name).isNotNull() & parse_integer_text(name, dtype).isNull())
-    stats = feed.groupBy("source_file").agg(
+    # Each line's facts are computed once, then only booleans and a date are aggregated.
+    facts = feed.select(
+        "source_file", critical_null.alias("critical_null"), complete_row().alias("complete"),
+        parse_feed_date("date_occ").alias("occ"),
+        bad_integer.alias("bad_integer"))
+    stats = facts.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(critical_null).alias("null_critical"),
-        F.count_if(complete & occ.isNull()).alias("bad_dates"),
-        F.min(F.when(complete, occ)).alias("min_date"),
-        F.max(F.when(complete, occ)).alias("max_date"),
-        F.count_if(complete & bad_integer).alias("bad_integers"),
+        F.count_if("critical_null").alias("null_critical"),
+        F.count_if(F.col("complete") & F.col("occ").isNull()).alias("bad_dates"),
+        F.min(F.when(F.col("complete"), F.col("occ"))).alias("min_date"),
+        F.max(F.when(F.col("complete"), F.col("occ"))).alias("max_date"),
+        F.count_if(F.col("complete") & F.col("bad_integer")).alias("bad_integers"),
     )
     header_ok = F.size(missing_headers()) == 0
     gate = (files.select("source_file", header_ok.alias("header_ok"))
