@@ -45,16 +45,18 @@ class StarTables:
 
 
 def build_star_tables(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
-                      check_dimension_keys: bool = True) -> StarTables:
+                      check_dimension_keys: bool = True, require_rows: bool = True) -> StarTables:
     """Stage raw rows and replace staging, the five dimensions and the fact.
 
-    Each table is replaced only after its build succeeds. Staging must not
-    be empty, and with `check_dimension_keys` a repeated dimension key
-    stops the job before the fact is written.
+    Each table is replaced only after its build succeeds. With
+    `require_rows`, empty staging or an empty fact stops the job; with
+    `check_dimension_keys` a repeated dimension key stops it before the
+    fact is written.
     """
     stg_name = warehouse.name("stg", "stg_crime")
     stg = warehouse.replace_table(star.stg_crime(raw), stg_name)
-    _require_rows(warehouse, stg_name)
+    if require_rows:
+        _require_rows(warehouse, stg_name)
     built = star.build_dimensions(spark, stg)
     stored = {}
     rows = {}
@@ -70,7 +72,8 @@ def build_star_tables(spark: SparkSession, warehouse: Warehouse, raw: DataFrame,
             _require_empty(Q.unique_failures(stored[short], key), f"repeated keys in dim_{short}")
     fact_name = warehouse.name("dwh", "fact_crime")
     fact = warehouse.replace_table(star.fact_crime(stg, dims), fact_name)
-    _require_rows(warehouse, fact_name)
+    if require_rows:
+        _require_rows(warehouse, fact_name)
     return StarTables(stg, dims, fact)
 
 
@@ -135,7 +138,8 @@ def refresh_area_year_summary(spark: SparkSession, source_dir: str) -> DataFrame
     result = None
     for files in (arrived_before(dt.datetime(2025, 1, 1)), None):
         feed = loading.GatedFeed(spark, source_dir, files_filter=files)
-        tables = build_star_tables(spark, warehouse, feed.raw_rows(), check_dimension_keys=False)
+        tables = build_star_tables(spark, warehouse, feed.raw_rows(), check_dimension_keys=False,
+                                   require_rows=False)
         summary = incidents_by_area_year(tables.fact, tables.dims.area, tables.dims.date)
         result = refresh_summary(warehouse, summary, name)
     return result
@@ -157,7 +161,7 @@ def publish_wide_view(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
     feed = loading.GatedFeed(spark, source_dir)
-    build_star_tables(spark, warehouse, feed.raw_rows(), check_dimension_keys=False)
+    build_star_tables(spark, warehouse, feed.raw_rows(), check_dimension_keys=False, require_rows=False)
     sql = WIDE_VIEW_SQL.format(dwh=warehouse.databases["dwh"])
     return warehouse.publish_view(sql, warehouse.name("dwh", "incident_wide"))
 
