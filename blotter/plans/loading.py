@@ -76,10 +76,6 @@ GATE_COLUMNS = ("source_file", "n_rows", "header_ok", "null_critical", "bad_date
                 "max_date", "accepted")
 
 
-class BadIntegerText(ValueError):
-    """An accepted file holds a complete line whose integer column is not an integer."""
-
-
 def feed_load_gate(feed: DataFrame, files: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                    floor: dt.date = DATE_FLOOR) -> DataFrame:
     """One verdict per feed file: header, critical-null and date-range gates.
@@ -142,22 +138,34 @@ def rejected_files(gate: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
 def accepted_lines(feed: DataFrame, gate: DataFrame, gate_rows: int | None = None) -> DataFrame:
     """Feed lines of accepted files (all copies), before the completeness filter.
 
-    `gate` should be materialized: its accepted list is counted to decide
-    whether it may be broadcast.
+    The accepted list (one row per file) is broadcast when `gate_rows`, a
+    proven bound on its rows, is small; each line carries its file's
+    `bad_integers` count for the strict parse of the typed rows.
     """
-    accepted = gate.where("accepted").select("source_file")
+    accepted = gate.where("accepted").select("source_file", "bad_integers")
     accepted = broadcast_if_small(accepted, known_rows=gate_rows)
-    return feed.join(accepted, "source_file", "left_semi")
+    return feed.join(accepted, "source_file", "inner")
+
+
+def _report_number() -> F.Column:
+    """dr_no as a number; a line of a file holding non-integer text fails the job.
+
+    The per-file count comes from the gate through the join, so the check
+    runs only on lines of accepted files and cannot be moved before the join.
+    """
+    parsed = parse_integer_text("dr_no", "bigint")
+    if_bad = F.raise_error(F.concat(F.lit("non-integer text in accepted file "), F.col("source_file")))
+    return F.when(F.coalesce(F.col("bad_integers"), F.lit(0)) > 0, if_bad.cast("bigint")).otherwise(parsed)
 
 
 def _typed_exprs() -> list[F.Column]:
-    """The raw table's columns from feed text.
+    """The raw table's columns from feed text of accepted lines.
 
-    Lines reach this step only from accepted files, whose dates all parse
-    and whose integer text was checked by the gate (see require_clean_integers).
+    Accepted files' dates all parse; their integer text is checked per file
+    by the gate and enforced through the report number.
     """
     return [
-        parse_integer_text("dr_no", "bigint").alias("dr_no"),
+        _report_number().alias("dr_no"),
         parse_feed_date("date_occ").alias("date_occ"),
         parse_integer_text("time_occ").alias("time_occ"),
         parse_integer_text("area").alias("area"),
@@ -170,20 +178,30 @@ def _typed_exprs() -> list[F.Column]:
     ]
 
 
+def _with_file_checks(lines: DataFrame) -> DataFrame:
+    """Lines not joined to a gate carry no per-file counts; their text is parsed as is."""
+    return lines if "bad_integers" in lines.columns else lines.withColumn("bad_integers", F.lit(0))
+
+
 def typed_raw_rows(lines: DataFrame) -> DataFrame:
     """Complete lines cast to the raw table's types, every copy kept."""
-    return lines.where(complete_row()).select(*_typed_exprs())
+    return _with_file_checks(lines).where(complete_row()).select(*_typed_exprs())
 
 
 def wide_raw_rows(lines: DataFrame, extra_columns: list[str]) -> DataFrame:
     """Typed raw rows plus the listed optional columns (date_rptd read as a date)."""
     order = [name for name, _ in WIDE_EXTRA_SCHEMA if name in extra_columns]
     extras = [(parse_feed_date(n) if n == "date_rptd" else F.col(n)).alias(n) for n in order]
-    return lines.where(complete_row()).select(*_typed_exprs(), *extras)
+    return _with_file_checks(lines).where(complete_row()).select(*_typed_exprs(), *extras)
 
 
 class GatedFeed:
-    """A feed folder with its gate computed once and reused by every step."""
+    """A feed folder and its load gate.
+
+    Single-use plans take the gate as a subquery: it is computed once inside
+    the broadcast of the accepted list, bounded by the number of feed files.
+    `gate` materializes it for the jobs that report it.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                  files_filter: F.Column | None = None):
@@ -198,12 +216,18 @@ class GatedFeed:
         self.feed = feed
         self._gate: DataFrame | None = None
         self._gate_rows: int | None = None
+        self._files_rows: int | None = None
 
     @property
     def gate(self) -> DataFrame:
         """The per-file verdicts (materialized once; the contract columns only)."""
         return self._full_gate.select(*GATE_COLUMNS)
 
+    def _file_bound(self) -> int:
+        if self._files_rows is None:
+            self._files_rows = self.files.count()
+        return self._files_rows
+
     @property
     def _full_gate(self) -> DataFrame:
         if self._gate is None:
@@ -211,20 +235,14 @@ class GatedFeed:
             self._gate_rows = self._gate.count()
         return self._gate
 
-    def require_clean_integers(self) -> None:
-        """Fail when an accepted file holds integer text that is not an integer."""
-        bad = self._full_gate.where(F.col("accepted") & (F.col("bad_integers") > 0)).limit(5).collect()
-        if bad:
-            raise BadIntegerText("lines with non-integer text in accepted files: "
-                                 + ", ".join(f"{r['source_file']} ({r['bad_integers']})" for r in bad))
-
     def accepted_lines(self) -> DataFrame:
-        gate = self.gate
-        return accepted_lines(self.feed, gate, self._gate_rows)
+        if self._gate is not None:
+            return accepted_lines(self.feed, self._gate, self._gate_rows)
+        gate = feed_load_gate(self.feed, self.files, self.as_of)
+        return accepted_lines(self.feed, gate, self._file_bound())
 
     def raw_rows(self) -> DataFrame:
         """Typed raw rows of the accepted files, every copy kept."""
-        self.require_clean_integers()
         return typed_raw_rows(self.accepted_lines())
 
     def optional_columns_present(self) -> list[str]:
@@ -234,7 +252,6 @@ class GatedFeed:
 
     def wide_raw_rows(self) -> DataFrame:
         """Raw rows plus the optional columns that this feed's files carry."""
-        self.require_clean_integers()
         return wide_raw_rows(self.accepted_lines(), self.optional_columns_present())
 
 
@@ -250,10 +267,11 @@ def load_raw(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     warehouse = warehouse or Warehouse.from_session(spark)
     warehouse.ensure_databases()
     feed = GatedFeed(spark, source_dir, as_of)
+    rejected = rejected_files(feed.gate, as_of)
     rows = materialize(feed.raw_rows())
     load_id = f"batch-{uuid.uuid4().hex}"
     table = warehouse.name("raw", RAW_TABLE)
     warehouse.append(rows.withColumn("load_id", F.lit(load_id)), table, partition_by=["load_id"])
     if warehouse.read(table).limit(1).count() == 0:
         raise RuntimeError(f"{table} is empty after the load")
-    return rows, rejected_files(feed.gate, as_of)
+    return rows, rejected

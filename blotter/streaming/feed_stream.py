@@ -43,11 +43,8 @@ def gate_batch(lines: DataFrame, files: DataFrame, as_of: dt.date) -> tuple[Data
     """Gate the files of one micro-batch: (accepted lines, gate verdicts)."""
     batch_files = files.join(lines.select("source_file").distinct(), "source_file", "left_semi")
     gate = loading.feed_load_gate(lines, batch_files, as_of)
-    bad = gate.where(F.col("accepted") & (F.col("bad_integers") > 0)).select("source_file").limit(5).collect()
-    if bad:
-        raise loading.BadIntegerText(f"non-integer text in accepted files: {[r[0] for r in bad]}")
-    accepted = gate.where("accepted").select("source_file")
-    return lines.join(F.broadcast(accepted), "source_file", "left_semi"), gate.select(*loading.GATE_COLUMNS)
+    accepted = gate.where("accepted").select("source_file", "bad_integers")
+    return lines.join(F.broadcast(accepted), "source_file"), gate.select(*loading.GATE_COLUMNS)
 
 
 def _run(stream: DataFrame, process, checkpoint: str, query_name: str) -> None:
