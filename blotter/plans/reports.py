@@ -208,6 +208,26 @@ def new_addresses(addresses: DataFrame, year: int = 2026, before: int = 2025) ->
     return addresses_in_year(addresses, year).subtract(addresses_in_year(addresses, before))
 
 
+def report_premises(stg: DataFrame, feed: DataFrame) -> DataFrame:
+    """(dr_no, date_occ, premises) per staged report; premises null when no line names one.
+
+    A report's premises kind is the smallest trimmed, upper-cased premises
+    text among its feed lines, reduced per report before the join.
+    """
+    per_report = (feed.where(F.col("premis_desc").isNotNull())
+                  .select(parse_integer_text("dr_no", "bigint").alias("dr_no"),
+                          F.upper(F.trim("premis_desc")).alias("premises"))
+                  .where(F.col("dr_no").isNotNull())
+                  .groupBy("dr_no").agg(F.min("premises").alias("premises")))
+    return stg.select("dr_no", "date_occ").join(per_report, "dr_no", "left")
+
+
+def premises_by_year(premises: DataFrame) -> DataFrame:
+    """Staged incidents per premises kind (null its own group) and year."""
+    return (premises.groupBy("premises", F.year("date_occ").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_incidents")))
+
+
 # ---------------------------------------------------------------------------
 # Feed lines
 # ---------------------------------------------------------------------------
@@ -508,6 +528,11 @@ def report_new_addresses(spark, source_dir):
     return new_addresses(_addresses(spark, source_dir), 2026, 2025)
 
 
+def report_premises_by_year(spark, source_dir):
+    build = StarBuild(spark, source_dir)
+    return premises_by_year(report_premises(build.stg_lazy(), build.feed.source.incident_feed))
+
+
 def report_reporting_delays(spark, source_dir):
     return reporting_delays(loaded_lines_once(GatedFeed(spark, source_dir).accepted_lines()))
 

@@ -229,3 +229,14 @@ counts AS (
 SELECT area_key, year, status_key, CAST(n AS BIGINT) AS n_incidents,
        CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY area_key, year) AS share
 FROM counts"""
+
+INCIDENTS_BY_PREMISES_YEAR_SQL = _W + """,
+report_premises AS (
+    SELECT CAST(dr_no AS BIGINT) AS dr_no, min(upper(trim(premis_desc))) AS premises
+    FROM incident_feed
+    WHERE premis_desc IS NOT NULL AND regexp_full_match(dr_no, '[+-]?[0-9]+')
+    GROUP BY 1
+)
+SELECT p.premises, CAST(year(s.date_occ) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_incidents
+FROM stg_crime s LEFT JOIN report_premises p USING (dr_no)
+GROUP BY 1, 2"""
