@@ -1,4 +1,4 @@
-"""Type-2 histories against a brute-force reference and a hand-worked four-run case."""
+"""Type-2 histories against a brute-force replay and a hand-worked four-run case."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators import history as H
 from blotter.plans import history_jobs as HJ
 from blotter.sources.catalog import Warehouse
-from tests.history_reference import history as reference_history
+from tests.history_brute_force import history as brute_force_history
 
 VARIANTS = {
     "timestamp": (HJ.TIMESTAMP, dict()),
@@ -36,7 +36,7 @@ def test_history_matches_brute_force(spark, folder, variant):
     cu = spark.read.parquet(f"{data_dir(folder)}/case_updates.parquet")
     got = HJ.build_history(spark, cu, cfg, f"history_{variant}_{folder.replace('.', '_')}",
                            Warehouse.from_session(spark))
-    want = reference_history(_rows(cu), **options)
+    want = brute_force_history(_rows(cu), **options)
     cols = ["dr_no", "status", "status_desc", "updated_at", "version_id", "valid_from", "valid_to"]
     if cfg.tombstones:
         cols.append("is_deleted")
@@ -47,7 +47,7 @@ def test_new_column_joins_the_history(spark, sf_small):
     got = HJ.case_history_new_columns(spark, sf_small)
     assert got.columns[-1] == "unit"
     cu = spark.read.parquet(f"{sf_small}/case_updates.parquet")
-    want = reference_history(_rows(cu), carry_from=HJ.UNIT_FROM)
+    want = brute_force_history(_rows(cu), carry_from=HJ.UNIT_FROM)
     cols = ["dr_no", "status", "status_desc", "updated_at", "version_id", "valid_from", "valid_to", "unit"]
     assert sorted(_key(v, cols) for v in _rows(got)) == sorted(_key(v, cols) for v in want)
 
@@ -97,13 +97,13 @@ def test_four_runs(spark, options, counts):
 
 def test_status_as_of_and_durations(spark, sf_small):
     cu = spark.read.parquet(f"{sf_small}/case_updates.parquet")
-    versions = reference_history(_rows(cu), invalidate=True)
+    versions = brute_force_history(_rows(cu), invalidate=True)
     t = HJ.STATUS_AS_OF
     want = sorted((v["dr_no"], v["status"], v["version_id"]) for v in versions
                   if v["valid_from"] <= t and (v["valid_to"] is None or t < v["valid_to"]))
     got = sorted((r["dr_no"], r["status"], r["version_id"]) for r in HJ.case_status_as_of(spark, sf_small).collect())
     assert got == want
-    plain = reference_history(_rows(cu))
+    plain = brute_force_history(_rows(cu))
     totals = {}
     for v in plain:
         end = v["valid_to"] or HJ.DURATIONS_AS_OF
