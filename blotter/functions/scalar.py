@@ -45,24 +45,6 @@ def parse_integer_text(c: Column | str, dtype: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(dtype))
 
 
-def require_integer_text(c: Column | str, name: str, dtype: str = "int") -> Column:
-    """Integer text to a number; text that is not an integer fails the job."""
-    c = _col(c)
-    parsed = parse_integer_text(c, dtype)
-    return (F.when(c.isNull(), F.lit(None).cast(dtype))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"{name} is not an integer: '"), c, F.lit("'")))))
-
-
-def require_feed_date(c: Column | str, name: str) -> Column:
-    """Feed date text to a date; text in neither layout fails the job."""
-    c = _col(c)
-    parsed = parse_feed_date(c)
-    return (F.when(c.isNull(), F.lit(None).cast("date"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit(f"{name} is not a date: '"), c, F.lit("'")))))
-
-
 def is_valid_hhmm(t: Column | str) -> Column:
     """True when an integer HHMM clock time has hour <= 23 and minute <= 59."""
     t = _col(t)

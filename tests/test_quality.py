@@ -25,11 +25,10 @@ def test_row_level_checks(rows):
     assert Q.future_date_failures(rows, "d", dt.date(2027, 1, 1)).count() == 1
 
 
-def test_relationships_ignore_null_children(spark, rows):
+def test_relationships_ignore_null_children(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id int")
     child = spark.createDataFrame([(1,), (3,), (3,), (None,)], "id int")
     assert Q.relationship_failures(child, "id", parent, "id").count() == 2
-    del rows
 
 
 def test_verdict_thresholds_where_and_limit(spark, rows):
