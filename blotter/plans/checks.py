@@ -244,8 +244,16 @@ def run_stored_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_enforce_fact_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows meeting the contract; breaking rows go to the view `fact_crime_contract_violations`."""
+    """Check the fact against its contract, then write the rows that meet it.
+
+    A column mismatch fails before anything is written. Rows meeting every
+    constraint replace dwh.fact_crime in declared column order; rows
+    breaking one are stored in audit.fact_crime_contract_violations with the
+    constraints they break.
+    """
     kept, violations = enforce_fact_contract(StarBuild(spark, source_dir).fact)
-    violations.createOrReplaceTempView("fact_crime_contract_violations")
-    return kept
+    warehouse = Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    warehouse.replace_table(violations, warehouse.name("audit", "fact_crime_contract_violations"))
+    return warehouse.replace_table(kept, warehouse.name("dwh", "fact_crime"))
 
