@@ -111,6 +111,20 @@ def snapshot_step(history: DataFrame | None, source: DataFrame, run_time: dt.dat
     if history is None:
         return first_versions(source, run_time, cfg)
     history = add_new_columns(history, source, cfg)
+    closed_rows = history.where(~is_open(cfg))
+    changed = snapshot_changes(history.where(is_open(cfg)), closed_rows, source, run_time, cfg, quarantined)
+    return closed_rows.unionByName(changed)
+
+
+def snapshot_changes(open_rows: DataFrame, closed_rows: DataFrame, source: DataFrame, run_time: dt.datetime,
+                     cfg: HistoryConfig, quarantined: DataFrame | None = None) -> DataFrame:
+    """The versions a run writes: every version open before it (closed now or still
+    open), the versions it opens and its tombstones.
+
+    Closed versions are never rewritten; they are read only when departures
+    are closed, to date a returning key's last departure.
+    """
+    history = open_rows
     data_cols = [c for c in history.columns if c not in cfg.meta_columns()]
     source = source.select(*[F.col(c) if c in source.columns else
                              F.lit(None).cast(history.schema[c].dataType).alias(c) for c in data_cols])
@@ -118,9 +132,6 @@ def snapshot_step(history: DataFrame | None, source: DataFrame, run_time: dt.dat
     run = F.lit(run_time).cast("timestamp_ntz")
     vf, vt, vid = cfg.valid_from, cfg.valid_to, cfg.version_id
 
-    open_rows = history.where(is_open(cfg))
-    closed_rows = history.where(~is_open(cfg))
-
     o = open_rows.select(*[F.col(k) for k in key],
                          F.struct(*[F.col(c) for c in history.columns]).alias("o"))
     s = source.select(*[F.col(k) for k in key], F.struct(*[F.col(c) for c in data_cols]).alias("s"))
@@ -178,7 +189,7 @@ def snapshot_step(history: DataFrame | None, source: DataFrame, run_time: dt.dat
         new_versions = new_versions.withColumn(cfg.is_deleted, F.lit("False"))
     new_versions = new_versions.select(*history.columns)
 
-    out = closed_rows.unionByName(kept_open).unionByName(new_versions)
+    out = kept_open.unionByName(new_versions)
     if cfg.tombstones:
         stones = joined.where(departed).select(
             *[F.col(f"o.{c}").alias(c) for c in data_cols],

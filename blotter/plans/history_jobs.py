@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import history as H
+from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
 from blotter.sources.feed import FeedSource
 
@@ -38,18 +39,54 @@ def snapshot_times(case_updates: DataFrame) -> list[dt.datetime]:
     return [r[0] for r in case_updates.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
 
 
+#: Partition column of stored histories: 'open', or the run that closed the version.
+CLOSED_IN = "closed_in"
+
+
+def _closed_in(cfg: H.HistoryConfig, run_time: dt.datetime) -> F.Column:
+    return F.when(H.is_open(cfg), F.lit("open")).otherwise(F.lit(f"run-{run_time:%Y%m%d%H%M%S}"))
+
+
 def build_history(spark: SparkSession, case_updates: DataFrame, cfg: H.HistoryConfig, table: str,
                   warehouse: Warehouse, unit_from: dt.datetime | None = None) -> DataFrame:
-    """Run every snapshot in order and store the history after each run."""
+    """Run every snapshot in order and store the history after each run.
+
+    The table is partitioned by `closed_in`: the open versions, and one
+    partition per run holding the versions that run closed. A run reads the
+    open partition, and the closed ones only to date returning keys, and
+    writes back only the open partition and its own closed partition in one
+    commit; closed history is never rewritten, and a replayed run rewrites
+    the same two partitions. A source column new to the history rewrites it
+    once, adding the column.
+    """
     warehouse.ensure_databases()
     name = warehouse.name("dwh", table)
-    history = None
+    first = True
     for run_time in snapshot_times(case_updates):
         cols = CASE_COLUMNS + (["unit"] if unit_from is not None and run_time >= unit_from else [])
         snapshot = case_updates.where(F.col("snapshot_at") == F.lit(run_time).cast("timestamp_ntz")).select(*cols)
         clean, quarantined = H.clean_snapshot(snapshot, cfg.key)
-        history = warehouse.replace_table(H.snapshot_step(history, clean, run_time, cfg, quarantined), name)
-    return history
+        if first:
+            rows = H.first_versions(clean, run_time, cfg).withColumn(CLOSED_IN, _closed_in(cfg, run_time))
+            warehouse.replace_table(rows, name, partition_by=[CLOSED_IN])
+            first = False
+            continue
+        stored = warehouse.read(name)
+        widened = any(c not in stored.columns for c in clean.columns)
+        if widened:
+            stored = H.add_new_columns(stored, clean, cfg)
+            stored = stored.select(*[c for c in stored.columns if c != CLOSED_IN], CLOSED_IN)
+        open_rows = stored.where(F.col(CLOSED_IN) == "open").drop(CLOSED_IN)
+        closed_rows = stored.where(F.col(CLOSED_IN) != "open").drop(CLOSED_IN)
+        changes = H.snapshot_changes(open_rows, closed_rows, clean, run_time, cfg, quarantined)
+        labelled = materialize(changes.withColumn(CLOSED_IN, _closed_in(cfg, run_time)))
+        if widened or labelled.where(F.col(CLOSED_IN) == "open").limit(1).count() == 0:
+            # A new column, or no open version left: rewrite the table once.
+            kept = stored.where(F.col(CLOSED_IN) != "open")
+            warehouse.replace_table(kept.unionByName(labelled), name, partition_by=[CLOSED_IN])
+        else:
+            warehouse.overwrite_partitions(labelled, name, [CLOSED_IN])
+    return warehouse.read(name).drop(CLOSED_IN)
 
 
 def _history(spark, source_dir, cfg, table, unit_from=None):

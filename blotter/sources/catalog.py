@@ -95,19 +95,25 @@ class Warehouse:
         self.spark.catalog.refreshTable(qualified)
         return self.read(qualified)
 
+    def _rename(self, source: str, target: str) -> None:
+        """Rename a table; a partitioned table's partitions follow its moved folder."""
+        self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+        if self.spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = '# Partition Information'").count():
+            self.spark.sql(f"MSCK REPAIR TABLE {target} SYNC PARTITIONS")
+
     def _swap_in(self, building: str, qualified: str, token: str) -> None:
         db, _, table = qualified.rpartition(".")
         if self.exists(qualified):
             if self.is_view(qualified):
                 self.spark.sql(f"DROP VIEW {qualified}")
-                self.spark.sql(f"ALTER TABLE {building} RENAME TO {qualified}")
+                self._rename(building, qualified)
                 return
             backup = f"{db}.{table}__old_{token}"
-            self.spark.sql(f"ALTER TABLE {qualified} RENAME TO {backup}")
-            self.spark.sql(f"ALTER TABLE {building} RENAME TO {qualified}")
+            self._rename(qualified, backup)
+            self._rename(building, qualified)
             self.spark.sql(f"DROP TABLE {backup}")
         else:
-            self.spark.sql(f"ALTER TABLE {building} RENAME TO {qualified}")
+            self._rename(building, qualified)
 
     def append(self, df: DataFrame, qualified: str,
                partition_by: list[str] | None = None) -> None:
