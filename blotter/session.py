@@ -49,16 +49,19 @@ def apply_session_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+
+    When the session names none, checkpoints go under the catalog's
+    warehouse folder, which tables already share across the cluster.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+    if not configured:
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
