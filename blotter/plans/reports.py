@@ -228,6 +228,30 @@ def premises_by_year(premises: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_incidents")))
 
 
+def weapon_use_by_category(stg: DataFrame, feed: DataFrame, files: DataFrame,
+                           offence_codes: DataFrame, files_bound: int | None = None) -> DataFrame:
+    """Share of staged incidents with a recorded weapon, per offence category.
+
+    Only reports with a line in a file whose header carries the weapon
+    column count; a report has a weapon when one of those lines names one.
+    Lines are reduced to one flag per report before meeting staging.
+    """
+    weapon_files = files.where(F.array_contains("header", "WEAPON")).select("source_file")
+    weapon_files = broadcast_if_small(weapon_files, known_rows=files_bound) if files_bound else weapon_files
+    per_report = (feed.join(weapon_files, "source_file", "left_semi")
+                  .select(parse_integer_text("dr_no", "bigint").alias("dr_no"),
+                          F.col("weapon_desc").isNotNull().alias("has_weapon"))
+                  .where(F.col("dr_no").isNotNull())
+                  .groupBy("dr_no").agg(F.bool_or("has_weapon").alias("has_weapon")))
+    lookup = broadcast_if_small(offence_codes.select(F.col("crm_cd").cast("int").alias("crm_cd"), "category"),
+                                max_rows=100_000)
+    rows = stg.select("dr_no", "crm_cd").join(per_report, "dr_no").join(lookup, "crm_cd", "left")
+    counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n_incidents"),
+                                          F.count_if("has_weapon").alias("n_with_weapon"))
+    return counts.select("category", "n_incidents", "n_with_weapon",
+                         (F.col("n_with_weapon") / F.col("n_incidents")).cast("double").alias("share"))
+
+
 # ---------------------------------------------------------------------------
 # Feed lines
 # ---------------------------------------------------------------------------
@@ -533,6 +557,13 @@ def report_premises_by_year(spark, source_dir):
     return premises_by_year(report_premises(build.stg_lazy(), build.feed.source.incident_feed))
 
 
+def report_weapon_use(spark, source_dir):
+    build = StarBuild(spark, source_dir)
+    src = build.feed.source
+    return weapon_use_by_category(build.stg_lazy(), src.incident_feed, src.feed_files, src.offence_codes,
+                                  src.feed_files.count())
+
+
 def report_reporting_delays(spark, source_dir):
     return reporting_delays(loaded_lines_once(GatedFeed(spark, source_dir).accepted_lines()))
 

@@ -240,3 +240,17 @@ report_premises AS (
 SELECT p.premises, CAST(year(s.date_occ) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_incidents
 FROM stg_crime s LEFT JOIN report_premises p USING (dr_no)
 GROUP BY 1, 2"""
+
+WEAPON_USE_BY_CATEGORY_SQL = _W + """,
+weapon_files AS (SELECT source_file FROM feed_files WHERE list_contains(header, 'WEAPON')),
+per_report AS (
+    SELECT CAST(dr_no AS BIGINT) AS dr_no, bool_or(weapon_desc IS NOT NULL) AS has_weapon
+    FROM incident_feed
+    WHERE source_file IN (SELECT source_file FROM weapon_files) AND regexp_full_match(dr_no, '[+-]?[0-9]+')
+    GROUP BY 1
+)
+SELECT o.category, CAST(count(*) AS BIGINT) AS n_incidents,
+       CAST(count(*) FILTER (WHERE p.has_weapon) AS BIGINT) AS n_with_weapon,
+       CAST(count(*) FILTER (WHERE p.has_weapon) AS DOUBLE) / count(*) AS share
+FROM stg_crime s JOIN per_report p USING (dr_no) LEFT JOIN offence_codes o ON CAST(o.crm_cd AS INTEGER) = s.crm_cd
+GROUP BY 1"""

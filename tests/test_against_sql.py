@@ -25,6 +25,7 @@ CASES = {
     "latest_incidents_preview": (reports.report_latest_incidents, reports_sql.LATEST_INCIDENTS_PREVIEW_SQL),
     "incident_addresses": (reports.report_incident_addresses, reports_sql.INCIDENT_ADDRESSES_SQL),
     "incidents_by_premises_year": (reports.report_premises_by_year, reports_sql.INCIDENTS_BY_PREMISES_YEAR_SQL),
+    "weapon_use_by_category": (reports.report_weapon_use, reports_sql.WEAPON_USE_BY_CATEGORY_SQL),
     "repeat_addresses_two_years": (reports.report_repeat_addresses, reports_sql.REPEAT_ADDRESSES_TWO_YEARS_SQL),
     "new_addresses_2026": (reports.report_new_addresses, reports_sql.NEW_ADDRESSES_2026_SQL),
     "incidents_by_weekday_hour": (reports.report_weekday_hour, reports_sql.INCIDENTS_BY_WEEKDAY_HOUR_SQL),
