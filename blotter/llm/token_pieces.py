@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -39,17 +40,35 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers in a row."""
         runs = [_VISIBLE.findall(text) if _SEPARATORS.search(text) else text.split() for text in texts]
         if len(self._known) >= REMEMBERED:
             self._known.clear()
-        unseen = list(set().union(*runs).difference(self._known))
-        for run, encoded in zip(unseen, self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self._known[run] = np.array(encoded.ids, dtype="<u4").tobytes()
+            self._parts.clear()
+        unseen = {run: self._split(run) for run in set().union(*runs).difference(self._known)}
+        new = list(set().union(*unseen.values()).difference(self._parts))
+        for part, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for run, parts in unseen.items():
+            self._known[run] = b"".join([self._parts[part] for part in parts])
         return [b"".join(map(self._known.__getitem__, run)) for run in runs]
 
+    @staticmethod
+    def _split(run: str) -> tuple[str, ...]:
+        """Parts of a run that are encoded on their own: a word in small letters, and the signs behind it."""
+        if "<|" in run:
+            return (run,)
+        word = run.rstrip(string.punctuation)
+        signs = run[len(word):]
+        if word and not word[-1].lower().isalnum():
+            return (run,)
+        if word.isascii():
+            word = word.lower()
+        return (word, signs) if word and signs else (word or signs,)
+
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordTokenizer:
