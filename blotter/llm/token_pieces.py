@@ -6,12 +6,15 @@ import os
 import re
 import string
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.bpe import byte_alphabet
+
 #: File name of the default vocabulary, in the folder TOKENIZER_DIR.
 VOCABULARY = "word_bpe_49k.json"
 #: Id written after each document.
@@ -24,6 +27,9 @@ _VISIBLE = re.compile(f"[^{_WHITE}]+")
 #: Characters at which Python splits words but tokenizers do not.
 _SEPARATORS = re.compile("[\\x1c-\\x1f]")
 
+#: The character that stands for each byte in the vocabulary.
+_BYTE_CHARACTERS = {byte: character for character, byte in byte_alphabet().items()}
+
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -49,8 +55,17 @@ class WordTokenizer:
             self._known.clear()
             self._parts.clear()
         unseen = {run: self._split(run) for run in set().union(*runs).difference(self._known)}
-        new = list(set().union(*unseen.values()).difference(self._parts))
-        for part, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = set().union(*unseen.values()).difference(self._parts)
+        mixed = []
+        for part in new:
+            word = normalize("NFC", part).lower()
+            if word.isalpha() and "Σ" not in part:
+                # One word is one piece for the merge rules; what comes before them would leave it as it is.
+                tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+                self._parts[part] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+            else:
+                mixed.append(part)
+        for part, encoded in zip(mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
             self._parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
         for run, parts in unseen.items():
             self._known[run] = b"".join([self._parts[part] for part in parts])
