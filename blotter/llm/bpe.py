@@ -30,7 +30,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPLIT_ASCII = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 #: Chunks and pair tests remembered by a worker before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 def default_vocabulary() -> str:

@@ -20,7 +20,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Id written after each document.
 END_ID = 0
 #: Visible runs remembered by a worker before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _VISIBLE = re.compile(f"[^{_WHITE}]+")
