@@ -6,6 +6,8 @@ inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(moment: dt.date | dt.datetime | None) -> Column:
+    """A literal timestamp without zone, the same whatever zone this process runs in."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
+
+
 def parse_feed_date(c: Column | str) -> Column:
     """Read feed date text in either layout; null when it fits neither.
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.scalar import version_time_text
+from blotter.functions.scalar import version_time_text, wall_clock
 
 
 @dataclass
@@ -53,8 +53,8 @@ class HistoryConfig:
 
 def _open_end(cfg: HistoryConfig) -> Column:
     if cfg.valid_to_current is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return F.lit(cfg.valid_to_current).cast("timestamp_ntz")
+        return wall_clock(None)
+    return wall_clock(cfg.valid_to_current)
 
 
 def is_open(cfg: HistoryConfig) -> Column:
@@ -62,7 +62,7 @@ def is_open(cfg: HistoryConfig) -> Column:
     end = F.col(cfg.valid_to)
     if cfg.valid_to_current is None:
         return end.isNull()
-    return end.isNull() | (end == F.lit(cfg.valid_to_current).cast("timestamp_ntz"))
+    return end.isNull() | (end == wall_clock(cfg.valid_to_current))
 
 
 def version_hash(parts: list[Column]) -> Column:
@@ -88,7 +88,7 @@ def clean_snapshot(snapshot: DataFrame, key: list[str]) -> tuple[DataFrame, Data
 
 def first_versions(source: DataFrame, run_time: dt.datetime, cfg: HistoryConfig) -> DataFrame:
     """One open version per source row."""
-    start = F.col(cfg.updated_at) if cfg.strategy == "timestamp" else F.lit(run_time).cast("timestamp_ntz")
+    start = F.col(cfg.updated_at) if cfg.strategy == "timestamp" else wall_clock(run_time)
     out = source.select("*", start.alias(cfg.valid_from))
     out = out.withColumn(cfg.version_id, _version_id(cfg, F.col(cfg.valid_from)))
     out = out.withColumn(cfg.valid_to, _open_end(cfg))
@@ -129,7 +129,7 @@ def snapshot_changes(open_rows: DataFrame, closed_rows: DataFrame, source: DataF
     source = source.select(*[F.col(c) if c in source.columns else
                              F.lit(None).cast(history.schema[c].dataType).alias(c) for c in data_cols])
     key = cfg.key
-    run = F.lit(run_time).cast("timestamp_ntz")
+    run = wall_clock(run_time)
     vf, vt, vid = cfg.valid_from, cfg.valid_to, cfg.version_id
 
     o = open_rows.select(*[F.col(k) for k in key],
@@ -145,7 +145,7 @@ def snapshot_changes(open_rows: DataFrame, closed_rows: DataFrame, source: DataF
         last_close = closed_rows.groupBy(*key).agg(F.max(vt).alias("__last_close"))
         joined = joined.join(last_close, key, "left")
     else:
-        joined = joined.withColumn("__last_close", F.lit(None).cast("timestamp_ntz"))
+        joined = joined.withColumn("__last_close", wall_clock(None))
 
     has_o, has_s = F.col("o").isNotNull(), F.col("s").isNotNull()
     quarantined_key = F.coalesce(F.col("__quarantined"), F.lit(False))
@@ -237,13 +237,13 @@ def change_set(snapshots: DataFrame, key: list[str], compare: list[str], snapsho
 
 def as_of(history: DataFrame, cfg: HistoryConfig, moment: dt.datetime) -> DataFrame:
     """Versions valid at `moment`: valid_from <= moment < valid_to (open versions included)."""
-    t = F.lit(moment).cast("timestamp_ntz")
+    t = wall_clock(moment)
     return history.where((F.col(cfg.valid_from) <= t) & (is_open(cfg) | (t < F.col(cfg.valid_to))))
 
 
 def durations(history: DataFrame, cfg: HistoryConfig, group: list[str], as_of_time: dt.datetime) -> DataFrame:
     """Whole seconds spent per group, open versions closed at `as_of_time`."""
-    end = F.when(is_open(cfg), F.lit(as_of_time).cast("timestamp_ntz")).otherwise(F.col(cfg.valid_to))
+    end = F.when(is_open(cfg), wall_clock(as_of_time)).otherwise(F.col(cfg.valid_to))
     seconds = F.timestamp_diff("SECOND", F.col(cfg.valid_from), end)
     return history.groupBy(*group).agg(F.sum(seconds).cast("bigint").alias("seconds"),
                                        F.count(F.lit(1)).alias("n_versions"))

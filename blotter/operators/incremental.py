@@ -84,8 +84,8 @@ def incremental_merge(target: DataFrame, source: DataFrame, key=None, update_col
     `update_columns` lists the columns a match updates (case-insensitive),
     `exclude_columns` the ones it keeps; the default updates all. The
     predicate, a function of (target column, source column) accessors, is
-    part of the match. Several source rows matching one target row fail the
-    merge. Without a key this is an append.
+    part of the match: rows it leaves out are neither updated nor in
+    conflict. Several source rows matching one target row fail the merge. Without a key this is an append.
     """
     keys = _keys(key)
     if not keys:
@@ -93,15 +93,6 @@ def incremental_merge(target: DataFrame, source: DataFrame, key=None, update_col
     cols = target.columns
     updated = set(_update_columns(cols, keys, update_columns, exclude_columns))
     single_null_safe = null_safe and len(keys) == 1
-    if check_conflicts:
-        repeated = (source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-                    .select(*[F.col(k).alias(f"__r_{k}") for k in keys]))
-        match = None
-        for k in keys:
-            eq = F.col(k).eqNullSafe(F.col(f"__r_{k}")) if single_null_safe else F.col(k) == F.col(f"__r_{k}")
-            match = eq if match is None else match & eq
-        if target.select(*keys).join(repeated, match, "left_semi").limit(1).count() > 0:
-            raise MergeConflictError("several source rows match one target row")
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in cols], F.lit(True).alias("t__present"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in cols], F.lit(True).alias("s__present"))
     cond = None
@@ -111,6 +102,16 @@ def incremental_merge(target: DataFrame, source: DataFrame, key=None, update_col
         cond = eq if cond is None else cond & eq
     if predicate is not None:
         cond = cond & predicate(lambda c: F.col(f"t__{c}"), lambda c: F.col(f"s__{c}"))
+    if check_conflicts:
+        repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+            *[F.col(k).alias(f"r__{k}") for k in keys])
+        same = None
+        for k in keys:
+            eq = F.col(f"s__{k}").eqNullSafe(F.col(f"r__{k}"))
+            same = eq if same is None else same & eq
+        matches = t.withColumn("t__row", F.monotonically_increasing_id()).join(s.join(repeated, same, "left_semi"), cond)
+        if matches.groupBy("t__row").count().where("count > 1").limit(1).count() > 0:
+            raise MergeConflictError("several source rows match one target row")
     joined = t.join(s, cond, "full_outer")
     both = F.col("t__present") & F.col("s__present")
     out = []
@@ -275,7 +276,8 @@ def apply_strategy(strategy: str, target: DataFrame, source: DataFrame, unique_k
         return incremental_delete_insert(target, source, unique_key, options.get("predicate"))
     if strategy == "merge":
         return incremental_merge(target, source, unique_key, options.get("update_columns"),
-                                 options.get("exclude_columns"), options.get("null_safe", False))
+                                 options.get("exclude_columns"), options.get("null_safe", False),
+                                 predicate=options.get("predicate"))
     if strategy == "insert_overwrite":
         return incremental_insert_overwrite(target, source, options.get("predicate"))
     raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
@@ -294,7 +296,7 @@ def incremental_load(warehouse: Warehouse, source: DataFrame, name: str, strateg
         return warehouse.replace_table(source, name)
     target = warehouse.read(name)
     new_target, aligned = apply_schema_policy(on_schema_change, target, source)
-    if strategy == "append" and new_target.columns == target.columns:
+    if strategy == "append" and new_target.dtypes == target.dtypes:
         warehouse.append(aligned, name)
         return warehouse.read(name)
     result = apply_strategy(strategy, new_target, aligned, unique_key, **options)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.scalar import wall_clock
 from blotter.operators.joins import broadcast_if_small
 
 
@@ -264,7 +265,7 @@ def source_freshness(df: DataFrame, loaded_at: str, snapshotted_at: dt.datetime,
     """(max_loaded_at, snapshotted_at) of a source, optionally filtered."""
     rows = df.where(where) if where is not None else df
     return rows.agg(F.max(loaded_at).alias("max_loaded_at")).select(
-        "max_loaded_at", F.lit(snapshotted_at).cast("timestamp_ntz").alias("snapshotted_at"))
+        "max_loaded_at", wall_clock(snapshotted_at).alias("snapshotted_at"))
 
 
 def table_diff(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None) -> DataFrame:

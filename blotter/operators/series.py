@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.scalar import add_periods, periods_between
+from blotter.functions.scalar import add_periods, periods_between, wall_clock
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -27,11 +27,11 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime,
 
     The column is `date_<datepart>`, a timestamp without zone.
     """
-    n = spark.range(1).select(periods_between(F.lit(start), F.lit(end), datepart).alias("n")).collect()[0]["n"]
+    n = spark.range(1).select(periods_between(wall_clock(start), wall_clock(end), datepart).alias("n")).collect()[0]["n"]
     if n is None or n <= 0:
         raise ValueError(f"empty spine from {start} to {end} by {datepart}")
     step = F.col("id").cast("int")
-    value = F.timestamp_add(datepart.upper(), step, F.lit(start).cast("timestamp_ntz")).cast("timestamp_ntz")
+    value = F.timestamp_add(datepart.upper(), step, wall_clock(start)).cast("timestamp_ntz")
     return spark.range(n).select(value.alias(f"date_{datepart}"))
 
 

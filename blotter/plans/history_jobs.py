@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.scalar import wall_clock
 from blotter.operators import history as H
 from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
@@ -64,7 +65,7 @@ def build_history(spark: SparkSession, case_updates: DataFrame, cfg: H.HistoryCo
     first = True
     for run_time in snapshot_times(case_updates):
         cols = CASE_COLUMNS + (["unit"] if unit_from is not None and run_time >= unit_from else [])
-        snapshot = case_updates.where(F.col("snapshot_at") == F.lit(run_time).cast("timestamp_ntz")).select(*cols)
+        snapshot = case_updates.where(F.col("snapshot_at") == wall_clock(run_time)).select(*cols)
         clean, quarantined = H.clean_snapshot(snapshot, cfg.key)
         if first:
             rows = H.first_versions(clean, run_time, cfg).withColumn(CLOSED_IN, _closed_in(cfg, run_time))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.scalar import wall_clock
 from blotter.operators import incremental as M
 from blotter.operators.dedup import latest_per_key, order_struct
 from blotter.operators.quality import table_diff
@@ -24,11 +25,11 @@ SCHEMA_CUT = dt.datetime(2023, 1, 1)
 
 
 def arrived_before(cut: dt.datetime) -> F.Column:
-    return F.col("arrived_at") < F.lit(cut).cast("timestamp_ntz")
+    return F.col("arrived_at") < wall_clock(cut)
 
 
 def arrived_from(cut: dt.datetime) -> F.Column:
-    return F.col("arrived_at") >= F.lit(cut).cast("timestamp_ntz")
+    return F.col("arrived_at") >= wall_clock(cut)
 
 
 def staged_batch(spark: SparkSession, source_dir: str, files_filter: F.Column) -> DataFrame:
@@ -137,15 +138,15 @@ def staged_with_weapon(spark: SparkSession, source_dir: str, files_filter: F.Col
 
 
 def incremental_load_dispatch(spark: SparkSession, source_dir: str, full_refresh: bool = False) -> DataFrame:
-    """Two runs of an incremental model: create from batch 1, then delete and
-    insert batch 2 on dr_no after adding its new columns."""
+    """Two runs of an incremental model: create from batch 1, whatever an earlier
+    call left, then delete and insert batch 2 on dr_no after adding its new columns."""
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
     name = warehouse.name("stg", "stg_crime_incremental")
     options = dict(strategy="delete+insert", unique_key="dr_no", on_schema_change="append_new_columns")
-    for files in (arrived_before(SCHEMA_CUT), arrived_from(SCHEMA_CUT)):
+    for files, rebuild in ((arrived_before(SCHEMA_CUT), True), (arrived_from(SCHEMA_CUT), full_refresh)):
         batch = materialize(staged_with_weapon(spark, source_dir, files))
-        result = M.incremental_load(warehouse, batch, name, full_refresh=full_refresh, **options)
+        result = M.incremental_load(warehouse, batch, name, full_refresh=rebuild, **options)
     return result
 
 

@@ -136,7 +136,7 @@ def refresh_area_year_summary(spark: SparkSession, source_dir: str) -> DataFrame
     warehouse.ensure_databases()
     name = warehouse.name("dwh", "area_year_summary")
     result = None
-    for files in (arrived_before(dt.datetime(2025, 1, 1)), None):
+    for files, rebuild in ((arrived_before(dt.datetime(2025, 1, 1)), True), (None, False)):
         feed = loading.GatedFeed(spark, source_dir, files_filter=files)
         tables = build_star_tables(spark, warehouse, feed.raw_rows(), check_dimension_keys=False,
                                    require_rows=False)
@@ -240,8 +240,8 @@ def python_model_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.ensure_databases()
     name = warehouse.name("dwh", "daily_area_counts")
     result = None
-    for files in (arrived_before(dt.datetime(2025, 1, 1)), None):
+    for files, rebuild in ((arrived_before(dt.datetime(2025, 1, 1)), True), (None, False)):
         stg = star.StarBuild(spark, source_dir, files_filter=files).stg
         result = run_dataframe_model(warehouse, daily_area_counts_model, {"stg_crime": stg}, name,
-                                     materialized="incremental", strategy="append")
+                                     materialized="incremental", full_refresh=rebuild, strategy="append")
     return result

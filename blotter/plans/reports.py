@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.scalar import parse_feed_date, parse_integer_text, weekday_sunday0
+from blotter.functions.scalar import parse_feed_date, parse_integer_text, weekday_sunday0, wall_clock
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans.loading import DEFAULT_AS_OF, GatedFeed, complete_row, typed_raw_rows
 from blotter.plans.star import StarBuild
@@ -324,7 +324,7 @@ def feed_freshness(feed: DataFrame, files: DataFrame,
     by_area = per_pair.groupBy("area").agg(F.max("arrived_at").alias("max_loaded_at"))
     overall = per_pair.agg(F.max("arrived_at").alias("max_loaded_at")).select(
         F.lit("ALL").alias("area"), "max_loaded_at")
-    snap = F.lit(snapshotted_at).cast("timestamp_ntz")
+    snap = wall_clock(snapshotted_at)
     return (by_area.unionByName(overall)
             .select("area", "max_loaded_at", snap.alias("snapshotted_at"),
                     whole_hours_between(F.col("max_loaded_at"), snap).alias("age_hours")))

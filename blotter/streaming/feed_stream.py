@@ -6,23 +6,31 @@ The file source records in its checkpoint which files each batch took, so a
 file is read once; every write below is keyed by the batch id, so a batch
 replayed after a failure writes nothing twice:
 
-- raw rows go to a partition `load_id = stream-<batch id>` that a replay
-  overwrites;
-- running counts and the current staging rows are stored with the id of the
-  last batch they include, and a batch at or below that id is skipped; the
-  new content replaces the table in one swap.
+- raw rows go to a partition `load_id = stream-<stream id>-<batch id>` that a
+  replay overwrites;
+- running counts and the current staging rows lie in one partition per
+  stream, with the id of the last batch they include; a batch at or below
+  that id is skipped, any other replaces the stream's partition.
+
+Batch ids start anew with every checkpoint. The stream id is the one Spark
+keeps in the checkpoint, so streams with checkpoints of their own neither
+skip nor overwrite each other's batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from blotter.operators.joins import broadcast_if_small
 from blotter.plans import loading, star
 from blotter.plans.star import STG_COLUMNS
+from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
 from blotter.sources.feed import FEED_VALUE_COLUMNS
 
@@ -44,7 +52,15 @@ def gate_batch(lines: DataFrame, files: DataFrame, as_of: dt.date) -> tuple[Data
     batch_files = files.join(lines.select("source_file").distinct(), "source_file", "left_semi")
     gate = loading.feed_load_gate(lines, batch_files, as_of)
     accepted = gate.where("accepted").select("source_file", "bad_integers")
-    return lines.join(F.broadcast(accepted), "source_file"), gate.select(*loading.GATE_COLUMNS)
+    return lines.join(broadcast_if_small(accepted, known_rows=files.count()), "source_file"), gate.select(*loading.GATE_COLUMNS)
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id Spark gave the stream of a checkpoint; None before its first start."""
+    try:
+        return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    except AnalysisException:
+        return None
 
 
 def _run(stream: DataFrame, process, checkpoint: str, query_name: str) -> None:
@@ -70,24 +86,35 @@ def ingest_new_files(spark: SparkSession, landing: str, files: DataFrame, checkp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines, gate = gate_batch(batch, files, as_of)
-        load_id = f"stream-{batch_id}"
+        load_id = f"stream-{stream_id(spark, checkpoint)}-{batch_id}"
         rows = loading.typed_raw_rows(lines).withColumn("load_id", F.lit(load_id))
         warehouse.overwrite_partitions(rows, raw_name, ["load_id"])
         rejected = loading.rejected_files(gate, as_of).withColumn("load_id", F.lit(load_id))
         warehouse.overwrite_partitions(rejected, rejected_name, ["load_id"])
 
     _run(feed_stream(spark, landing, max_files_per_trigger), process, checkpoint, "ingest_new_files")
-    return (warehouse.read(raw_name).where(F.col("load_id").startswith("stream-"))
+    return (warehouse.read(raw_name).where(F.col("load_id").startswith(f"stream-{stream_id(spark, checkpoint)}-"))
             .select(*loading.RAW_COLUMNS))
 
 
-def _applied_through(warehouse: Warehouse, name: str) -> int:
+def _stored(warehouse: Warehouse, name: str, stream: str | None) -> DataFrame | None:
+    """What a stream has stored in a table so far."""
     if not warehouse.exists(name):
-        return -1
-    row = warehouse.read(name).agg(F.max("through_batch")).collect()[0][0]
+        return None
+    return warehouse.read(name).where(F.col("stream_id") == F.lit(stream))
+
+
+def _applied_through(stored: DataFrame | None) -> int:
+    row = stored.agg(F.max("through_batch")).first()[0] if stored is not None else None
     return -1 if row is None else row
 
 
+def _store(warehouse: Warehouse, name: str, rows: DataFrame, stream: str, batch_id: int) -> None:
+    """Replace a stream's partition; its new rows are computed before the old ones go."""
+    marked = rows.withColumn("through_batch", F.lit(batch_id).cast("bigint")).withColumn("stream_id", F.lit(stream))
+    warehouse.overwrite_partitions(materialize(marked), name, ["stream_id"])
+
+
 def stream_area_daily_counts(spark: SparkSession, landing: str, files: DataFrame, checkpoint: str,
                              warehouse: Warehouse | None = None, as_of: dt.date = loading.DEFAULT_AS_OF,
                              max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,20 +130,22 @@ def stream_area_daily_counts(spark: SparkSession, landing: str, files: DataFrame
     name = warehouse.name("dwh", "area_daily_line_counts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _applied_through(warehouse, name):
+        stream = stream_id(spark, checkpoint)
+        stored = _stored(warehouse, name, stream)
+        if batch_id <= _applied_through(stored):
             return
         lines, _ = gate_batch(batch, files, as_of)
         once = loading.typed_raw_rows(lines).dropDuplicates(["source_file", "line_no"])
         counts = once.groupBy("area", "date_occ").agg(F.count(F.lit(1)).alias("n_lines"))
-        if warehouse.exists(name):
-            counts = (warehouse.read(name).select("area", "date_occ", "n_lines").unionByName(counts)
+        if stored is not None:
+            counts = (stored.select("area", "date_occ", "n_lines").unionByName(counts)
                       .groupBy("area", "date_occ").agg(F.sum("n_lines").cast("bigint").alias("n_lines")))
-        warehouse.replace_table(counts.withColumn("through_batch", F.lit(batch_id).cast("bigint")), name)
+        _store(warehouse, name, counts, stream, batch_id)
 
     _run(feed_stream(spark, landing, max_files_per_trigger), process, checkpoint, "area_daily_counts")
     if not warehouse.exists(name):
         return spark.createDataFrame([], "area int, date_occ date, n_lines bigint")
-    return warehouse.read(name).select("area", "date_occ", "n_lines")
+    return _stored(warehouse, name, stream_id(spark, checkpoint)).select("area", "date_occ", "n_lines")
 
 
 def stream_latest_report_state(spark: SparkSession, landing: str, files: DataFrame, checkpoint: str,
@@ -134,21 +163,23 @@ def stream_latest_report_state(spark: SparkSession, landing: str, files: DataFra
     name = warehouse.name("stg", "stg_crime_stream")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _applied_through(warehouse, name):
+        stream = stream_id(spark, checkpoint)
+        stored = _stored(warehouse, name, stream)
+        if batch_id <= _applied_through(stored):
             return
         lines, _ = gate_batch(batch, files, as_of)
         winners = star.stg_crime(loading.typed_raw_rows(lines))
-        if warehouse.exists(name):
-            stored = warehouse.read(name).select(*STG_COLUMNS)
-            touched = stored.join(winners.select("dr_no"), "dr_no", "left_semi")
-            untouched = stored.join(winners.select("dr_no"), "dr_no", "left_anti")
+        if stored is not None:
+            current = stored.select(*STG_COLUMNS)
+            touched = current.join(winners.select("dr_no"), "dr_no", "left_semi")
+            untouched = current.join(winners.select("dr_no"), "dr_no", "left_anti")
             decided = star.choose_latest(touched.unionByName(winners))
             state = untouched.unionByName(decided)
         else:
             state = winners
-        warehouse.replace_table(state.withColumn("through_batch", F.lit(batch_id).cast("bigint")), name)
+        _store(warehouse, name, state, stream, batch_id)
 
     _run(feed_stream(spark, landing, max_files_per_trigger), process, checkpoint, "latest_report_state")
     if not warehouse.exists(name):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in star.STG_SCHEMA))
-    return warehouse.read(name).select(*STG_COLUMNS)
+    return _stored(warehouse, name, stream_id(spark, checkpoint)).select(*STG_COLUMNS)

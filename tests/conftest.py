@@ -35,6 +35,11 @@ def sf_small() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf_medium() -> str:
+    return data_dir("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")

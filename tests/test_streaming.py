@@ -34,3 +34,20 @@ def test_stream_restarts_load_each_file_once(spark, sf_small):
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, expected.collect()))
     state = S.stream_latest_report_state(spark, landing, files, f"{ckpt}-state")
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, star.StarBuild(spark, sf_small).stg.collect()))
+
+
+def test_streams_with_their_own_checkpoints_do_not_disturb_each_other(spark, sf_small, sf_medium):
+    base = f"{checkpoint_dir(spark)}/test-streams-{uuid.uuid4().hex}"
+    jobs = (S.ingest_new_files, S.stream_area_daily_counts, S.stream_latest_report_state)
+    first = {}
+    for source in (sf_small, sf_medium):
+        landing, files = f"{base}/{source.rsplit('/', 1)[-1]}", spark.read.parquet(f"{source}/feed_files.parquet")
+        _land(spark, source, landing, F.lit(True))
+        for job in jobs:
+            first[source, job] = job(spark, landing, files, f"{landing}-{job.__name__}").count()
+    assert first[sf_medium, S.ingest_new_files] == loading.GatedFeed(spark, sf_medium).raw_rows().count()
+    assert first[sf_medium, S.stream_latest_report_state] == star.StarBuild(spark, sf_medium).stg.count()
+    for source in (sf_small, sf_medium):
+        landing, files = f"{base}/{source.rsplit('/', 1)[-1]}", spark.read.parquet(f"{source}/feed_files.parquet")
+        for job in jobs:
+            assert job(spark, landing, files, f"{landing}-{job.__name__}").count() == first[source, job] > 0
