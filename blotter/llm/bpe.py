@@ -30,7 +30,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPLIT_ASCII = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 #: Chunks and pair tests remembered by a worker before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 def default_vocabulary() -> str:
@@ -190,7 +190,8 @@ def token_ids(text: Column, vocabulary: str) -> Column:
         ends = np.cumsum([0, *map(len, ids)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.empty(0, np.int32), *ids]))
 
-    return encoded(text)
+    # Marked so that Spark encodes once, however often the ids are used.
+    return encoded.asNondeterministic()(text)
 
 
 def decoded_text(ids: Column, vocabulary: str) -> Column:

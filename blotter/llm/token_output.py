@@ -10,7 +10,7 @@ from blotter.llm.packing import SEQUENCE_TOKENS, best_fit_decreasing, groups_for
 from blotter.llm.token_pieces import token_pieces
 
 #: Documents whose ids are gathered in one task.
-GROUP_DOCUMENTS = 4096
+GROUP_DOCUMENTS = 2048
 #: Sequences in one matrix.
 MATRIX_ROWS = 64
 #: Fills the end of a sequence that its pieces leave free.
