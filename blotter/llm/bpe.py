@@ -29,8 +29,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: The same for texts of ASCII characters alone.
 SPLIT_ASCII = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
-#: Chunks and pair tests remembered by a worker before it starts afresh.
-REMEMBERED = 400_000
+#: Chunks and pair tests remembered by a worker before it begins to forget.
+REMEMBERED = 300_000
 
 
 def default_vocabulary() -> str:
@@ -74,15 +74,13 @@ class BytePairEncoder:
         self._suffixes.make_automaton()
         self._split, self._split_ascii = regex.compile(SPLIT).findall, re.compile(SPLIT_ASCII, re.ASCII).findall
         self._apart: dict[int, bool] = {}
-        self._forget()
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         width = max(self._bytes) + 1
         self._lengths = np.array([len(self._bytes.get(i, b"")) for i in range(width)], dtype=np.int64)
         self._starts = np.r_[0, np.cumsum(self._lengths)[:-1]]
         self._pool = np.frombuffer(b"".join(self._bytes.get(i, b"") for i in range(width)), dtype=np.uint8)
 
-    def _forget(self) -> None:
-        self._known: dict[str, bytes] = {}
-
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves two neighbouring tokens as they are.
 
@@ -132,14 +130,19 @@ class BytePairEncoder:
         return b"".join(ids)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        pieces = (self._split_ascii if chunk.isascii() else self._split)(chunk)
-        ids = b"".join([self.encode_piece(piece.encode()) for piece in pieces])
+        ids = self._older.get(chunk)
+        if ids is None:
+            ids = self._encode_pieces(chunk)
         if len(chunk) <= 64:
             if len(self._known) >= REMEMBERED:
-                self._forget()
+                self._older, self._known = self._known, {}
             self._known[chunk] = ids
         return ids
 
+    def _encode_pieces(self, chunk: str) -> bytes:
+        pieces = (self._split_ascii if chunk.isascii() else self._split)(chunk)
+        return b"".join([self.encode_piece(piece.encode()) for piece in pieces])
+
     def _encode_plain(self, text: str, ids: list[bytes]) -> None:
         """No token reaches from a visible character into white space, so each visible run is encoded with the space before it."""
         for chunk in _CHUNKS.findall(text):

@@ -19,8 +19,8 @@ from blotter.llm.bpe import byte_alphabet
 VOCABULARY = "word_bpe_49k.json"
 #: Id written after each document.
 END_ID = 0
-#: Visible runs remembered by a worker before it starts afresh.
-REMEMBERED = 200_000
+#: Visible runs remembered by a worker before it begins to forget those not met since.
+REMEMBERED = 300_000
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _VISIBLE = re.compile(f"[^{_WHITE}]+")
@@ -46,31 +46,39 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers in a row."""
         runs = [_VISIBLE.findall(text) if _SEPARATORS.search(text) else text.split() for text in texts]
         if len(self._known) >= REMEMBERED:
-            self._known.clear()
-            self._parts.clear()
-        unseen = {run: self._split(run) for run in set().union(*runs).difference(self._known)}
-        new = set().union(*unseen.values()).difference(self._parts)
+            self._older, self._known = self._known, {}
+        unseen = {run: self._split(run) for run in set().union(*runs) if not self._recall(run)}
+        new = [part for part in set().union(*unseen.values()) if not self._recall(part)]
         mixed = []
         for part in new:
             word = normalize("NFC", part).lower()
             if word.isalpha() and "Σ" not in part:
                 # One word is one piece for the merge rules; what comes before them would leave it as it is.
                 tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-                self._parts[part] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+                self._known[part] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
             else:
                 mixed.append(part)
         for part, encoded in zip(mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            self._parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+            self._known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
         for run, parts in unseen.items():
-            self._known[run] = b"".join([self._parts[part] for part in parts])
+            self._known[run] = b"".join([self._known[part] for part in parts])
         return [b"".join(map(self._known.__getitem__, run)) for run in runs]
 
+    def _recall(self, run: str) -> bool:
+        """Whether the ids of a run are known; those of the older half are carried over."""
+        if run in self._known:
+            return True
+        ids = self._older.get(run)
+        if ids is not None:
+            self._known[run] = ids
+        return ids is not None
+
     @staticmethod
     def _split(run: str) -> tuple[str, ...]:
         """Parts of a run that are encoded on their own: a word in small letters, and the signs behind it."""
