@@ -20,7 +20,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Id written after each document.
 END_ID = 0
 #: Visible runs remembered by a worker before it begins to forget those not met since.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _VISIBLE = re.compile(f"[^{_WHITE}]+")
@@ -53,15 +53,14 @@ class WordTokenizer:
         runs = [_VISIBLE.findall(text) if _SEPARATORS.search(text) else text.split() for text in texts]
         if len(self._known) >= REMEMBERED:
             self._older, self._known = self._known, {}
-        unseen = {run: self._split(run) for run in set().union(*runs) if not self._recall(run)}
-        new = [part for part in set().union(*unseen.values()) if not self._recall(part)]
+        unseen = {run: self._split(run) for run in self._unknown(set().union(*runs))}
         mixed = []
-        for part in new:
-            word = normalize("NFC", part).lower()
+        for part in self._unknown(set().union(*unseen.values())):
+            word = part if part.isascii() else normalize("NFC", part).lower()
             if word.isalpha() and "Σ" not in part:
                 # One word is one piece for the merge rules; what comes before them would leave it as it is.
                 tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-                self._known[part] = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+                self._known[part] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
             else:
                 mixed.append(part)
         for part, encoded in zip(mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
@@ -70,18 +69,22 @@ class WordTokenizer:
             self._known[run] = b"".join([self._known[part] for part in parts])
         return [b"".join(map(self._known.__getitem__, run)) for run in runs]
 
-    def _recall(self, run: str) -> bool:
-        """Whether the ids of a run are known; those of the older half are carried over."""
-        if run in self._known:
-            return True
-        ids = self._older.get(run)
-        if ids is not None:
-            self._known[run] = ids
-        return ids is not None
+    def _unknown(self, runs: set[str]) -> list[str]:
+        """The runs whose ids are not known; those of the older half are carried over."""
+        unknown = []
+        for run in runs.difference(self._known):
+            ids = self._older.get(run)
+            if ids is None:
+                unknown.append(run)
+            else:
+                self._known[run] = ids
+        return unknown
 
     @staticmethod
     def _split(run: str) -> tuple[str, ...]:
         """Parts of a run that are encoded on their own: a word in small letters, and the signs behind it."""
+        if run.isascii() and run.isalpha():
+            return (run.lower(),)
         if "<|" in run:
             return (run,)
         word = run.rstrip(string.punctuation)
