@@ -21,11 +21,13 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 #: Visible runs remembered by a worker before it begins to forget those not met since.
 REMEMBERED = 150_000
+#: Characters of the longest run that is remembered.
+LONGEST_REMEMBERED = 64
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _VISIBLE = re.compile(f"[^{_WHITE}]+")
 #: Characters at which Python splits words but tokenizers do not.
-_SEPARATORS = re.compile("[\\x1c-\\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 #: The character that stands for each byte in the vocabulary.
 _BYTE_CHARACTERS = {byte: character for character, byte in byte_alphabet().items()}
@@ -35,50 +37,48 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class WordTokenizer:
-    """A tokenizers file that drops white space; every visible run is encoded once and remembered."""
+class WordTokenizer(dict):
+    """A tokenizers file that drops white space.
+
+    Maps visible runs to their ids; each is encoded when first asked for and
+    remembered.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
         self._older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit numbers in a row."""
-        runs = [_VISIBLE.findall(text) if _SEPARATORS.search(text) else text.split() for text in texts]
-        if len(self._known) >= REMEMBERED:
-            self._older, self._known = self._known, {}
-        unseen = {run: self._split(run) for run in self._unknown(set().union(*runs))}
-        mixed = []
-        for part in self._unknown(set().union(*unseen.values())):
-            word = part if part.isascii() else normalize("NFC", part).lower()
-            if word.isalpha() and "Σ" not in part:
-                # One word is one piece for the merge rules; what comes before them would leave it as it is.
-                tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-                self._known[part] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
-            else:
-                mixed.append(part)
-        for part, encoded in zip(mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            self._known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
-        for run, parts in unseen.items():
-            self._known[run] = b"".join([self._known[part] for part in parts])
-        return [b"".join(map(self._known.__getitem__, run)) for run in runs]
-
-    def _unknown(self, runs: set[str]) -> list[str]:
-        """The runs whose ids are not known; those of the older half are carried over."""
-        unknown = []
-        for run in runs.difference(self._known):
-            ids = self._older.get(run)
-            if ids is None:
-                unknown.append(run)
-            else:
-                self._known[run] = ids
-        return unknown
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit numbers in a row."""
+        runs = _VISIBLE.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+        return b"".join(map(self.__getitem__, runs))
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self._older.get(run)
+        if ids is None:
+            parts = self._split(run)
+            ids = self._encode_part(run) if parts == (run,) else b"".join([self[part] for part in parts])
+        if len(run) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self._older = dict(self)
+                self.clear()
+            self[run] = ids
+        return ids
+
+    def _encode_part(self, part: str) -> bytes:
+        word = part if part.isascii() else normalize("NFC", part).lower()
+        if word.isalpha() and "Σ" not in part:
+            # One word is one piece for the merge rules; what comes before them would leave it as it is.
+            tokens = self._merge(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+            return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     @staticmethod
     def _split(run: str) -> tuple[str, ...]:
@@ -102,8 +102,6 @@ def tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-#: Texts encoded at once; bounds what a worker holds besides its batch.
-_TEXTS = 256
 _PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
@@ -111,14 +109,13 @@ def _pieces(text: Column, vocabulary: str, capacity: int) -> Column:
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         tool, ends, out = tokenizer(vocabulary), [0], ([], [], [], [])
-        for at in range(0, len(texts), _TEXTS):
-            for ids in tool.encode([t or "" for t in texts[at:at + _TEXTS].to_pylist()]):
-                ids += END_ID.to_bytes(4, "little")
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start:start + 4 * capacity]
-                    for values, value in zip(out, (piece, start // 4, len(part) // 4, part)):
-                        values.append(value)
-                ends.append(len(out[0]))
+        for text in texts:
+            ids = tool.encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
+            for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                part = ids[start:start + 4 * capacity]
+                for values, value in zip(out, (piece, start // 4, len(part) // 4, part)):
+                    values.append(value)
+            ends.append(len(out[0]))
         columns = [pa.array(values, f.type) for values, f in zip(out, _PIECE)]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(_PIECE)))
 

@@ -43,7 +43,7 @@ def test_encoding_and_decoding_columns(spark):
 @given(st.text())
 def test_remembered_runs_give_the_ids_of_the_whole_text(text):
     path = token_pieces.default_vocabulary()
-    ids = np.frombuffer(token_pieces.tokenizer(path).encode([text])[0], dtype="<u4").tolist()
+    ids = np.frombuffer(token_pieces.tokenizer(path).encode(text), dtype="<u4").tolist()
     assert ids == library(path).encode(text, add_special_tokens=False).ids
 
 
