@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import re
 import string
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe import byte_alphabet
@@ -102,24 +103,24 @@ def tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-_PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
+#: Documents whose pieces are handed back to Spark together.
+_DOCUMENTS = 512
+_PIECE = pa.schema([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
-def _pieces(text: Column, vocabulary: str, capacity: int) -> Column:
-    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        tool, ends, out = tokenizer(vocabulary), [0], ([], [], [], [])
-        for text in texts:
-            ids = tool.encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
-            for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[start:start + 4 * capacity]
-                for values, value in zip(out, (piece, start // 4, len(part) // 4, part)):
-                    values.append(value)
-            ends.append(len(out[0]))
-        columns = [pa.array(values, f.type) for values, f in zip(out, _PIECE)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(_PIECE)))
-
-    return cut(text)
+def _cut(docs: pa.RecordBatch, tool: WordTokenizer, capacity: int) -> pa.RecordBatch:
+    """The pieces of a few documents, given as id and text."""
+    rows, out = [], ([], [], [], [])
+    for row, text in enumerate(docs.column(1)):
+        ids = tool.encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
+        for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+            part = ids[start:start + 4 * capacity]
+            rows.append(row)
+            for values, value in zip(out, (piece, start // 4, len(part) // 4, part)):
+                values.append(value)
+    columns = [pa.array(values, field.type) for values, field in zip(out, _PIECE)]
+    return pa.RecordBatch.from_arrays([docs.column(0).take(pa.array(rows, pa.int32())), *columns],
+                                      names=["doc_id", *_PIECE.names])
 
 
 def token_pieces(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_col: str = "text",
@@ -131,5 +132,13 @@ def token_pieces(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_co
     than `capacity`. `ids` holds little-endian unsigned 32-bit numbers.
     Repeated rows are documents of their own.
     """
-    cut = _pieces(F.col(text_col), vocabulary or default_vocabulary(), capacity)
-    return docs.select(F.col(id_col).alias("doc_id"), F.explode(cut).alias("p")).select("doc_id", "p.*")
+    path = vocabulary or default_vocabulary()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), _DOCUMENTS):
+                yield _cut(batch.slice(at, _DOCUMENTS), tokenizer(path), capacity)
+
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    id_type = named.schema["doc_id"].dataType.simpleString()
+    return named.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
