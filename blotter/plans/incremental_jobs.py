@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.scalar import wall_clock
 from blotter.operators import incremental as M
 from blotter.operators.dedup import latest_per_key, order_struct
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.quality import table_diff
 from blotter.plans import star
 from blotter.plans.loading import GatedFeed, wide_raw_rows
@@ -163,6 +164,13 @@ def arrival_dates(feed: GatedFeed) -> list[dt.date]:
     return [r["d"] for r in rows]
 
 
+def continue_fact(fact: DataFrame, stg: DataFrame, dims: star.Dimensions, calendar: DataFrame) -> DataFrame:
+    """One later run on a stored fact: staged rows dated after its latest day replace
+    rows of the same crime_id. Running it again changes nothing."""
+    rows = fact_crime(M.rows_after_mark(stg, "date_occ", M.high_water_mark(fact, calendar)), dims)
+    return M.incremental_delete_insert(fact, rows, "crime_id")
+
+
 def fact_incremental_runs(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                           store: bool = True) -> DataFrame:
     """The fact after one run per arrival date of accepted files.
@@ -192,33 +200,40 @@ def fact_incremental_runs(spark: SparkSession, source_dir: str, warehouse: Wareh
         if i == 0:
             fact = fact_crime(state, dims)
         else:
-            mark = M.high_water_mark(fact, calendar)
-            rows = fact_crime(M.rows_after_mark(state, "date_occ", mark), dims)
-            fact = M.incremental_delete_insert(fact, rows, "crime_id")
+            fact = continue_fact(fact, state, dims, calendar)
         fact = materialize(fact)
         if store:
             warehouse.replace_table(fact, warehouse.name("dwh", "fact_crime"))
     return fact
 
 
-def single_label_codes(cleaned: DataFrame) -> bool:
-    """True when every area, offence and status code carries one label."""
-    for code, label in (("area", "area_name"), ("crm_cd", "crm_cd_desc"), ("status", "status_desc")):
-        repeated = (cleaned.select(code, label).distinct().groupBy(code).count()
-                    .where(F.col("count") > 1).limit(1).count())
-        if repeated:
-            return False
-    return True
+def _label_counts(winners: DataFrame, code: str, label: str, last_run: int) -> DataFrame:
+    """(code, last, copies) for runs after which a code has several labels among staged rows.
 
-
-def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    `winners` has each staged row with the runs [a, b] it leads. A label is
+    there while any of its rows leads. The result is bounded by codes times runs.
+    """
+    spans = winners.select(F.col(code).alias("code"), F.col(label).alias("label"), "a", "b")
+    events = (spans.select("code", "label", F.col("a").alias("run"), F.lit(1).alias("rows"))
+              .union(spans.select("code", "label", F.col("b") + 1, F.lit(-1)))
+              .groupBy("code", "label", "run").agg(F.sum("rows").alias("rows")))
+    by_label = Window.partitionBy("code", "label").orderBy("run")
+    there = events.withColumn("there", (F.sum("rows").over(by_label) > 0).cast("int"))
+    steps = there.withColumn("step", F.col("there") - F.coalesce(F.lag("there").over(by_label), F.lit(0)))
+    by_code = Window.partitionBy("code").orderBy("run")
+    counts = (steps.groupBy("code", "run").agg(F.sum("step").alias("step"))
+              .withColumn("copies", F.sum("step").over(by_code))
+              .withColumn("until", F.coalesce(F.lead("run").over(by_code) - 1, F.lit(last_run))))
+    return counts.where("copies > 1 and run <= until").select(
+        F.col("code").alias(code), F.explode(F.sequence("run", "until")).alias("last"), "copies")
+
+
+def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact the daily runs leave, computed for all runs at once.
 
-    Equal to `fact_incremental_runs` when every code carries a single label
-    and every incident date lies inside the calendar (the gate keeps dates
-    from 2020-01-01 to as_of); returns None otherwise. Why it holds:
+    Equal to `fact_incremental_runs`. Why it holds:
 
-    - the mark after run k is the latest incident date among all staged
+    - the mark after run k is the latest calendar date among all staged
       rows so far, because each report's staged row is its latest date: a
       prefix maximum of the per-run maximum dates;
     - a report's staged row wins from the run where it first leads until
@@ -227,7 +242,7 @@ def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame
       date is after mark k-1; marks never fall, so those runs are a prefix
       and the last one is min(b, K) where K depends on the date alone;
     - deleting by crime_id keeps, per crime_id, the rows of its last
-      insertion, and with one label per code that is one row.
+      insertion, one for each label its codes had in that run.
 
     Per report the work is one row per run in which it has lines, so no
     group grows with the data; the mark table holds one row per run date.
@@ -236,28 +251,26 @@ def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame
     arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
     raw = feed.raw_rows().join(arrivals, "source_file")
     cleaned = materialize(clean_raw(raw, ["run_date"]))
-    bounds = cleaned.agg(F.min("date_occ"), F.max("date_occ")).collect()[0]
-    if bounds[0] is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in star.FACT_COLUMNS)).select(
-            *[F.col(c).cast(t) for c, t in zip(star.FACT_COLUMNS, FACT_TYPES)])
-    if bounds[0] < star.CALENDAR_START or bounds[1] > star.CALENDAR_END or not single_label_codes(cleaned):
-        return None
-    per_run = cleaned.groupBy("run_date").agg(F.max("date_occ").alias("m")).orderBy("run_date").collect()
-    marks, prefix = [], None
+    dated = F.col("date_occ").between(F.lit(star.CALENDAR_START), F.lit(star.CALENDAR_END))
+    per_run = cleaned.groupBy("run_date").agg(
+        F.max(F.when(dated, F.col("date_occ"))).alias("latest"), F.min("date_occ").alias("low"),
+        F.max("date_occ").alias("high")).orderBy("run_date").collect()
+    marks, mark = [], dt.date.min
     for r in per_run:
-        prefix = r["m"] if prefix is None else max(prefix, r["m"])
-        marks.append(prefix)
+        mark = max(mark, r["latest"] or mark)
+        marks.append(mark)
     runs = spark.createDataFrame([(r["run_date"], i + 1) for i, r in enumerate(per_run)],
                                  "run_date date, run int")
     last_run = len(per_run)
     # K(d): the last run k with k == 1 or mark(k-1) < d, for every day d the data spans.
     days = []
-    d, k = bounds[0], 1
-    while d <= bounds[1]:
-        while k < last_run and marks[k - 1] < d:
-            k += 1
-        days.append((d, k))
-        d += dt.timedelta(days=1)
+    if per_run:
+        d, k, end = min(r["low"] for r in per_run), 1, max(r["high"] for r in per_run)
+        while d <= end:
+            while k < last_run and marks[k - 1] < d:
+                k += 1
+            days.append((d, k))
+            d += dt.timedelta(days=1)
     last_insert_run = spark.createDataFrame(days, "date_occ date, k_last int")
 
     stg_cols = list(star.STG_COLUMNS)
@@ -271,15 +284,21 @@ def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame
                .select("dr_no", F.col("run").alias("a"), "winner"))
     spans = changes.withColumn("b", F.coalesce(F.lead("a").over(Window.partitionBy("dr_no").orderBy("a")) - 1,
                                                F.lit(last_run)))
-    winners = spans.select("dr_no", "a", "b", *[F.col(f"winner.p_{c}").alias(c) for c in stg_cols[1:]])
-    winners = winners.join(F.broadcast(last_insert_run), "date_occ")
-    inserted = (winners.withColumn("last", F.least("b", "k_last")).where(F.col("last") >= F.col("a"))
-                .select(*stg_cols, "last"))
-    keyed = inserted.withColumn("crime_id", crime_id())
+    winners = materialize(spans.select("dr_no", "a", "b", *[F.col(f"winner.p_{c}").alias(c) for c in stg_cols[1:]]))
+    inserted = (winners.join(F.broadcast(last_insert_run), "date_occ")
+                .withColumn("last", F.least("b", "k_last")).where(F.col("last") >= F.col("a")))
     latest = Window.partitionBy("crime_id").orderBy(F.desc("last"))
-    final = keyed.withColumn("__r", F.row_number().over(latest)).where("__r = 1").select(*stg_cols)
-    final = materialize(final)
-    return fact_crime(final, build_dimensions(spark, final))
+    final = (inserted.withColumn("crime_id", crime_id())
+             .withColumn("__r", F.row_number().over(latest)).where("__r = 1"))
+    copies = F.lit(1)
+    for code, label in star.LABELLED_CODES:
+        counts = broadcast_if_small(materialize(_label_counts(winners, code, label, last_run)))
+        final = final.join(counts.withColumnRenamed("copies", f"{code}_copies"), [code, "last"], "left")
+        copies = copies * F.coalesce(f"{code}_copies", F.lit(1))
+    return (final.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+            .select("crime_id", "dr_no", F.when(dated, star.date_key("date_occ")).alias("date_key"),
+                    F.col("area").alias("area_key"), F.col("crm_cd").alias("crime_type_key"),
+                    star.victim_key().alias("victim_key"), F.col("status").alias("status_key")))
 
 
 def choose_latest_in_runs(cleaned: DataFrame, stg_cols: list[str]) -> DataFrame:
@@ -287,27 +306,11 @@ def choose_latest_in_runs(cleaned: DataFrame, stg_cols: list[str]) -> DataFrame:
     return latest_per_key(cleaned.select(*stg_cols, "run"), ["dr_no", "run"], star.STAGING_ORDER)
 
 
-FACT_TYPES = ("string", "bigint", "int", "int", "int", "string", "string")
-
-
 def fact_crime_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact after the daily runs, stored in dwh.fact_crime.
-
-    Computed set-based when the data allows (see fact_incremental_backfill),
-    otherwise by replaying the runs one by one.
-    """
-    fact = fact_incremental_backfill(spark, source_dir)
-    if fact is None:
-        return fact_incremental_runs(spark, source_dir)
+    """The fact after the daily runs, stored in dwh.fact_crime."""
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
-    return warehouse.replace_table(fact, warehouse.name("dwh", "fact_crime"))
-
-
-def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily runs' final fact without storing it."""
-    fact = fact_incremental_backfill(spark, source_dir)
-    return fact if fact is not None else fact_incremental_runs(spark, source_dir, store=False)
+    return warehouse.replace_table(fact_incremental_backfill(spark, source_dir), warehouse.name("dwh", "fact_crime"))
 
 
 def late_rows_missed(stg: DataFrame, fact: DataFrame) -> DataFrame:
@@ -320,7 +323,7 @@ def late_rows_missed(stg: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def audit_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_rows_missed(StarBuild(spark, source_dir).stg, incremental_fact(spark, source_dir))
+    return late_rows_missed(StarBuild(spark, source_dir).stg, fact_incremental_backfill(spark, source_dir))
 
 
 class ReconciliationError(RuntimeError):
@@ -350,13 +353,13 @@ def reconcile_fact_counts(spark: SparkSession, source_dir: str, fail: bool = Fal
     With `fail`, a failed reconciliation stops the job instead of being
     reported as its row.
     """
-    fact = incremental_fact(spark, source_dir)
+    fact = fact_incremental_backfill(spark, source_dir)
     result = materialize(count_reconciliation(fact, StarBuild(spark, source_dir).stg))
     return require_reconciled(result) if fail else result
 
 
 def rebuild_vs_incremental_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    actual = incremental_fact(spark, source_dir)
+    actual = fact_incremental_backfill(spark, source_dir)
     expected = StarBuild(spark, source_dir).fact
     return table_diff(actual, expected)
 

@@ -176,8 +176,8 @@ def normalized_address(c: str = "location") -> F.Column:
     return F.upper(F.regexp_replace(F.trim(F.col(c)), " +", " "))
 
 
-def report_addresses(stg: DataFrame, feed: DataFrame) -> DataFrame:
-    """(dr_no, date_occ, address) per staged report with an address.
+def report_addresses(stg: DataFrame, feed: DataFrame, carry=()) -> DataFrame:
+    """(dr_no, date_occ, carried staging columns, address) per staged report with an address.
 
     A report's address is the smallest normalised location among its feed
     lines; it is reduced per report before the join with staging.
@@ -187,7 +187,7 @@ def report_addresses(stg: DataFrame, feed: DataFrame) -> DataFrame:
                           normalized_address().alias("address"))
                   .where(F.col("dr_no").isNotNull())
                   .groupBy("dr_no").agg(F.min("address").alias("address")))
-    return stg.select("dr_no", "date_occ").join(per_report, "dr_no")
+    return stg.select("dr_no", "date_occ", *carry).join(per_report, "dr_no")
 
 
 def address_counts(addresses: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ STG_COLUMNS = tuple(name for name, _ in STG_SCHEMA)
 FACT_COLUMNS = ("crime_id", "dr_no", "date_key", "area_key", "crime_type_key",
                 "victim_key", "status_key")
 
+#: Codes whose dimension has one row for each label they carry.
+LABELLED_CODES = (("area", "area_name"), ("crm_cd", "crm_cd_desc"), ("status", "status_desc"))
+
 #: The calendar dimension spans these days, both included.
 CALENDAR_START = dt.date(2000, 1, 1)
 CALENDAR_END = dt.date(2035, 12, 31)

@@ -10,6 +10,7 @@ the old table intact. There is a single writer per table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,12 +77,13 @@ class Warehouse:
         return self.spark.table(qualified)
 
     # -- writes --------------------------------------------------------------
-    def replace_table(self, df: DataFrame, qualified: str,
-                      partition_by: list[str] | None = None) -> DataFrame:
+    def replace_table(self, df: DataFrame, qualified: str, partition_by: list[str] | None = None,
+                      before_swap: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Full rebuild: build aside, swap in by renames, drop the old table.
 
-        A failure while building leaves the old table untouched. Returns the
-        stored table.
+        A failure while building leaves the old table untouched. `before_swap`
+        sees the built table while the old one is still in place; raising
+        there keeps the old one. Returns the stored table.
         """
         db, _, table = qualified.rpartition(".")
         token = uuid.uuid4().hex[:12]
@@ -90,6 +92,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(building)
+        if before_swap:
+            before_swap(self.read(building))
         self._swap_in(building, qualified, token)
         # The path of the replaced table is reused: drop cached file listings.
         self.spark.catalog.refreshTable(qualified)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import (checks, checks_sql, history_jobs, history_sql, incremental_jobs, incremental_sql,
-                           pipeline, pipeline_sql, reports, reports_sql, star_sql, warehouse_jobs)
+                           patrol_reports, patrol_reports_sql, pipeline, pipeline_sql, reports, reports_sql, star_sql, warehouse_jobs)
 from tests.compare import assert_same, duckdb_over
 
 CASES = {
@@ -48,6 +48,11 @@ CASES = {
     "report_status_trail": (reports.report_status_trail, reports_sql.REPORT_STATUS_TRAIL_SQL),
     "victim_demographics_report": (reports.report_victim_demographics, reports_sql.VICTIM_DEMOGRAPHICS_REPORT_SQL),
     "status_mix_by_area_year": (reports.report_status_mix, reports_sql.STATUS_MIX_BY_AREA_YEAR_SQL),
+    "period_comparison": (patrol_reports.report_period_comparison, patrol_reports_sql.PERIOD_COMPARISON_SQL),
+    "revision_field_changes": (patrol_reports.report_field_changes, patrol_reports_sql.REVISION_FIELD_CHANGES_SQL),
+    "repeat_incident_series": (patrol_reports.report_incident_series, patrol_reports_sql.REPEAT_INCIDENT_SERIES_SQL),
+    "street_hot_spots": (patrol_reports.report_street_hot_spots, patrol_reports_sql.STREET_HOT_SPOTS_SQL),
+    "linked_by_method": (patrol_reports.report_linked_by_method, patrol_reports_sql.LINKED_BY_METHOD_SQL),
     "staging_rule_checks": (checks.run_staging_rule_checks, checks_sql.STAGING_RULE_CHECKS_SQL),
     "mart_rule_checks": (checks.run_mart_rule_checks, checks_sql.MART_RULE_CHECKS_SQL),
     "referential_integrity": (checks.run_referential_integrity, checks_sql.REFERENTIAL_INTEGRITY_SQL),

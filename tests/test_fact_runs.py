@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from blotter.plans import incremental_jobs as I
 from blotter.plans.star import StarBuild
 
 
-def test_backfill_equals_run_by_run(spark, sf_small):
-    runs = I.fact_incremental_runs(spark, sf_small, store=False)
-    backfill = I.fact_incremental_backfill(spark, sf_small)
-    assert backfill is not None
-    assert sorted(map(tuple, backfill.collect())) == sorted(map(tuple, runs.collect()))
+def _relabelled(spark, source_dir, folder) -> str:
+    """The feed with made-up second labels for some rows of an area and a status."""
+    feed = spark.read.parquet(f"{source_dir}/incident_feed.parquet")
+    odd = F.crc32(F.concat("dr_no", "source_file")) % 40 == 0
+    feed.withColumn("area_name", F.when((F.col("area") == "3") & odd, "Elsewhere").otherwise(F.col("area_name"))).withColumn(
+        "status_desc", F.when((F.trim("status") == "AO") & odd, "Other word").otherwise(F.col("status_desc"))
+    ).write.parquet(f"{folder}/incident_feed.parquet")
+    for name in ("feed_files", "case_updates", "offence_codes"):
+        spark.read.parquet(f"{source_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("labels", ["one", "several"])
+def test_backfill_equals_run_by_run(spark, sf_small, tmp_path, labels):
+    source_dir = sf_small if labels == "one" else _relabelled(spark, sf_small, tmp_path)
+    runs = sorted(map(tuple, I.fact_incremental_runs(spark, source_dir, store=False).collect()))
+    assert sorted(map(tuple, I.fact_incremental_backfill(spark, source_dir).collect())) == runs
+    assert (len(set(runs)) < len(runs)) == (labels == "several")
 
 
 def test_audits_agree(spark, sf_small):
-    fact = I.incremental_fact(spark, sf_small)
+    fact = I.fact_incremental_backfill(spark, sf_small)
     stg = StarBuild(spark, sf_small).stg
     missed = I.late_rows_missed(stg, fact)
     diff = I.table_diff(fact, StarBuild(spark, sf_small).fact)
