@@ -1,23 +1,21 @@
-"""Set operations with warehouse semantics."""
+"""Comparing two versions of a table as multisets of whole rows."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-
-
-def union_all(*dfs: DataFrame, by_name: bool = False) -> DataFrame:
-    """Union keeping duplicates; positional unless `by_name`."""
-    op = (lambda a, b: a.unionByName(b)) if by_name else (lambda a, b: a.union(b))
-    return reduce(op, dfs)
-
-
-def intersect(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows found in both."""
-    return a.intersect(b)
-
-
-def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of `a` that are not in `b`."""
-    return a.subtract(b)
+from pyspark.sql import functions as F
+
+
+def row_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every distinct row of either version with its number of copies in both.
+
+    Rows are matched by column name, nulls being equal. The columns
+    rows_added, rows_removed and rows_after follow those of `before`.
+    """
+    columns = before.columns
+    both = before.select("*", F.lit(1).alias("__before"), F.lit(0).alias("__after")).unionByName(
+        after.select(*columns, F.lit(0).alias("__before"), F.lit(1).alias("__after")))
+    copies = both.groupBy(*columns).agg(F.sum("__before").alias("b"), F.sum("__after").alias("a"))
+    none = F.lit(0).cast("bigint")
+    return copies.select(*columns, F.greatest(F.col("a") - F.col("b"), none).alias("rows_added"),
+                         F.greatest(F.col("b") - F.col("a"), none).alias("rows_removed"), F.col("a").alias("rows_after"))

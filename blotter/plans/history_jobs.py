@@ -48,50 +48,64 @@ def _closed_in(cfg: H.HistoryConfig, run_time: dt.datetime) -> F.Column:
     return F.when(H.is_open(cfg), F.lit("open")).otherwise(F.lit(f"run-{run_time:%Y%m%d%H%M%S}"))
 
 
-def build_history(spark: SparkSession, case_updates: DataFrame, cfg: H.HistoryConfig, table: str,
-                  warehouse: Warehouse, unit_from: dt.datetime | None = None) -> DataFrame:
-    """Run every snapshot in order and store the history after each run.
+def add_snapshot(warehouse: Warehouse, name: str, snapshot: DataFrame, run_time: dt.datetime, cfg: H.HistoryConfig,
+                 create: bool = False, report: bool = False) -> DataFrame | None:
+    """Fold one snapshot into a stored history; with `report`, return the versions it opened or closed.
 
     The table is partitioned by `closed_in`: the open versions, and one
     partition per run holding the versions that run closed. A run reads the
     open partition, and the closed ones only to date returning keys, and
     writes back only the open partition and its own closed partition in one
-    commit; closed history is never rewritten, and a replayed run rewrites
-    the same two partitions. A source column new to the history rewrites it
-    once, adding the column.
+    commit; closed history is never rewritten, and a repeated run changes
+    nothing. A source column new to the history rewrites it once, adding the
+    column. `create` starts the history anew.
     """
+    clean, quarantined = H.clean_snapshot(snapshot, cfg.key)
+    if create:
+        rows = H.first_versions(clean, run_time, cfg).withColumn(CLOSED_IN, _closed_in(cfg, run_time))
+        stored = warehouse.replace_table(rows, name, partition_by=[CLOSED_IN])
+        return stored.drop(CLOSED_IN).withColumn("change", F.lit("opened")) if report else None
+    stored = warehouse.read(name)
+    widened = any(c not in stored.columns for c in clean.columns)
+    if widened:
+        stored = H.add_new_columns(stored, clean, cfg)
+        stored = stored.select(*[c for c in stored.columns if c != CLOSED_IN], CLOSED_IN)
+    open_rows = stored.where(F.col(CLOSED_IN) == "open").drop(CLOSED_IN)
+    closed_rows = stored.where(F.col(CLOSED_IN) != "open").drop(CLOSED_IN)
+    changes = H.snapshot_changes(open_rows, closed_rows, clean, run_time, cfg, quarantined)
+    labelled = materialize(changes.withColumn(CLOSED_IN, _closed_in(cfg, run_time)))
+    is_open = F.col(CLOSED_IN) == "open"
+    changed = None
+    if report:
+        opened = labelled.where(is_open).join(open_rows.select(cfg.version_id), cfg.version_id, "left_anti")
+        changed = materialize(opened.withColumn("change", F.lit("opened")).unionByName(
+            labelled.where(~is_open).withColumn("change", F.lit("closed"))).drop(CLOSED_IN))
+    if widened or labelled.where(is_open).limit(1).count() == 0:
+        # A new column, or no open version left: rewrite the table once.
+        kept = stored.where(~is_open)
+        warehouse.replace_table(kept.unionByName(labelled), name, partition_by=[CLOSED_IN])
+    else:
+        warehouse.overwrite_partitions(labelled, name, [CLOSED_IN])
+    return changed
+
+
+def _snapshot(case_updates: DataFrame, run_time: dt.datetime, columns: list[str]) -> DataFrame:
+    return case_updates.where(F.col("snapshot_at") == wall_clock(run_time)).select(*columns)
+
+
+def build_history(case_updates: DataFrame, cfg: H.HistoryConfig, table: str, warehouse: Warehouse,
+                  unit_from: dt.datetime | None = None) -> DataFrame:
+    """Start a history and run every snapshot in order, storing the history after each run."""
     warehouse.ensure_databases()
     name = warehouse.name("dwh", table)
-    first = True
-    for run_time in snapshot_times(case_updates):
-        cols = CASE_COLUMNS + (["unit"] if unit_from is not None and run_time >= unit_from else [])
-        snapshot = case_updates.where(F.col("snapshot_at") == wall_clock(run_time)).select(*cols)
-        clean, quarantined = H.clean_snapshot(snapshot, cfg.key)
-        if first:
-            rows = H.first_versions(clean, run_time, cfg).withColumn(CLOSED_IN, _closed_in(cfg, run_time))
-            warehouse.replace_table(rows, name, partition_by=[CLOSED_IN])
-            first = False
-            continue
-        stored = warehouse.read(name)
-        widened = any(c not in stored.columns for c in clean.columns)
-        if widened:
-            stored = H.add_new_columns(stored, clean, cfg)
-            stored = stored.select(*[c for c in stored.columns if c != CLOSED_IN], CLOSED_IN)
-        open_rows = stored.where(F.col(CLOSED_IN) == "open").drop(CLOSED_IN)
-        closed_rows = stored.where(F.col(CLOSED_IN) != "open").drop(CLOSED_IN)
-        changes = H.snapshot_changes(open_rows, closed_rows, clean, run_time, cfg, quarantined)
-        labelled = materialize(changes.withColumn(CLOSED_IN, _closed_in(cfg, run_time)))
-        if widened or labelled.where(F.col(CLOSED_IN) == "open").limit(1).count() == 0:
-            # A new column, or no open version left: rewrite the table once.
-            kept = stored.where(F.col(CLOSED_IN) != "open")
-            warehouse.replace_table(kept.unionByName(labelled), name, partition_by=[CLOSED_IN])
-        else:
-            warehouse.overwrite_partitions(labelled, name, [CLOSED_IN])
+    for i, run_time in enumerate(snapshot_times(case_updates)):
+        columns = CASE_COLUMNS + (["unit"] if unit_from is not None and run_time >= unit_from else [])
+        add_snapshot(warehouse, name, _snapshot(case_updates, run_time, columns), run_time, cfg, create=i == 0)
     return warehouse.read(name).drop(CLOSED_IN)
 
 
 def _history(spark, source_dir, cfg, table, unit_from=None):
-    return build_history(spark, FeedSource(spark, source_dir).case_updates, cfg, table,
+    return build_history(FeedSource(spark, source_dir).case_updates, cfg, table,
                          Warehouse.from_session(spark), unit_from)
 
 
@@ -107,6 +121,25 @@ def case_history_invalidate_deletes(spark, source_dir):
     return _history(spark, source_dir, INVALIDATE, "case_history_invalidate")
 
 
+def case_history_add_snapshot(spark, source_dir):
+    """Add the latest snapshot to the history stored after all earlier ones; the versions it opened or closed."""
+    case_updates = FeedSource(spark, source_dir).case_updates
+    warehouse = Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    latest = snapshot_times(case_updates)[-1:]
+    if not latest:
+        return H.first_versions(case_updates.select(*CASE_COLUMNS), DURATIONS_AS_OF, INVALIDATE).select(
+            F.lit("opened").alias("change"), "*")
+    earlier = case_updates.where(F.col("snapshot_at") < wall_clock(latest[0]))
+    starts_empty = earlier.limit(1).count() == 0
+    if not starts_empty:
+        build_history(earlier, INVALIDATE, "case_history_current", warehouse)
+    changed = add_snapshot(warehouse, warehouse.name("dwh", "case_history_current"),
+                           _snapshot(case_updates, latest[0], CASE_COLUMNS), latest[0], INVALIDATE,
+                           create=starts_empty, report=True)
+    return changed.select("change", *CASE_COLUMNS, *INVALIDATE.meta_columns())
+
+
 def case_history_tombstones(spark, source_dir):
     return _history(spark, source_dir, TOMBSTONES, "case_history_tombstones")
 

@@ -34,7 +34,7 @@ def test_history_matches_brute_force(spark, folder, variant):
     from tests.conftest import data_dir
     cfg, options = VARIANTS[variant]
     cu = spark.read.parquet(f"{data_dir(folder)}/case_updates.parquet")
-    got = HJ.build_history(spark, cu, cfg, f"history_{variant}_{folder.replace('.', '_')}",
+    got = HJ.build_history(cu, cfg, f"history_{variant}_{folder.replace('.', '_')}",
                            Warehouse.from_session(spark))
     want = brute_force_history(_rows(cu), **options)
     cols = ["dr_no", "status", "status_desc", "updated_at", "version_id", "valid_from", "valid_to"]
