@@ -19,6 +19,7 @@ from blotter.functions.scalar import parse_feed_date, parse_integer_text
 from blotter.operators.joins import broadcast_if_small
 from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
+from blotter.sources.csv import csv_headers, csv_scan
 from blotter.sources.feed import (CRITICAL_COLUMNS, OPTIONAL_HEADERS, REQUIRED_COLUMNS,
                                   REQUIRED_HEADERS, FeedSource)
 
@@ -179,8 +180,13 @@ def _typed_exprs() -> list[F.Column]:
 
 
 def _with_file_checks(lines: DataFrame) -> DataFrame:
-    """Lines not joined to a gate carry no per-file counts; their text is parsed as is."""
-    return lines if "bad_integers" in lines.columns else lines.withColumn("bad_integers", F.lit(0))
+    """Lines not joined to a gate carry no per-file counts, so each is checked for itself."""
+    if "bad_integers" in lines.columns:
+        return lines
+    bad = F.lit(False)
+    for name, dtype in INTEGER_COLUMNS:
+        bad = bad | (F.col(name).isNotNull() & parse_integer_text(name, dtype).isNull())
+    return lines.withColumn("bad_integers", bad.cast("int"))
 
 
 def typed_raw_rows(lines: DataFrame) -> DataFrame:
@@ -268,10 +274,34 @@ def load_raw(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
     warehouse.ensure_databases()
     feed = GatedFeed(spark, source_dir, as_of)
     rejected = rejected_files(feed.gate, as_of)
-    rows = materialize(feed.raw_rows())
+    return _append_load(warehouse, feed.raw_rows()), rejected
+
+
+def _append_load(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Append one load to raw.raw_crime as a partition of its own; return its rows."""
+    rows = materialize(rows)
     load_id = f"batch-{uuid.uuid4().hex}"
     table = warehouse.name("raw", RAW_TABLE)
     warehouse.append(rows.withColumn("load_id", F.lit(load_id)), table, partition_by=["load_id"])
     if warehouse.read(table).limit(1).count() == 0:
         raise RuntimeError(f"{table} is empty after the load")
-    return rows, rejected
+    return rows
+
+
+def load_csv_files(spark: SparkSession, folder: str, warehouse: Warehouse | None = None,
+                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Gate the CSV files of a folder and append the accepted rows to raw.raw_crime; return them.
+
+    Columns are found by each file's own header. CSV lines carry no line
+    number, so line_no is null in the raw table and left out of the result.
+    Rejected files are stored in audit.rejected_files with their failed gate.
+    """
+    warehouse = warehouse or Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    files = materialize(csv_headers(spark, folder))
+    names = {**dict(zip(REQUIRED_HEADERS, REQUIRED_COLUMNS)), **OPTIONAL_HEADERS}
+    lines = csv_scan(spark, folder, columns=list(names), required=(), normalize_names=False, multi_line=True, headers=files)
+    feed = lines.withColumnsRenamed(names).withColumn("line_no", F.lit(None).cast("int"))
+    gate = materialize(feed_load_gate(feed, files, as_of))
+    warehouse.replace_table(rejected_files(gate, as_of), warehouse.name("audit", "rejected_files"))
+    return _append_load(warehouse, typed_raw_rows(accepted_lines(feed, gate, gate.count()))).drop("line_no")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from blotter.plans import loading
+from blotter.sources.csv import MissingHeadersError, csv_scan
 from blotter.sources.feed import FEED_VALUE_COLUMNS, REQUIRED_HEADERS
 
 COLUMNS = list(FEED_VALUE_COLUMNS) + ["source_file", "line_no"]
@@ -75,3 +76,22 @@ def test_copies_are_kept(spark):
     gate = loading.feed_load_gate(feed, files)
     rows = loading.typed_raw_rows(loading.accepted_lines(feed, gate, 10)).collect()
     assert len(rows) == 2 and rows[0]["dr_no"] == 1 and rows[0]["time_occ"] == 845
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    """Two made-up files with different column orders and awkward text."""
+    (tmp_path / "one.csv").write_text('A,B\n1," x, ""y"" \\"\n,NA\n')
+    (tmp_path / "two.csv").write_text('B,C,A\n"two\nlines",z,2\n')
+    rows = csv_scan(spark, str(tmp_path), columns=("A", "B"), required=("A", "B"), multi_line=True).collect()
+    assert {tuple(r) for r in rows} == {("one.csv", "1", ' x, "y" \\'), ("one.csv", None, "NA"), ("two.csv", "2", "two\nlines")}
+    with pytest.raises(MissingHeadersError, match="one.csv.*C"):
+        csv_scan(spark, str(tmp_path), columns=("A", "C"), required=("A", "C"))
+    (tmp_path / "one.csv").write_text("A,B\n1,2,3,4\n")
+    with pytest.raises(Exception, match="longer than the header of one.csv"):
+        csv_scan(spark, str(tmp_path), columns=("A", "B"), required=("A", "B"), multi_line=True).collect()
+
+
+def test_text_that_is_no_integer_fails_without_a_gate(spark):
+    lines = spark.createDataFrame([_line("f.csv", 2, area="one")], ", ".join(f"{c} string" for c in COLUMNS[:-1]) + ", line_no int")
+    with pytest.raises(Exception, match="non-integer text"):
+        loading.typed_raw_rows(lines).collect()
