@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from blotter.functions.scalar import KNOWN_SEXES, UNKNOWN
 from blotter.operators import quality as Q
+from blotter.operators.joins import broadcast_if_small
 from blotter.plans.loading import DATE_FLOOR, DEFAULT_AS_OF, GatedFeed
 from blotter.plans.star import Dimensions, StarBuild
 from blotter.sources.catalog import Warehouse
@@ -104,14 +105,16 @@ def unique_violations(raw: DataFrame, fact: DataFrame, dims: Dimensions) -> Data
 def relationship_orphans(fact: DataFrame, dims: Dimensions, case_updates: DataFrame,
                          stg: DataFrame) -> DataFrame:
     """Child rows whose non-null key has no parent: fact keys, and case snapshots against staging."""
-    dims_by_name = dims.as_dict()
-    bounds = _dim_bounds(dims)
-    out = None
-    for col, dim, key in FACT_KEYS:
-        orphans = Q.relationship_failures(fact, col, dims_by_name[dim], key, bounds.get(dim))
-        part = orphans.select(F.lit("fact_crime").alias("from_table"), F.lit(col).alias("from_column"),
-                              Q.value_text(col).alias("from_field"))
-        out = part if out is None else out.unionByName(part)
+    tables, bounds = dims.as_dict(), _dim_bounds(dims)
+    rows, missing = fact, []
+    for i, (col, dim, key) in enumerate(FACT_KEYS):
+        parents = tables[dim].select(F.col(key).alias(f"__k{i}")).distinct()
+        if dim in bounds:
+            parents = broadcast_if_small(parents, known_rows=bounds[dim])
+        rows = rows.join(parents, F.col(col) == F.col(f"__k{i}"), "left")
+        missing.append(F.when(F.col(col).isNotNull() & F.col(f"__k{i}").isNull(), F.struct(
+            F.lit("fact_crime").alias("from_table"), F.lit(col).alias("from_column"), Q.value_text(col).alias("from_field"))))
+    out = rows.select(F.inline(F.filter(F.array(*missing), lambda m: m.isNotNull())))
     cases = Q.relationship_failures(case_updates, "dr_no", stg, "dr_no")
     return out.unionByName(cases.select(F.lit("case_updates").alias("from_table"),
                                         F.lit("dr_no").alias("from_column"),

@@ -467,17 +467,6 @@ def status_mix(fact: DataFrame, dim_area: DataFrame, dim_date: DataFrame,
                          (F.col("n_incidents") / total).cast("double").alias("share"))
 
 
-def wide_incidents(fact: DataFrame, dims) -> DataFrame:
-    """One row per fact row and matching dimension rows, with labels (left joins)."""
-    return (fact.join(dims.date.select("date_key", "full_date", "weekday"), "date_key", "left")
-            .join(dims.area, "area_key", "left")
-            .join(dims.crime_type, "crime_type_key", "left")
-            .join(dims.victim, "victim_key", "left")
-            .join(dims.status, "status_key", "left")
-            .select("crime_id", "dr_no", "full_date", "weekday", "area_name", "crm_cd_desc",
-                    "vict_age", "vict_sex", "status_desc"))
-
-
 # ---------------------------------------------------------------------------
 # Jobs: (session, feed folder) -> report
 # ---------------------------------------------------------------------------
@@ -614,11 +603,12 @@ def report_row_accounting(spark, source_dir):
 
 def report_victim_demographics(spark, source_dir):
     build = StarBuild(spark, source_dir)
-    return victim_demographics(build.fact, build.dims.victim)
+    return victim_demographics(build.fact, broadcast_if_small(build.dims.victim, known_rows=build.dims.rows["victim"]))
 
 
 def report_status_mix(spark, source_dir):
     build = StarBuild(spark, source_dir)
     d = build.dims
-    return status_mix(build.fact, d.area, d.date, d.status)
+    area, status = (broadcast_if_small(getattr(d, name), known_rows=d.rows[name]) for name in ("area", "status"))
+    return status_mix(build.fact, area, F.broadcast(d.date), status)
 
