@@ -29,46 +29,72 @@ _INLINE = frozenset(
 #: Elements that hold one block of text; opening a new block closes an open paragraph.
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr ul ol dl table tbody thead".split())
 _ARTICLE = frozenset(("article", "main"))
+_FORMS = frozenset(("form",))
 #: Elements that are never part of the main text.
 _SIDE = frozenset("head nav header footer aside form button dialog menu".split())
-#: Words in an element's class, id or role that say the same.
+#: Whole names in an element's class, id or role that say the same.
 _SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
     "breadcrumbs sidebar side footer header masthead cookie cookies consent notice notices disclaimer copyright comment "
     "comments respond replies disqus form search login newsletter subscribe signup share sharing social related popup modal "
-    "complementary contentinfo".split())
+    "complementary contentinfo navigation-menu main-nav main-menu site-nav site-menu top-nav nav-menu nav-bar side-bar "
+    "left-sidebar right-sidebar site-header site-footer page-footer cookie-banner cookie-notice cookie-consent ad-banner "
+    "ad-container related-posts related-articles related-links share-buttons social-links comment-list comment-form "
+    "comments-area comments-section search-form login-form newsletter-signup".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: How many times the score of all other text a wrapper's own text must have to be the content after all.
+_WRAPPER_SHARE = 10
 _NAMED = re.compile(r"(?:^|[\s\"'])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 
 
-def _is_side(name: str, attributes: str) -> bool:
+def _apart(name: str, attributes: str) -> str:
+    """Why an element lies beside the content: "tag", "hidden" or "named", or "" if it does not.
+
+    Forms count as named: like elements with such names, some wrap a whole page.
+    """
+    if attributes and name not in ("body", "html", "article", "main") and _HIDDEN.search(attributes):
+        return "hidden"
     if name in _SIDE:
-        return True
-    if not attributes or name in ("body", "html", "article", "main"):
-        return False
-    return bool(_HIDDEN.search(attributes)) or any(
-        part.lower() in _SIDE_WORDS for value in _NAMED.findall(attributes) for part in _NAME_PARTS.split(value))
+        return "named" if name == "form" else "tag"
+    if not attributes or name in ("body", "html", "article", "main") or name in _HEADINGS:
+        return ""
+    names = (part.lower().replace("_", "-") for value in _NAMED.findall(attributes) for part in value.strip("\"'").split())
+    return "named" if any(part in _SIDE_WORDS for part in names) else ""
 
 
 @dataclass
 class Element:
-    """An open element: its parent's number, and whether it lies beside the content."""
+    """An open element: its parent's number, why it lies beside the content, and whether it or one around it does."""
 
     name: str
     parent: int
-    side: bool
+    apart: str = ""
+    side: bool = False
 
 
 @dataclass
 class Page:
     """A page's blocks of text in order, and the words and tags between them."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("", -1, False)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", -1)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
     #: Names of the tags met before each block, the last list being those after all blocks.
     tags: list[list[str]] = field(default_factory=lambda: [[]])
 
+    def keep_around(self, element: int, names: frozenset | None = None) -> None:
+        """Let an element and those around it be content unless hidden or told apart by their tag; only `names`, if given."""
+        while element > 0:
+            around = self.elements[element]
+            if around.apart == "named" and (names is None or around.name in names):
+                around.apart = ""
+            element = around.parent
+
+    def mark_sides(self) -> None:
+        """Pass on to all elements whether one around them lies beside the content."""
+        for element in self.elements[1:]:
+            element.side = bool(element.apart) or self.elements[element.parent].side
+
 
 def read_page(source: str) -> Page:
     """Split a page into blocks; unclosed and stray tags are tolerated."""
@@ -109,10 +135,13 @@ def read_page(source: str) -> Page:
             open_.pop()
         if name not in _VOID and not tag[3].endswith("/"):
             parent = open_[-1]
-            page.elements.append(Element(name, parent, page.elements[parent].side or _is_side(name, tag[3])))
+            page.elements.append(Element(name, parent, _apart(name, tag[3])))
             open_.append(len(page.elements) - 1)
+            if name in _ARTICLE:
+                page.keep_around(parent, _FORMS)
     pieces.append(source[at:])
     end_block()
+    page.mark_sides()
     return page
 
 
@@ -179,20 +208,36 @@ def best_stretch(scores: np.ndarray) -> tuple[int, int]:
 def main_text(source: str | None, weights: dict[str, float]) -> str:
     """The main text of one page, one line per block; empty if it has none."""
     page = read_page(source or "")
+    word, unseen = weights.get("", 0.5), _weight("unseen", 0, 0)
+    words = np.array([word * (text.count(" ") + 1) for _, text in page.blocks])
+    costs = np.array([sum(weights.get(tag, unseen) for tag in tags) for tags in page.tags[:-1]])
+    _keep_wrapper(page, words + costs)
     usable = [k for k, (element, _) in enumerate(page.blocks) if not page.elements[element].side]
     if not usable:
         return ""
-    word, unseen = weights.get("", 0.5), _weight("unseen", 0, 0)
-    scores = np.array([
-        (-word if page.elements[element].side else word) * (text.count(" ") + 1)
-        + sum(weights.get(tag, unseen) for tag in tags)
-        for (element, text), tags in zip(page.blocks, page.tags)])
+    scores = np.where([page.elements[element].side for element, _ in page.blocks], -words, words) + costs
     start, end = best_stretch(scores)
     found = [k for k in usable if start <= k < end] or [max(usable, key=lambda k: scores[k])]
     region = _region(page, [page.blocks[k][0] for k in found])
     return "\n".join(page.blocks[k][1] for k in usable if _holds(page, region, page.blocks[k][0]))
 
 
+def _keep_wrapper(page: Page, scores: np.ndarray) -> None:
+    """Let an element named like surroundings be content if it holds nearly all text that scores as content."""
+    totals: dict[int, float] = {}
+    for (element, _), score in zip(page.blocks, scores):
+        while element > 0 and not page.elements[element].apart:
+            element = page.elements[element].parent
+        totals[element] = totals.get(element, 0.0) + score
+    outside = max(totals.pop(0, 0.0), 0.0)
+    wrappers = {k: total for k, total in totals.items() if page.elements[k].apart == "named" and total > 0}
+    if wrappers:
+        best = max(wrappers, key=wrappers.get)
+        if wrappers[best] > _WRAPPER_SHARE * outside:
+            page.keep_around(best)
+            page.mark_sides()
+
+
 def _holds(page: Page, region: int, element: int) -> bool:
     while element > region:
         element = page.elements[element].parent

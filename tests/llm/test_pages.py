@@ -33,6 +33,17 @@ def test_surroundings_are_left_out():
     assert main_text(around.format(f"<div class=content>{inside}</div>"), WEIGHTS) == f"Head\n{TEXT}"
 
 
+def test_wrappers_and_names_inside_the_article_are_no_surroundings():
+    menu = "<nav><a href='/x'>Menu words</a></nav>"
+    for wrapper in ("div class='layout has-sidebar'", "div class='no-comments'", "form id=aspnetForm", "div class='search'"):
+        for inner in ("article", "div"):
+            page = f"<body><{wrapper}>{menu}<{inner}>{BODY * 3}</{inner}><aside>Other</aside></{wrapper.split()[0]}></body>"
+            assert main_text(page, WEIGHTS) == "\n".join([TEXT] * 3), page
+    named = f"<article><h2 id='search'>Results</h2><section id='social-impact'>{BODY}</section><div class='share'>Send</div></article>"
+    assert main_text(named, WEIGHTS) == f"Results\n{TEXT}"
+    assert main_text(f"<form><p>Your mail</form><article>{BODY}</article><div class=comments>{BODY * 2}</div>", WEIGHTS) == TEXT
+
+
 def test_odd_pages():
     assert [main_text(p, WEIGHTS) for p in (None, "", "<nav>menu</nav>", "<p", "just text", "a < b")] == ["", "", "", "<p", "just text", "a < b"]
     assert main_text("<article>" + "<p>word " * 20_000, WEIGHTS).count("\n") == 19_999
