@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.vector_search import best_of, distinct_vectors, matrix, search, usable
 from blotter.session import materialize
 
-#: Pivots, picked by hash from all distinct vectors.
+#: Pivots for each length of vectors, picked by hash from all distinct vectors of that length.
 PIVOTS = 128
 #: Pivots that represent a vector, nearest first.
 POSTED = 64
@@ -25,12 +25,12 @@ POSTED = 64
 RERANKED = 0.25
 
 
-def _nearest_pivots(vector: Column, pivots: np.ndarray, posted: int) -> Column:
+def _nearest_pivots(vector: Column, pivots: dict[int, np.ndarray], posted: int) -> Column:
     @F.arrow_udf("binary")
     def ordered(vectors: pa.Array) -> pa.Array:
         rows = [np.array(v.as_py()) for v in vectors]
-        return pa.array([np.argsort(-(pivots @ v), kind="stable")[:posted].astype("<u2").tobytes()
-                         if len(v) == pivots.shape[1] else b"" for v in rows], pa.binary())
+        return pa.array([np.argsort(-(pivots[len(v)] @ v), kind="stable")[:posted].astype("<u2").tobytes()
+                         if len(v) in pivots else b"" for v in rows], pa.binary())
 
     return ordered(vector)
 
@@ -57,10 +57,12 @@ def nearest_by_permutation(rows: DataFrame, queries: DataFrame, k: int, pivots:
         return vectors.where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
 
     index = materialize(distinct_vectors(clean(rows), k + 1))
-    chosen = index.orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()
-    width = max([len(r.vector) for r in chosen], default=0)
-    centres = np.array([r.vector for r in chosen if len(r.vector) == width]).reshape(len(chosen) and -1, width)
-    order = _nearest_pivots(F.col("vector"), centres, posted).alias("pivots")
+    place = F.row_number().over(Window.partitionBy(F.size("vector")).orderBy(F.xxhash64("vector"), "vector"))
+    chosen = index.select("vector", place.alias("place")).where(F.col("place") <= pivots).collect()
+    centres: dict[int, list] = {}
+    for row in sorted(chosen, key=lambda row: row.place):
+        centres.setdefault(len(row.vector), []).append(row.vector)
+    order = _nearest_pivots(F.col("vector"), {n: np.array(v) for n, v in centres.items()}, posted).alias("pivots")
     asked = clean(queries).where("id is not null").select(F.col("id").alias("query_id"), "vector").distinct()
 
     def compare(vectors: pa.Table, asked: pa.Table, n: int):
@@ -69,7 +71,7 @@ def nearest_by_permutation(rows: DataFrame, queries: DataFrame, k: int, pivots:
         orders, own = _orders(vectors.column("pivots")), _orders(asked.column("pivots"))
         seen = own.shape[1]
         # One inverted file per pivot: how near the front each vector has it, 0 if not at all.
-        files = np.zeros((len(centres) + 1, len(data)), dtype=np.uint8)
+        files = np.zeros((pivots, len(data)), dtype=np.uint8)
         for place in range(seen):
             files[orders[:, place], np.arange(len(data))] = seen - place
         taken = min(len(data), max(int(np.ceil(reranked * len(data))), 20 * n))

@@ -67,3 +67,12 @@ def test_permutation_search_recalls_nine_in_ten(spark):
         best = ids[np.argsort(-scores)[:20]]
         hits, total = hits + sum((ids[q], b) in found for b in best), total + 20
     assert len(found) == total and hits / total >= 0.9
+
+
+def test_a_longer_vector_does_not_spoil_the_search_among_the_others(spark):
+    data = np.random.default_rng(5).normal(size=(2000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(2000 + i, [1.0 + i] * 17) for i in range(300)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_by_permutation(table, table.where("id < 100"), 10).collect()}
+    best = np.argsort(-(data[:100] @ data.T - np.where(np.eye(100, 2000), np.inf, 0)), axis=1)[:, :10]
+    assert sum((q, int(b)) in found for q in range(100) for b in best[q]) >= 900
