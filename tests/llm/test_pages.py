@@ -56,3 +56,10 @@ def test_stored_pages_give_their_articles(spark):
         article = re.search(r"<article>(.*?)</article>", row.html, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(re.sub(r"</?b>", "", b).replace("<br>", " ")).split()) for b in re.split(r"</?(?:p|h1)>", article))
         assert row.text == "\n".join(b for b in blocks if b)
+
+
+def test_stored_pages_give_the_same_text_without_article_tags(spark):
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
+    weights = learn_weights(pages)
+    for row in pages.select("html").collect():
+        assert main_text(re.sub(r"(</?)(?:article|main)\b", r"\1div", row.html), weights) == main_text(row.html, weights)
