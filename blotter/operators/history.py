@@ -3,8 +3,8 @@
 `snapshot_step` turns (history, one snapshot) into the next history. Only a
 key's open version meets the snapshot: the join carries one row per key on
 each side, and closed versions are read only to date a returning key's
-previous departure. `change_set` labels inserts, updates and deletes for
-every pair of consecutive snapshots in a single join.
+previous departure. `change_set` labels inserts, updates and deletes over
+all snapshots in a single pass per key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.scalar import version_time_text, wall_clock
@@ -173,7 +173,7 @@ def snapshot_changes(open_rows: DataFrame, closed_rows: DataFrame, source: DataF
                  .when(has_s & ~has_o, fresh_start))
     opens = has_s & (~has_o | changed | (has_o & tomb))
     close_at = (F.when(changed, change_time).when(departed, run)
-                .when(has_o & tomb & has_s, run))
+                .when(has_o & tomb & has_s, returning_start))
 
     # Open versions after the run: unchanged ones keep their values, closed ones get an end.
     kept_open = joined.where(has_o).select(
@@ -204,35 +204,42 @@ def change_set(snapshots: DataFrame, key: list[str], compare: list[str], snapsho
     """(snapshot, key, action) for every snapshot after the first.
 
     `order` maps each snapshot time to its position (one small row per
-    snapshot). Each snapshot's rows meet the previous snapshot's rows in one
-    full outer join on (position, key); `compare` names the columns whose
-    change counts. Exact repeats (over all of `snapshots`' columns) count
-    once; keys listed with different values in either snapshot give no rows.
+    snapshot). Every key is compared with its latest known state; `compare`
+    names the columns whose change counts. Exact repeats (over all of
+    `snapshots`' columns) count once. A key listed with different values is
+    quarantined in that snapshot: it gives no rows there, and the state
+    known before carries over it.
+
+    Per key the work is one row for each snapshot that lists it. A listing's
+    known state is the key's last clean listing if only quarantined ones lie
+    between them; otherwise the key was absent in between.
     """
-    rows = snapshots.distinct()
-    counts = rows.groupBy(snapshot_col, *key).agg(F.count(F.lit(1)).alias("__n"))
-    bad = counts.where("__n > 1").select(snapshot_col, *key)
-    positioned = F.broadcast(order.select(snapshot_col, "pos"))
-    clean = rows.join(bad, [snapshot_col, *key], "left_anti").join(positioned, snapshot_col)
-    bad_pos = bad.join(positioned, snapshot_col).select("pos", *key)
-    cur = clean.select("pos", *key, F.struct(*compare).alias("cur"))
-    prev = clean.select((F.col("pos") + 1).alias("pos"), *key, F.struct(*compare).alias("prev"))
-    pairs = cur.join(prev, ["pos", *key], "full_outer")
-    # A key quarantined in either snapshot of a pair is left out of that pair.
-    pairs = (pairs.join(bad_pos, ["pos", *key], "left_anti")
-             .join(bad_pos.select((F.col("pos") + 1).alias("pos"), *key), ["pos", *key], "left_anti"))
-    n = order.count()
-    pairs = pairs.where((F.col("pos") >= 1) & (F.col("pos") < n))
+    listed = (snapshots.distinct().groupBy(snapshot_col, *key)
+              .agg(F.count(F.lit(1)).alias("__n"), F.first(F.struct(*compare)).alias("state"))
+              .join(F.broadcast(order.select(snapshot_col, "pos")), snapshot_col))
+    clean = F.col("__n") == 1
+    by_key = Window.partitionBy(*key).orderBy("pos")
+    before, through = by_key.rowsBetween(Window.unboundedPreceding, -1), by_key.rowsBetween(Window.unboundedPreceding, 0)
+    clean_listing = F.when(clean, F.struct("pos", "state", F.row_number().over(by_key).alias("nth")))
+    rows = listed.select(*key, "pos", clean.alias("clean"), "state", F.row_number().over(by_key).alias("nth"),
+                         clean_listing.alias("listing"), F.lead("pos").over(by_key).alias("next"))
+    rows = (rows.withColumn("prev", F.last("listing", ignorenulls=True).over(before))
+            .withColumn("last", F.last("listing", ignorenulls=True).over(through)))
+    # Listings in between are all quarantined; as many of them as positions leave no absence.
+    had_state = F.coalesce(F.col("pos") - F.col("prev.pos") == F.col("nth") - F.col("prev.nth"), F.lit(False))
+    has_state = F.coalesce(F.col("pos") - F.col("last.pos") == F.col("nth") - F.col("last.nth"), F.lit(False))
     diff = F.lit(False)
     for c in compare:
-        diff = diff | ~F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))
-    has_cur, has_prev = F.col("cur").isNotNull(), F.col("prev").isNotNull()
+        diff = diff | ~F.col(f"state.{c}").eqNullSafe(F.col(f"prev.state.{c}"))
+    here, after = F.col("pos"), F.col("pos") + 1
+    left = has_state & (after < order.count()) & (F.col("next").isNull() | (F.col("next") > after))
+    later = F.col("clean") & (here > 0)
     actions = F.filter(F.array(
-        F.when(has_cur & (~has_prev | diff), F.lit("insert")),
-        F.when(has_cur & has_prev & diff, F.lit("update")),
-        F.when(~has_cur & has_prev, F.lit("delete"))), lambda a: a.isNotNull())
-    labelled = pairs.select("pos", *key, F.explode(actions).alias("action"))
-    return labelled.join(positioned, "pos").select(snapshot_col, *key, "action")
+        F.when(later & (~had_state | diff), F.struct(here.alias("pos"), F.lit("insert").alias("action"))),
+        F.when(later & had_state & diff, F.struct(here.alias("pos"), F.lit("update").alias("action"))),
+        F.when(left, F.struct(after.alias("pos"), F.lit("delete").alias("action")))), lambda a: a.isNotNull())
+    labelled = rows.select(*key, F.inline(actions))
+    return labelled.join(F.broadcast(order.select(snapshot_col, "pos")), "pos").select(snapshot_col, *key, "action")
 
 
 def as_of(history: DataFrame, cfg: HistoryConfig, moment: dt.datetime) -> DataFrame:

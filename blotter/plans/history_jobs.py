@@ -80,12 +80,10 @@ def add_snapshot(warehouse: Warehouse, name: str, snapshot: DataFrame, run_time:
         opened = labelled.where(is_open).join(open_rows.select(cfg.version_id), cfg.version_id, "left_anti")
         changed = materialize(opened.withColumn("change", F.lit("opened")).unionByName(
             labelled.where(~is_open).withColumn("change", F.lit("closed"))).drop(CLOSED_IN))
-    if widened or labelled.where(is_open).limit(1).count() == 0:
-        # A new column, or no open version left: rewrite the table once.
-        kept = stored.where(~is_open)
-        warehouse.replace_table(kept.unionByName(labelled), name, partition_by=[CLOSED_IN])
+    if widened:
+        warehouse.replace_table(stored.where(~is_open).unionByName(labelled), name, partition_by=[CLOSED_IN])
     else:
-        warehouse.overwrite_partitions(labelled, name, [CLOSED_IN])
+        warehouse.replace_partitions(labelled, name, emptied=[f"{CLOSED_IN}=open"])
     return changed
 
 

@@ -8,28 +8,24 @@ FROM case_updates GROUP BY snapshot_at, dr_no HAVING count(*) > 1"""
 
 CASE_CHANGE_SET_SQL = """
 WITH rows AS (SELECT DISTINCT snapshot_at, dr_no, status, status_desc, updated_at FROM case_updates),
-bad AS (SELECT snapshot_at, dr_no FROM rows GROUP BY 1, 2 HAVING count(*) > 1),
-snaps AS (SELECT snapshot_at, CAST(row_number() OVER (ORDER BY snapshot_at) - 1 AS INTEGER) AS pos
-          FROM (SELECT DISTINCT snapshot_at FROM case_updates)),
-clean AS (
-    SELECT r.*, s.pos FROM rows r JOIN snaps s USING (snapshot_at)
-    WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.snapshot_at = r.snapshot_at AND b.dr_no = r.dr_no)
+listed AS (SELECT snapshot_at, dr_no, count(*) AS n, min(status) AS status, min(status_desc) AS status_desc
+           FROM rows GROUP BY ALL),
+grid AS (
+    SELECT s.snapshot_at, k.dr_no, CASE WHEN l.n > 1 THEN NULL
+        ELSE struct_pack(present := l.n IS NOT NULL, status := l.status, status_desc := l.status_desc) END AS state
+    FROM (SELECT DISTINCT snapshot_at FROM rows) s CROSS JOIN (SELECT DISTINCT dr_no FROM rows) k
+    LEFT JOIN listed l USING (snapshot_at, dr_no)
 ),
-bad_pos AS (SELECT s.pos, b.dr_no FROM bad b JOIN snaps s USING (snapshot_at)),
-pairs AS (
-    SELECT coalesce(c.pos, p.pos + 1) AS pos, coalesce(c.dr_no, p.dr_no) AS dr_no,
-           c.dr_no IS NOT NULL AS has_cur, p.dr_no IS NOT NULL AS has_prev,
-           (c.status IS DISTINCT FROM p.status OR c.status_desc IS DISTINCT FROM p.status_desc) AS diff
-    FROM clean c FULL OUTER JOIN clean p ON c.pos = p.pos + 1 AND c.dr_no = p.dr_no
+compared AS (
+    SELECT *, row_number() OVER w AS nth, last_value(state IGNORE NULLS) OVER (
+        PARTITION BY dr_no ORDER BY snapshot_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
+    FROM grid WINDOW w AS (PARTITION BY dr_no ORDER BY snapshot_at)
 ),
-kept AS (
-    SELECT * FROM pairs pr
-    WHERE pr.pos >= 1 AND pr.pos < (SELECT count(*) FROM snaps)
-      AND NOT EXISTS (SELECT 1 FROM bad_pos b WHERE b.dr_no = pr.dr_no AND (b.pos = pr.pos OR b.pos = pr.pos - 1))
+labelled AS (
+    SELECT snapshot_at, dr_no, state.present AS here, coalesce(known.present, false) AS before,
+           state.status IS DISTINCT FROM known.status OR state.status_desc IS DISTINCT FROM known.status_desc AS diff
+    FROM compared WHERE nth > 1 AND state IS NOT NULL
 )
-SELECT s.snapshot_at, k.dr_no, 'insert' AS action FROM kept k JOIN snaps s USING (pos)
-WHERE k.has_cur AND (NOT k.has_prev OR k.diff)
-UNION ALL
-SELECT s.snapshot_at, k.dr_no, 'update' FROM kept k JOIN snaps s USING (pos) WHERE k.has_cur AND k.has_prev AND k.diff
-UNION ALL
-SELECT s.snapshot_at, k.dr_no, 'delete' FROM kept k JOIN snaps s USING (pos) WHERE NOT k.has_cur AND k.has_prev"""
+SELECT snapshot_at, dr_no, 'insert' AS action FROM labelled WHERE here AND (NOT before OR diff)
+UNION ALL SELECT snapshot_at, dr_no, 'update' FROM labelled WHERE here AND before AND diff
+UNION ALL SELECT snapshot_at, dr_no, 'delete' FROM labelled WHERE before AND NOT here"""

@@ -56,8 +56,8 @@ def history(rows, strategy="timestamp", invalidate=False, tombstones=False, valu
                 vs.append(new(src["updated_at"] if strategy == "timestamp" else run_time))
             elif o is not None and tombstones and o.get("is_deleted") == "True":
                 close = o["valid_from"]
-                o["valid_to"] = run_time
                 start = src["updated_at"] if src["updated_at"] > close else run_time
+                o["valid_to"] = start
                 vs.append(new(start))
             elif o is None:
                 close = max(v["valid_to"] for v in vs)
