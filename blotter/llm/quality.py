@@ -182,9 +182,22 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, **options) -> DataFrame:
-    """The documents whose quality is at least `keep_from`, with their columns as they were."""
-    return score_documents(docs, labels, **options).where(F.col("quality") >= keep_from).select("row.*")
+def keep_good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, id_col: str = "doc_id",
+                        text_col: str = "text", levels: tuple[str, ...] = SITE_LEVELS, **options) -> DataFrame:
+    """The documents whose quality is at least `keep_from`, with their columns as they were.
+
+    Scores go into a narrow table first, which names the rejected documents
+    by id, site and a hash of the text; whole rows then only pass a filter.
+    """
+    narrow = docs.select(id_col, text_col, *levels)
+    scored = score_documents(narrow, labels, id_col=id_col, text_col=text_col, levels=levels, **options)
+    rejected = materialize(scored.where(F.col("quality") < keep_from).select(
+        F.xxhash64(F.col(f"row.{text_col}")).alias("__text"),
+        *[F.col(f"row.{c}").alias(f"__{i}") for i, c in enumerate((id_col, *levels))]).distinct())
+    same = F.xxhash64(docs[text_col]) == rejected["__text"]
+    for i, c in enumerate((id_col, *levels)):
+        same = same & docs[c].eqNullSafe(rejected[f"__{i}"])
+    return docs.join(broadcast_if_small(rejected), same, "left_anti")
 
 
 def classify_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
