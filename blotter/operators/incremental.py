@@ -1,21 +1,26 @@
 """Incremental strategies and schema-change policies as pure functions.
 
 Parquet tables in the built-in catalog cannot be updated in place, so each
-strategy returns the table's new content from `(target, source)`; the
-caller stores it (an append for the append strategy, a rebuild otherwise).
-Deletes are anti joins against the source's distinct keys, so the source
-side shuffles one row per key, and target rows never meet each other.
+strategy returns new content from `(target, source)`. Deletes are anti joins
+against the source's distinct keys, so the source side shuffles one row per
+key, and target rows never meet each other.
+
+A table can be stored in parts, such as buckets of its key or months. A batch
+then reads and replaces only the parts it can change; the files of all others
+stay where they are. Without parts the whole table is rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
 
 # ---------------------------------------------------------------------------
@@ -137,18 +142,6 @@ def incremental_insert_overwrite(target: DataFrame, source: DataFrame,
     return kept.unionByName(source.select(*target.columns))
 
 
-def microbatch_replace(target: DataFrame, source: DataFrame, event_time: str, start: dt.date,
-                       end: dt.date) -> DataFrame:
-    """Replace the target's whole event-time periods in [start, end) with the source's.
-
-    The target keeps its rows outside the range (null times included); the
-    source contributes only rows inside it.
-    """
-    def in_range(df: DataFrame) -> Column:
-        return (F.col(event_time) >= F.lit(start)) & (F.col(event_time) < F.lit(end))
-    return incremental_insert_overwrite(target, source.where(in_range(source)), in_range)
-
-
 # ---------------------------------------------------------------------------
 # Schema-change policies
 # ---------------------------------------------------------------------------
@@ -261,6 +254,71 @@ def rows_after_mark(rows: DataFrame, column: str, mark: dt.date) -> DataFrame:
     return rows.where(F.col(column) > F.lit(mark))
 
 
+# ---------------------------------------------------------------------------
+# Tables stored in parts
+# ---------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class Parts:
+    """How a table is divided: `column` holds the part of each row, which `value` gives from the row's other columns.
+
+    Values are whole numbers, few enough to list, and never null.
+    """
+
+    column: str
+    value: Column
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """The rows with their part as last column, those of a part together unless it is too large for one task."""
+        return rows.withColumn(self.column, self.value.cast("int")).hint("rebalance", self.column)
+
+    def of(self, rows: DataFrame) -> set[int]:
+        return {r[0] for r in rows.select(self.value.cast("int")).distinct().collect()}
+
+
+def key_buckets(*key: str, count: int = 16) -> Parts:
+    """Parts by a hash of the key: rows of one key share a bucket. Size `count` for a few gigabytes a bucket."""
+    return Parts("key_bucket", F.pmod(F.xxhash64(*key), F.lit(count)))
+
+
+def month_parts(date_col: str) -> Parts:
+    """Parts by month of a date, as YYYYMM; rows without a date are in part 0."""
+    return Parts("month_part", F.coalesce(F.year(date_col) * 100 + F.month(date_col), F.lit(0)))
+
+
+def month_key_parts(key_col: str) -> Parts:
+    """Parts by month of a date key YYYYMMDD; rows without one are in part 0."""
+    return Parts("month_part", F.coalesce(F.floor(F.col(key_col) / 100), F.lit(0)))
+
+
+def touched_parts(target: DataFrame, source: DataFrame, parts: Parts, strategy: str, options: dict) -> set[int]:
+    """Parts of the target that the source's rows can change."""
+    touched = parts.of(source)
+    if strategy == "insert_overwrite":
+        predicate = options.get("predicate")
+        touched |= parts.of(target if predicate is None else target.where(predicate(target)))
+    return touched
+
+
+def update_parts(warehouse: Warehouse, name: str, source: DataFrame, parts: Parts, strategy: str, unique_key=None,
+                 **options) -> set[int]:
+    """Apply a strategy to a table stored in parts, replacing only those it touches; returns them.
+
+    `source` has the table's columns but the part's, and is read more than
+    once. For keyed strategies all rows of a key must be in one part. A run
+    stopped midway leaves each part old or new, and running it again ends
+    with the same table.
+    """
+    stored = warehouse.read(name)
+    touched = touched_parts(stored.drop(parts.column), source, parts, strategy, options)
+    if touched:
+        old = stored.where(F.col(parts.column).isin(sorted(touched))).drop(parts.column)
+        new = apply_strategy(strategy, old, source, unique_key, **options)
+        warehouse.replace_partitions(parts.split(new), name, emptied=[f"{parts.column}={part}" for part in touched])
+    return touched
+
+
 # ---------------------------------------------------------------------------
 # Dispatch
 # ---------------------------------------------------------------------------
@@ -285,19 +343,28 @@ def apply_strategy(strategy: str, target: DataFrame, source: DataFrame, unique_k
 
 def incremental_load(warehouse: Warehouse, source: DataFrame, name: str, strategy: str = "append",
                      unique_key=None, on_schema_change: str = "ignore", full_refresh: bool = False,
-                     **options) -> DataFrame:
+                     parts: Parts | None = None, **options) -> DataFrame:
     """Keep a table current from a batch.
 
     No target: create it. Full refresh, or a view under the name: rebuild
     from the batch. Otherwise align columns under the schema policy, apply
-    the strategy and store the result (appends are written as appends).
+    the strategy and store the result: appends are written as appends, and
+    tables stored in `parts` keep the files of all parts the batch does not
+    touch, also when it adds columns. Returns the table without its part column.
     """
+    hidden = [parts.column] if parts else []
     if not warehouse.exists(name) or full_refresh or warehouse.is_view(name):
-        return warehouse.replace_table(source, name)
-    target = warehouse.read(name)
+        return warehouse.replace_table(parts.split(source) if parts else source, name, hidden).drop(*hidden)
+    target = warehouse.read(name).drop(*hidden)
     new_target, aligned = apply_schema_policy(on_schema_change, target, source)
-    if strategy == "append" and new_target.dtypes == target.dtypes:
-        warehouse.append(aligned, name)
-        return warehouse.read(name)
-    result = apply_strategy(strategy, new_target, aligned, unique_key, **options)
-    return warehouse.replace_table(result, name)
+    added = new_target.schema.fields[len(target.columns):]
+    if (parts or strategy == "append") and new_target.dtypes[:len(target.columns)] == target.dtypes:
+        warehouse.add_columns(name, added)
+        if strategy == "append":
+            warehouse.append(parts.split(aligned) if parts else aligned, name)
+        else:
+            update_parts(warehouse, name, materialize(aligned), parts, strategy, unique_key, **options)
+    else:
+        result = apply_strategy(strategy, new_target, aligned, unique_key, **options)
+        warehouse.replace_table(parts.split(result) if parts else result, name, hidden)
+    return warehouse.read(name).drop(*hidden)

@@ -38,14 +38,15 @@ def staged_batch(spark: SparkSession, source_dir: str, files_filter: F.Column) -
     return StarBuild(spark, source_dir, files_filter=files_filter).stg
 
 
-def _strategy_job(spark: SparkSession, source_dir: str, table: str, strategy: str, **options) -> DataFrame:
+def _strategy_job(spark: SparkSession, source_dir: str, table: str, strategy: str, parts: M.Parts | None = None,
+                  **options) -> DataFrame:
     early = staged_batch(spark, source_dir, arrived_before(BATCH_CUT))
     late = staged_batch(spark, source_dir, arrived_from(BATCH_CUT))
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
     name = warehouse.name("stg", table)
-    warehouse.replace_table(early, name)
-    return M.incremental_load(warehouse, late, name, strategy, **options)
+    M.incremental_load(warehouse, early, name, full_refresh=True, parts=parts)
+    return M.incremental_load(warehouse, late, name, strategy, parts=parts, **options)
 
 
 def append_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,19 +56,20 @@ def append_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delete_insert_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace stored reports present in the later batch (delete and insert on dr_no)."""
-    return _strategy_job(spark, source_dir, "stg_crime_delete_insert", "delete+insert", unique_key="dr_no")
+    return _strategy_job(spark, source_dir, "stg_crime_delete_insert", "delete+insert", M.key_buckets("dr_no"),
+                         unique_key="dr_no")
 
 
 def merge_status_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge on dr_no updating only the status columns; insert new reports."""
-    return _strategy_job(spark, source_dir, "stg_crime_merge", "merge", unique_key="dr_no",
+    return _strategy_job(spark, source_dir, "stg_crime_merge", "merge", M.key_buckets("dr_no"), unique_key="dr_no",
                          update_columns=["status", "status_desc"])
 
 
 def insert_overwrite_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop stored rows dated from 2024-07-01, then insert the whole later batch."""
     cut = dt.date(2024, 7, 1)
-    return _strategy_job(spark, source_dir, "stg_crime_insert_overwrite", "insert_overwrite",
+    return _strategy_job(spark, source_dir, "stg_crime_insert_overwrite", "insert_overwrite", M.month_parts("date_occ"),
                          predicate=lambda df: F.col("date_occ") >= F.lit(cut))
 
 
@@ -144,7 +146,8 @@ def incremental_load_dispatch(spark: SparkSession, source_dir: str, full_refresh
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
     name = warehouse.name("stg", "stg_crime_incremental")
-    options = dict(strategy="delete+insert", unique_key="dr_no", on_schema_change="append_new_columns")
+    options = dict(strategy="delete+insert", unique_key="dr_no", on_schema_change="append_new_columns",
+                   parts=M.key_buckets("dr_no"))
     for files, rebuild in ((arrived_before(SCHEMA_CUT), True), (arrived_from(SCHEMA_CUT), full_refresh)):
         batch = materialize(staged_with_weapon(spark, source_dir, files))
         result = M.incremental_load(warehouse, batch, name, full_refresh=rebuild, **options)
@@ -368,19 +371,19 @@ MICROBATCH_START = dt.date(2024, 1, 1)
 MICROBATCH_END = dt.date(2025, 1, 1)
 
 
-def rebuild_fact_days(target: DataFrame, stg: DataFrame, dims, start: dt.date, end: dt.date) -> DataFrame:
-    """Replace the target's days in [start, end) with facts rebuilt from staging."""
+def rebuild_fact_days(warehouse: Warehouse, name: str, stg: DataFrame, dims, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace the days in [start, end) of a fact stored by month with facts rebuilt from staging."""
     lo, hi = (start.year * 10000 + start.month * 100 + start.day, end.year * 10000 + end.month * 100 + end.day)
     source = fact_crime(stg.where((F.col("date_occ") >= F.lit(start)) & (F.col("date_occ") < F.lit(end))), dims)
-    return M.incremental_insert_overwrite(
-        target, source, lambda df: (F.col("date_key") >= F.lit(lo)) & (F.col("date_key") < F.lit(hi)))
+    return M.incremental_load(warehouse, source, name, "insert_overwrite", parts=M.month_key_parts("date_key"),
+                              predicate=lambda df: (F.col("date_key") >= F.lit(lo)) & (F.col("date_key") < F.lit(hi)))
 
 
 def incremental_microbatch_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the days of 2024 in the stored fact; the files of other months stay."""
     build = StarBuild(spark, source_dir)
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
     name = warehouse.name("dwh", "fact_crime")
-    target = warehouse.replace_table(build.fact, name)
-    result = rebuild_fact_days(target, build.stg, build.dims, MICROBATCH_START, MICROBATCH_END)
-    return warehouse.replace_table(result, name)
+    M.incremental_load(warehouse, build.fact, name, full_refresh=True, parts=M.month_key_parts("date_key"))
+    return rebuild_fact_days(warehouse, name, build.stg, build.dims, MICROBATCH_START, MICROBATCH_END)

@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 #: Session setting naming the folder under which the layer databases live.
 WAREHOUSE_ROOT_SETTING = "blotter.warehouse.root"
@@ -149,11 +149,15 @@ class Warehouse:
         old, new = ([c for c in _types(self.read(t).schema) if c[0] not in parts] for t in (qualified, building))
         if new[:len(old)] != old or _types(self.read(qualified).schema)[len(old):] != _types(self.read(building).schema)[len(new):]:
             return False
-        if new[len(old):]:
-            added = ", ".join(f"`{name}` {dtype}" for name, dtype in new[len(old):])
-            self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({added})")
+        self.add_columns(qualified, self.read(building).schema.fields[len(old):len(new)])
         return True
 
+    def add_columns(self, qualified: str, fields: list[StructField]) -> None:
+        """Add columns to a table, before its partition columns; rows stored so far have nulls in them."""
+        if fields:
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({added})")
+
     def replace_partitions(self, df: DataFrame, qualified: str, emptied: Iterable[str] = ()) -> DataFrame:
         """Point exactly the partitions present in `df` at newly written files; others keep theirs.
 

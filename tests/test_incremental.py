@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,38 @@ def test_incremental_load_creates_then_applies(spark, target, source):
     assert got.count() == 5
     rebuilt = M.incremental_load(warehouse, source, name, "delete+insert", unique_key="id", full_refresh=True)
     assert _rows(rebuilt) == _rows(source)
+
+
+def _files(df, where):
+    return {r[0] for r in df.where(where).select(F.input_file_name()).distinct().collect()}
+
+
+@pytest.mark.parametrize("strategy", ["append", "delete+insert", "merge"])
+def test_a_batch_of_one_bucket_leaves_the_files_of_all_others(spark, strategy):
+    warehouse = Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    name, parts = warehouse.name("stg", f"t_{uuid.uuid4().hex[:8]}"), M.key_buckets("id", count=4)
+    rows = spark.range(40).select("id", F.lit("old").alias("v")).unionByName(spark.createDataFrame([(None, "none")], "id long, v string"))
+    M.incremental_load(warehouse, rows, name, parts=parts)
+    bucket = f"key_bucket = {parts.of(rows.where('id = 7')).pop()}"
+    others, own = _files(warehouse.read(name), f"not {bucket}"), _files(warehouse.read(name), bucket)
+    batch = spark.createDataFrame([(7, "new", 1)], "id long, v string, extra int")
+    got = M.incremental_load(warehouse, batch, name, strategy, "id", "append_new_columns", parts=parts)
+    expected = {(i, "new" if i == 7 and strategy != "append" else "old", 1 if i == 7 and strategy != "append" else None) for i in range(40)}
+    assert got.columns == ["id", "v", "extra"]
+    assert {tuple(r) for r in got.collect()} == expected | {(None, "none", None), (7, "new", 1)}
+    assert _files(warehouse.read(name), f"not {bucket}") == others
+    assert (own <= _files(warehouse.read(name), bucket)) == (strategy == "append")
+
+
+def test_overwriting_days_leaves_the_files_of_other_months(spark):
+    warehouse = Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    name, parts = warehouse.name("stg", f"t_{uuid.uuid4().hex[:8]}"), M.month_parts("day")
+    day = F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int"))
+    M.incremental_load(warehouse, spark.range(91).select("id", day.alias("day")), name, parts=parts)
+    others = _files(warehouse.read(name), "month_part <> 202402")
+    none = spark.createDataFrame([], "id long, day date")
+    got = M.incremental_load(warehouse, none, name, "insert_overwrite", parts=parts,
+                             predicate=lambda df: F.col("day").between("2024-02-01", "2024-02-29"))
+    assert got.count() == 91 - 29 and _files(warehouse.read(name), "true") == others
