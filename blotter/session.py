@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the warehouse jobs rely on. ANSI mode makes bad casts fail the
 #: job instead of producing nulls; the session zone is UTC because every
-#: timestamp in the data is a wall-clock time without zone.
+#: timestamp in the data is a wall-clock time without zone. The state of
+#: streams lies in RocksDB, which keeps on disk what memory cannot hold.
 SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -16,7 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

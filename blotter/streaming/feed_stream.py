@@ -3,18 +3,20 @@
 Feed files land whole, one landing file per feed file, so every micro-batch
 holds complete files and the per-file load gate can run inside the batch.
 The file source records in its checkpoint which files each batch took, so a
-file is read once; every write below is keyed by the batch id, so a batch
-replayed after a failure writes nothing twice:
-
-- raw rows go to a partition `load_id = stream-<stream id>-<batch id>` that a
-  replay overwrites;
-- running counts and the current staging rows lie in one partition per
-  stream, with the id of the last batch they include; a batch at or below
-  that id is skipped, any other replaces the stream's partition.
-
-Batch ids start anew with every checkpoint. The stream id is the one Spark
-keeps in the checkpoint, so streams with checkpoints of their own neither
-skip nor overwrite each other's batches.
+file is read once. Raw rows go to a partition `load_id = stream-<stream
+id>-<batch id>`, which a replayed batch replaces.
+
+The keyed streams run in two steps. The first gates landed files and adds
+their accepted lines to a folder beside its checkpoint. The second reads that
+folder and keeps its keyed state in Spark's state store, part of the
+checkpoint: the winning row of each report, or the lines seen and the counts.
+Each batch gives only the keys it touched, and only rows that differ from the
+stored table are written to it. Repeated lines and replayed batches change
+neither state nor table.
+
+Every stream has tables of its own, named after the id Spark keeps in the
+checkpoint, so streams do not disturb each other. Checkpoint and tables belong
+together: keep the tables in a persistent catalog.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from blotter.operators import incremental as M
+from blotter.operators.dedup import order_struct
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans import loading, star
 from blotter.plans.star import STG_COLUMNS
@@ -63,8 +67,8 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
         return None
 
 
-def _run(stream: DataFrame, process, checkpoint: str, query_name: str) -> None:
-    query = (stream.writeStream.queryName(query_name).foreachBatch(process)
+def _run(stream: DataFrame, process, checkpoint: str, query_name: str, mode: str = "append") -> None:
+    query = (stream.writeStream.queryName(query_name).outputMode(mode).foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
@@ -97,22 +101,47 @@ def ingest_new_files(spark: SparkSession, landing: str, files: DataFrame, checkp
             .select(*loading.RAW_COLUMNS))
 
 
-def _stored(warehouse: Warehouse, name: str, stream: str | None) -> DataFrame | None:
-    """What a stream has stored in a table so far."""
-    if not warehouse.exists(name):
-        return None
-    return warehouse.read(name).where(F.col("stream_id") == F.lit(stream))
+def accepted_lines(spark: SparkSession, landing: str, files: DataFrame, checkpoint: str, as_of: dt.date,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Gate newly landed files; a stream of the typed raw rows of all accepted ones."""
+    accepted = f"{checkpoint.rstrip('/')}/accepted"
+    none = loading.typed_raw_rows(spark.createDataFrame([], FEED_SCHEMA))
+    if stream_id(spark, f"{checkpoint}/gate") is None:
+        none.write.mode("append").parquet(accepted)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines, _ = gate_batch(batch, files, as_of)
+        # A replayed batch adds its lines once more; the states that read them count them once.
+        loading.typed_raw_rows(lines).write.mode("append").parquet(accepted)
+
+    _run(feed_stream(spark, landing, max_files_per_trigger), process, f"{checkpoint}/gate", "accepted_lines")
+    return spark.readStream.schema(none.schema).parquet(accepted)
 
 
-def _applied_through(stored: DataFrame | None) -> int:
-    row = stored.agg(F.max("through_batch")).first()[0] if stored is not None else None
-    return -1 if row is None else row
+def keep_current(states: DataFrame, warehouse: Warehouse, layer: str, table: str, key: list[str], parts: M.Parts,
+                 checkpoint: str) -> DataFrame:
+    """Write what changes in a keyed state to the stream's own table; returns the table.
 
+    `states` is a streaming aggregation whose rows have unique keys.
+    """
+    spark = states.sparkSession
+
+    def stored_name() -> str:
+        return warehouse.name(layer, f"{table}_{stream_id(spark, checkpoint)[:8]}")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        touched, name = materialize(batch), stored_name()
+        if not warehouse.exists(name):
+            M.incremental_load(warehouse, touched, name, parts=parts)
+            return
+        stored = warehouse.read(name).where(F.col(parts.column).isin(sorted(parts.of(touched))))
+        changed = materialize(touched.subtract(stored.select(*touched.columns)))
+        M.update_parts(warehouse, name, changed, parts, "delete+insert", key)
 
-def _store(warehouse: Warehouse, name: str, rows: DataFrame, stream: str, batch_id: int) -> None:
-    """Replace a stream's partition; its new rows are computed before the old ones go."""
-    marked = rows.withColumn("through_batch", F.lit(batch_id).cast("bigint")).withColumn("stream_id", F.lit(stream))
-    warehouse.overwrite_partitions(materialize(marked), name, ["stream_id"])
+    _run(states, process, checkpoint, table, "update")
+    if not warehouse.exists(stored_name()):
+        return spark.createDataFrame([], states.schema)
+    return warehouse.read(stored_name()).drop(parts.column)
 
 
 def stream_area_daily_counts(spark: SparkSession, landing: str, files: DataFrame, checkpoint: str,
@@ -120,66 +149,32 @@ def stream_area_daily_counts(spark: SparkSession, landing: str, files: DataFrame
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of loaded lines per area and incident day, late lines included.
 
-    Each batch's lines are gated, kept once per (file, line) and counted;
-    the counts are added to the stored table dwh.area_daily_line_counts.
-    Late lines just add to their (area, day) row, so the final table equals
-    the same count over all files at once.
+    The state remembers every (file, line) it counted, so a line delivered
+    again, in any later batch, counts once. Late lines just add to their
+    (area, day) row: the table equals the same count over all files at once.
     """
     warehouse = warehouse or Warehouse.from_session(spark)
     warehouse.ensure_databases()
-    name = warehouse.name("dwh", "area_daily_line_counts")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        stream = stream_id(spark, checkpoint)
-        stored = _stored(warehouse, name, stream)
-        if batch_id <= _applied_through(stored):
-            return
-        lines, _ = gate_batch(batch, files, as_of)
-        once = loading.typed_raw_rows(lines).dropDuplicates(["source_file", "line_no"])
-        counts = once.groupBy("area", "date_occ").agg(F.count(F.lit(1)).alias("n_lines"))
-        if stored is not None:
-            counts = (stored.select("area", "date_occ", "n_lines").unionByName(counts)
-                      .groupBy("area", "date_occ").agg(F.sum("n_lines").cast("bigint").alias("n_lines")))
-        _store(warehouse, name, counts, stream, batch_id)
-
-    _run(feed_stream(spark, landing, max_files_per_trigger), process, checkpoint, "area_daily_counts")
-    if not warehouse.exists(name):
-        return spark.createDataFrame([], "area int, date_occ date, n_lines bigint")
-    return _stored(warehouse, name, stream_id(spark, checkpoint)).select("area", "date_occ", "n_lines")
+    lines = accepted_lines(spark, landing, files, checkpoint, as_of, max_files_per_trigger)
+    counts = (lines.dropDuplicates(["source_file", "line_no"]).groupBy("area", "date_occ")
+              .agg(F.count(F.lit(1)).alias("n_lines")))
+    return keep_current(counts, warehouse, "dwh", "area_daily_line_counts", ["area", "date_occ"],
+                        M.month_parts("date_occ"), f"{checkpoint}/counts")
 
 
 def stream_latest_report_state(spark: SparkSession, landing: str, files: DataFrame, checkpoint: str,
                                warehouse: Warehouse | None = None, as_of: dt.date = loading.DEFAULT_AS_OF,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep stg.stg_crime_stream current as revisions arrive.
+    """Keep the staged row of every report current as revisions arrive.
 
-    A batch's staged rows are reduced to one winner per report, then only
-    the reports they touch are re-decided against the stored state with the
-    staging rule; the choice is a maximum under a total order, so arrival
-    order and replays never change the outcome.
+    The state holds each report's winner under the staging rule. It is a
+    minimum under a total order, so arrival order never changes the outcome.
     """
     warehouse = warehouse or Warehouse.from_session(spark)
     warehouse.ensure_databases()
-    name = warehouse.name("stg", "stg_crime_stream")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        stream = stream_id(spark, checkpoint)
-        stored = _stored(warehouse, name, stream)
-        if batch_id <= _applied_through(stored):
-            return
-        lines, _ = gate_batch(batch, files, as_of)
-        winners = star.stg_crime(loading.typed_raw_rows(lines))
-        if stored is not None:
-            current = stored.select(*STG_COLUMNS)
-            touched = current.join(winners.select("dr_no"), "dr_no", "left_semi")
-            untouched = current.join(winners.select("dr_no"), "dr_no", "left_anti")
-            decided = star.choose_latest(touched.unionByName(winners))
-            state = untouched.unionByName(decided)
-        else:
-            state = winners
-        _store(warehouse, name, state, stream, batch_id)
-
-    _run(feed_stream(spark, landing, max_files_per_trigger), process, checkpoint, "latest_report_state")
-    if not warehouse.exists(name):
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in star.STG_SCHEMA))
-    return _stored(warehouse, name, stream_id(spark, checkpoint)).select(*STG_COLUMNS)
+    staged = star.clean_raw(accepted_lines(spark, landing, files, checkpoint, as_of, max_files_per_trigger))
+    best = order_struct(staged, ["dr_no"], star.STAGING_ORDER)
+    winners = staged.groupBy("dr_no").agg(F.min(best).alias("winner")).select(
+        "dr_no", *[F.col(f"winner.p_{c}").alias(c) for c in STG_COLUMNS[1:]])
+    return keep_current(winners, warehouse, "stg", "stg_crime_stream", ["dr_no"], M.key_buckets("dr_no"),
+                        f"{checkpoint}/reports")

@@ -51,3 +51,21 @@ def test_streams_with_their_own_checkpoints_do_not_disturb_each_other(spark, sf_
         landing, files = f"{base}/{source.rsplit('/', 1)[-1]}", spark.read.parquet(f"{source}/feed_files.parquet")
         for job in jobs:
             assert job(spark, landing, files, f"{landing}-{job.__name__}").count() == first[source, job] > 0
+
+
+def test_lines_delivered_again_count_once(spark, sf_small):
+    base = f"{checkpoint_dir(spark)}/test-again-{uuid.uuid4().hex}"
+    landing, files = f"{base}/landing", spark.read.parquet(f"{sf_small}/feed_files.parquet")
+    raw = loading.GatedFeed(spark, sf_small).raw_rows().dropDuplicates(["source_file", "line_no"])
+    expected = sorted(map(tuple, raw.groupBy("area", "date_occ").count().collect()))
+    early = F.col("arrived_at") < F.lit("2024-01-01").cast("timestamp_ntz")
+    _land(spark, sf_small, landing, early)
+    S.stream_area_daily_counts(spark, landing, files, f"{base}/counts")
+    first = S.stream_latest_report_state(spark, landing, files, f"{base}/reports")
+    paths = {r[0] for r in first.select(F.input_file_name()).distinct().collect()}
+    _land(spark, sf_small, landing, early)
+    again = S.stream_latest_report_state(spark, landing, files, f"{base}/reports")
+    assert {r[0] for r in again.select(F.input_file_name()).distinct().collect()} == paths
+    _land(spark, sf_small, landing, ~early)
+    counts = S.stream_area_daily_counts(spark, landing, files, f"{base}/counts")
+    assert sorted(map(tuple, counts.collect())) == expected
