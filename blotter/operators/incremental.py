@@ -261,35 +261,35 @@ def rows_after_mark(rows: DataFrame, column: str, mark: dt.date) -> DataFrame:
 
 @dataclass(frozen=True)
 class Parts:
-    """How a table is divided: `column` holds the part of each row, which `value` gives from the row's other columns.
+    """How a table is divided: `column` holds the part of each row, which the SQL expression `value` gives from its other columns.
 
     Values are whole numbers, few enough to list, and never null.
     """
 
     column: str
-    value: Column
+    value: str
 
     def split(self, rows: DataFrame) -> DataFrame:
         """The rows with their part as last column, those of a part together unless it is too large for one task."""
-        return rows.withColumn(self.column, self.value.cast("int")).hint("rebalance", self.column)
+        return rows.withColumn(self.column, F.expr(self.value).cast("int")).hint("rebalance", self.column)
 
     def of(self, rows: DataFrame) -> set[int]:
-        return {r[0] for r in rows.select(self.value.cast("int")).distinct().collect()}
+        return {r[0] for r in rows.select(F.expr(self.value).cast("int")).distinct().collect()}
 
 
 def key_buckets(*key: str, count: int = 16) -> Parts:
     """Parts by a hash of the key: rows of one key share a bucket. Size `count` for a few gigabytes a bucket."""
-    return Parts("key_bucket", F.pmod(F.xxhash64(*key), F.lit(count)))
+    return Parts("key_bucket", f"pmod(xxhash64({', '.join(key)}), {count})")
 
 
 def month_parts(date_col: str) -> Parts:
     """Parts by month of a date, as YYYYMM; rows without a date are in part 0."""
-    return Parts("month_part", F.coalesce(F.year(date_col) * 100 + F.month(date_col), F.lit(0)))
+    return Parts("month_part", f"coalesce(year({date_col}) * 100 + month({date_col}), 0)")
 
 
 def month_key_parts(key_col: str) -> Parts:
     """Parts by month of a date key YYYYMMDD; rows without one are in part 0."""
-    return Parts("month_part", F.coalesce(F.floor(F.col(key_col) / 100), F.lit(0)))
+    return Parts("month_part", f"coalesce({key_col} div 100, 0)")
 
 
 def touched_parts(target: DataFrame, source: DataFrame, parts: Parts, strategy: str, options: dict) -> set[int]:

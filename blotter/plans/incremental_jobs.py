@@ -174,40 +174,73 @@ def continue_fact(fact: DataFrame, stg: DataFrame, dims: star.Dimensions, calend
     return M.incremental_delete_insert(fact, rows, "crime_id")
 
 
-def fact_incremental_runs(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                          store: bool = True) -> DataFrame:
-    """The fact after one run per arrival date of accepted files.
-
-    Each run adds that date's raw rows and restages all raw so far. Staging
-    keeps the first row per report under a total order, so it is folded
-    run by run: the new state is the winner between the old state and the
-    new rows, which equals restaging everything. The first run inserts the
-    fact of all staged rows; later runs build fact rows for staged rows
-    dated strictly after the mark, delete rows with those crime_ids and
-    insert the batch. Each run's fact is checkpointed, and stored in
-    dwh.fact_crime when `store` is set.
+#: The fact and staging as the daily runs keep them, and the ledger of those runs.
+FACT_PARTS, STAGING_PARTS = M.key_buckets("crime_id"), M.key_buckets("dr_no")
+LEDGER_SCHEMA = "run_date date, mark date, finished boolean"
+
+
+class FactRuns:
+    """The daily runs that keep dwh.fact_crime current, and their ledger.
+
+    The ledger audit.fact_runs has one row per run: its date, its high-water
+    mark, and whether it finished. The mark is written down before the fact
+    changes, so a run that was stopped, even with only some buckets of the
+    fact replaced, is repeated with the mark it began with.
     """
-    feed = GatedFeed(spark, source_dir)
-    arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
-    raw = materialize(feed.raw_rows().join(arrivals, "source_file"))
-    calendar = star.dim_date(spark)
-    if store and warehouse is None:
-        warehouse = Warehouse.from_session(spark)
+
+    def __init__(self, warehouse: Warehouse, feed: GatedFeed):
         warehouse.ensure_databases()
-    state = None
-    fact = None
-    for i, day in enumerate(arrival_dates(feed)):
-        batch = clean_raw(raw.where(F.col("run_date") == F.lit(day)).drop("run_date"))
-        state = materialize(choose_latest(batch if state is None else state.unionByName(batch)))
-        dims = build_dimensions(spark, state)
-        if i == 0:
-            fact = fact_crime(state, dims)
-        else:
-            fact = continue_fact(fact, state, dims, calendar)
-        fact = materialize(fact)
-        if store:
-            warehouse.replace_table(fact, warehouse.name("dwh", "fact_crime"))
-    return fact
+        self.warehouse, self.feed, self.spark = warehouse, feed, warehouse.spark
+        self.fact, self.stg = warehouse.name("dwh", "fact_crime"), warehouse.name("stg", "stg_crime_daily")
+        self.ledger = warehouse.name("audit", "fact_runs")
+        arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
+        self.raw = feed.raw_rows().join(arrivals, "source_file")
+
+    def _note(self, rows: list[tuple], anew: bool = False) -> None:
+        """Write rows of the ledger; it holds one small row per day."""
+        noted = {} if anew or not self.warehouse.exists(self.ledger) else {
+            r[0]: tuple(r) for r in self.warehouse.read(self.ledger).collect()}
+        noted.update({r[0]: r for r in rows})
+        self.warehouse.replace_table(self.spark.createDataFrame(list(noted.values()), LEDGER_SCHEMA), self.ledger)
+
+    def _start(self, fact: DataFrame, raw: DataFrame, days: list[dt.date]) -> None:
+        M.incremental_load(self.warehouse, choose_latest(clean_raw(raw)), self.stg, full_refresh=True, parts=STAGING_PARTS)
+        M.incremental_load(self.warehouse, fact, self.fact, full_refresh=True, parts=FACT_PARTS)
+        self._note([(day, None, True) for day in days], anew=True)
+
+    def start(self, through: dt.date | None = None) -> None:
+        """Start anew: the runs up to a date, computed at once; without one, before the first run."""
+        days = [] if through is None else [d for d in arrival_dates(self.feed) if d <= through]
+        raw = self.raw.where(F.col("run_date") <= F.lit(through)) if days else self.raw.limit(0)
+        self._start(fact_incremental_backfill(raw), raw, days)
+
+    def full_refresh(self) -> None:
+        """Rebuild the fact from all staged reports, late ones included; later runs continue from there."""
+        stg = materialize(choose_latest(clean_raw(self.raw)))
+        self._start(fact_crime(stg, build_dimensions(self.spark, stg)), self.raw, arrival_dates(self.feed))
+
+    def continue_runs(self) -> DataFrame:
+        """Make every run that the ledger does not call finished, in order of date; returns the fact."""
+        noted = {r["run_date"]: r for r in self.warehouse.read(self.ledger).collect()}
+        for day in arrival_dates(self.feed):
+            if day not in noted or not noted[day]["finished"]:
+                self._run(day, noted[day]["mark"] if day in noted else None)
+        return self.warehouse.read(self.fact).drop(FACT_PARTS.column)
+
+    def _run(self, day: dt.date, mark: dt.date | None) -> None:
+        """One run: restage the reports of the day's files, then upsert the facts dated after the mark."""
+        batch = materialize(clean_raw(self.raw.where(F.col("run_date") == F.lit(day))))
+        staged = self.warehouse.read(self.stg).drop(STAGING_PARTS.column)
+        known = staged.join(batch.select("dr_no").distinct(), "dr_no", "left_semi")
+        M.update_parts(self.warehouse, self.stg, materialize(choose_latest(known.unionByName(batch))), STAGING_PARTS,
+                       "delete+insert", "dr_no")
+        if mark is None:
+            mark = M.high_water_mark(self.warehouse.read(self.fact), star.dim_date(self.spark))
+            self._note([(day, mark, False)])
+        stg = self.warehouse.read(self.stg).drop(STAGING_PARTS.column)
+        rows = fact_crime(M.rows_after_mark(stg, "date_occ", mark), build_dimensions(self.spark, stg))
+        M.update_parts(self.warehouse, self.fact, materialize(rows), FACT_PARTS, "delete+insert", "crime_id")
+        self._note([(day, mark, True)])
 
 
 def _label_counts(winners: DataFrame, code: str, label: str, last_run: int) -> DataFrame:
@@ -231,10 +264,17 @@ def _label_counts(winners: DataFrame, code: str, label: str, last_run: int) -> D
         F.col("code").alias(code), F.explode(F.sequence("run", "until")).alias("last"), "copies")
 
 
-def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact the daily runs leave, computed for all runs at once.
+def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact that the daily runs over a feed folder leave."""
+    feed = GatedFeed(spark, source_dir)
+    return fact_incremental_backfill(feed.raw_rows().join(
+        feed.files.select("source_file", F.to_date("arrived_at").alias("run_date")), "source_file"))
+
 
-    Equal to `fact_incremental_runs`. Why it holds:
+def fact_incremental_backfill(raw: DataFrame) -> DataFrame:
+    """The fact the daily runs leave, computed for all runs at once from raw rows with their run_date.
+
+    Equal to the runs of `FactRuns` one after the other. Why it holds:
 
     - the mark after run k is the latest calendar date among all staged
       rows so far, because each report's staged row is its latest date: a
@@ -250,9 +290,7 @@ def fact_incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame
     Per report the work is one row per run in which it has lines, so no
     group grows with the data; the mark table holds one row per run date.
     """
-    feed = GatedFeed(spark, source_dir)
-    arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
-    raw = feed.raw_rows().join(arrivals, "source_file")
+    spark = raw.sparkSession
     cleaned = materialize(clean_raw(raw, ["run_date"]))
     dated = F.col("date_occ").between(F.lit(star.CALENDAR_START), F.lit(star.CALENDAR_END))
     per_run = cleaned.groupBy("run_date").agg(
@@ -309,11 +347,16 @@ def choose_latest_in_runs(cleaned: DataFrame, stg_cols: list[str]) -> DataFrame:
     return latest_per_key(cleaned.select(*stg_cols, "run"), ["dr_no", "run"], star.STAGING_ORDER)
 
 
-def fact_crime_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact after the daily runs, stored in dwh.fact_crime."""
-    warehouse = Warehouse.from_session(spark)
-    warehouse.ensure_databases()
-    return warehouse.replace_table(fact_incremental_backfill(spark, source_dir), warehouse.name("dwh", "fact_crime"))
+#: Runs that are made one by one after all earlier ones were computed at once.
+DAILY_RUNS = 2
+
+
+def fact_crime_incremental(spark: SparkSession, source_dir: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
+    """Start dwh.fact_crime with the runs of all past days at once, then upsert the last days' runs one by one."""
+    runs = FactRuns(Warehouse.from_session(spark), GatedFeed(spark, source_dir))
+    days = arrival_dates(runs.feed)
+    runs.start(through=days[-1 - daily_runs] if len(days) > daily_runs else None)
+    return runs.continue_runs()
 
 
 def late_rows_missed(stg: DataFrame, fact: DataFrame) -> DataFrame:
@@ -326,7 +369,7 @@ def late_rows_missed(stg: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def audit_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_rows_missed(StarBuild(spark, source_dir).stg, fact_incremental_backfill(spark, source_dir))
+    return late_rows_missed(StarBuild(spark, source_dir).stg, incremental_fact(spark, source_dir))
 
 
 class ReconciliationError(RuntimeError):
@@ -356,13 +399,13 @@ def reconcile_fact_counts(spark: SparkSession, source_dir: str, fail: bool = Fal
     With `fail`, a failed reconciliation stops the job instead of being
     reported as its row.
     """
-    fact = fact_incremental_backfill(spark, source_dir)
+    fact = incremental_fact(spark, source_dir)
     result = materialize(count_reconciliation(fact, StarBuild(spark, source_dir).stg))
     return require_reconciled(result) if fail else result
 
 
 def rebuild_vs_incremental_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    actual = fact_incremental_backfill(spark, source_dir)
+    actual = incremental_fact(spark, source_dir)
     expected = StarBuild(spark, source_dir).fact
     return table_diff(actual, expected)
 
