@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.scalar import wall_clock
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.setops import row_changes
 
 
 def _c(c: Column | str) -> Column:
@@ -269,8 +270,12 @@ def source_freshness(df: DataFrame, loaded_at: str, snapshotted_at: dt.datetime,
 
 
 def table_diff(actual: DataFrame, expected: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Multiset difference tagged 'actual' or 'expected', comparing nulls as equal."""
+    """Multiset difference tagged 'actual' or 'expected', comparing nulls as equal.
+
+    Both tables are read more than once, so pass stored or materialized ones.
+    """
     columns = columns or expected.columns
-    a, e = actual.select(*columns), expected.select(*columns)
-    return (a.exceptAll(e).select(F.lit("actual").alias("actual_or_expected"), *columns)
-            .unionByName(e.exceptAll(a).select(F.lit("expected").alias("actual_or_expected"), *columns)))
+    changes = row_changes(expected.select(*columns), actual.select(*columns))
+    copies = F.greatest("rows_added", "rows_removed").cast("int")
+    side = F.when(F.col("rows_added") > 0, "actual").otherwise("expected")
+    return changes.select(side.alias("actual_or_expected"), *columns, F.explode(F.array_repeat(F.lit(1), copies)).alias("__copy")).drop("__copy")

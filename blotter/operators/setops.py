@@ -5,6 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Buckets by row hash whose checksums are compared; the driver sees at most one row for each.
+CHECKED_BUCKETS = 4096
+
+
+def unequal_rows(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both versions without the rows of all buckets in which they agree.
+
+    Rows are dealt to buckets by their hash. Two sums of hashes and the count
+    of a bucket do not depend on the order of its rows, and tell repeated
+    rows and nulls apart. Both versions are read twice, but only rows of
+    unequal buckets need to meet. `after` needs the columns of `before`.
+    """
+    columns = before.columns
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(CHECKED_BUCKETS)).cast("int")
+
+    def checksums(rows: DataFrame, side: int) -> DataFrame:
+        sums = [F.sum(h.cast("decimal(38,0)") * side) for h in (F.xxhash64(*columns), F.xxhash64(F.lit("2"), *columns))]
+        return rows.groupBy(bucket.alias("bucket")).agg((F.count(F.lit(1)) * side).alias("n"), sums[0].alias("a"), sums[1].alias("b"))
+
+    # Columns are cast alike, so equal values have equal hashes.
+    after = after.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in before.schema.fields])
+    sums = checksums(before, -1).unionByName(checksums(after, 1)).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("n", "a", "b")])
+    unequal = [r["bucket"] for r in sums.where("n <> 0 or a <> 0 or b <> 0").select("bucket").collect()]
+    return before.where(bucket.isin(unequal)), after.where(bucket.isin(unequal))
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """`row_copies` of the rows whose number of copies differs, found by checksums first."""
+    return row_copies(*unequal_rows(before, after)).where("rows_added + rows_removed > 0")
+
 
 def row_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every distinct row of either version with its number of copies in both.

@@ -405,9 +405,8 @@ def reconcile_fact_counts(spark: SparkSession, source_dir: str, fail: bool = Fal
 
 
 def rebuild_vs_incremental_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    actual = incremental_fact(spark, source_dir)
-    expected = StarBuild(spark, source_dir).fact
-    return table_diff(actual, expected)
+    """Where the fact kept by daily runs differs from a full build."""
+    return table_diff(materialize(incremental_fact(spark, source_dir)), materialize(StarBuild(spark, source_dir).fact))
 
 
 MICROBATCH_START = dt.date(2024, 1, 1)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from blotter.functions.sql_functions import HOUR_BAND, register_sql_function
 from blotter.operators import incremental as M
 from blotter.operators import quality as Q
+from blotter.operators.setops import row_changes
 from blotter.plans import checks, loading, star
 from blotter.plans.incremental_jobs import arrived_before, count_reconciliation, require_reconciled
 from blotter.plans.reports import future_dates
-from blotter.plans.warehouse_jobs import incidents_by_area_year
 from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
 
@@ -125,23 +125,44 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def refresh_summary(warehouse: Warehouse, summary: DataFrame, name: str) -> DataFrame:
-    """Create a stored query result when absent, else refresh it by recomputation."""
-    return warehouse.replace_table(summary, name)
+def counts_by_area_year(fact_rows: DataFrame, dim_date: DataFrame, weight: F.Column) -> DataFrame:
+    """Summed weights per area and year; facts with a null or unmatched key drop out."""
+    return (fact_rows.where("area_key is not null").join(F.broadcast(dim_date.select("date_key", "year")), "date_key")
+            .groupBy("area_key", "year").agg(F.sum(weight).cast("bigint").alias("n_incidents")))
+
+
+def refresh_counts(warehouse: Warehouse, name: str, before: DataFrame | None, fact: DataFrame,
+                   dim_date: DataFrame) -> DataFrame:
+    """Create stored counts per area and year, or bring them from the fact `before` to `fact`.
+
+    A refresh adds the counts of the rows that came and subtracts those of
+    the rows that went; rows in both versions are only checked by checksums.
+    """
+    if before is None or not warehouse.exists(name):
+        return warehouse.replace_table(counts_by_area_year(fact, dim_date, F.lit(1)), name)
+    changes = counts_by_area_year(row_changes(before, fact), dim_date, F.col("rows_added") - F.col("rows_removed"))
+    counts = (warehouse.read(name).unionByName(changes).groupBy("area_key", "year")
+              .agg(F.sum("n_incidents").alias("n_incidents")).where("n_incidents > 0"))
+    return warehouse.replace_table(counts, name)
 
 
 def refresh_area_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep dwh.area_year_summary over two loads: files before 2025, then all files."""
+    """Keep dwh.area_year_summary over two loads: files before 2025, then all files.
+
+    The second load refreshes its counts by the fact rows that changed, and
+    gives them the labels areas have by then.
+    """
     warehouse = Warehouse.from_session(spark)
     warehouse.ensure_databases()
-    name = warehouse.name("dwh", "area_year_summary")
-    result = None
-    for files, rebuild in ((arrived_before(dt.datetime(2025, 1, 1)), True), (None, False)):
+    before = result = None
+    for files in (arrived_before(dt.datetime(2025, 1, 1)), None):
         feed = loading.GatedFeed(spark, source_dir, files_filter=files)
         tables = build_star_tables(spark, warehouse, feed.raw_rows(), check_dimension_keys=False,
                                    require_rows=False)
-        summary = incidents_by_area_year(tables.fact, tables.dims.area, tables.dims.date)
-        result = refresh_summary(warehouse, summary, name)
+        counts = refresh_counts(warehouse, warehouse.name("dwh", "area_year_counts"), before, tables.fact, tables.dims.date)
+        summary = counts.join(tables.dims.area, "area_key").select("area_key", "area_name", "year", "n_incidents")
+        result = warehouse.replace_table(summary, warehouse.name("dwh", "area_year_summary"))
+        before = tables.fact
     return result
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.scalar import parse_feed_date, parse_integer_text, weekday_sunday0, wall_clock
+from blotter.operators.incremental import incremental_load, month_parts
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans.loading import DEFAULT_AS_OF, GatedFeed, complete_row, typed_raw_rows
 from blotter.plans.star import StarBuild
+from blotter.sources.catalog import Warehouse
 from blotter.sources.feed import FeedSource
 
 # ---------------------------------------------------------------------------
@@ -156,14 +158,15 @@ def parse_day_range(text: str) -> tuple[dt.date, dt.date]:
     return start, end
 
 
-def rows_in_day_range(df: DataFrame, column: str, text: str) -> DataFrame:
-    """Rows whose `column` lies in the inclusive day range given as text.
+def rows_in_day_range(stored: DataFrame, column: str, text: str) -> DataFrame:
+    """Rows of a table stored by month whose `column` lies in the inclusive day range given as text.
 
-    The bounds are literals, so the filter reaches the scan and prunes
-    partitions of a table partitioned by day.
+    The bounds are literals: the months select the folders that are read,
+    the days skip row groups within them.
     """
     start, end = parse_day_range(text)
-    return df.where(F.col(column).between(F.lit(start), F.lit(end)))
+    months = [d.year * 100 + d.month for d in (start, end)]
+    return stored.where(F.col("month_part").between(*months) & F.col(column).between(F.lit(start), F.lit(end))).drop("month_part")
 
 
 # ---------------------------------------------------------------------------
@@ -521,7 +524,13 @@ def report_future_dates(spark, source_dir):
 
 
 def report_incidents_in_range(spark, source_dir, days: str = "2024-02-01,2024-02-29"):
-    return rows_in_day_range(_stg(spark, source_dir), "date_occ", days)
+    """Store staged incidents by month as stg.stg_crime_by_month, and read those of a range of days."""
+    parse_day_range(days)
+    warehouse = Warehouse.from_session(spark)
+    warehouse.ensure_databases()
+    name, months = warehouse.name("stg", "stg_crime_by_month"), month_parts("date_occ")
+    incremental_load(warehouse, _stg(spark, source_dir), name, full_refresh=True, parts=months)
+    return rows_in_day_range(warehouse.read(name), "date_occ", days)
 
 
 def _addresses(spark, source_dir):

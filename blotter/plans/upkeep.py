@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.setops import row_copies
+from blotter.operators.setops import row_changes
 from blotter.plans import loading, star
-from blotter.plans.incremental_jobs import (arrived_before, arrived_from, continue_fact, count_reconciliation,
+from blotter.plans.incremental_jobs import (FACT_PARTS, arrived_before, arrived_from, continue_fact, count_reconciliation,
                                             fact_crime_incremental, require_reconciled)
 from blotter.plans.pipeline import WAREHOUSE_TABLES, GateFailure, build_star_tables
 from blotter.session import materialize
@@ -33,7 +33,7 @@ def start_warehouse(spark: SparkSession, feed: loading.GatedFeed, warehouse: War
 
 
 def _changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
-    row = row_copies(before, after).agg(F.sum("rows_added"), F.sum("rows_removed")).first()
+    row = row_changes(before, after).agg(F.sum("rows_added"), F.sum("rows_removed")).first()
     return row[0] or 0, row[1] or 0
 
 
@@ -111,19 +111,22 @@ def warehouse_update(spark: SparkSession, source_dir: str, since: dt.datetime =
 
 
 def repair_fact(warehouse: Warehouse, expected: DataFrame) -> DataFrame:
-    """Make dwh.fact_crime equal to `expected`; rows added, removed and left per month that changed."""
-    name = warehouse.name("dwh", "fact_crime")
-    stored, report = warehouse.read(name), []
+    """Make dwh.fact_crime, stored in buckets, equal to `expected`; rows added, removed and left per month that changed.
+
+    Only buckets with a changed row are written.
+    """
+    name, expected = warehouse.name("dwh", "fact_crime"), materialize(expected)
     day = F.col("date_key")
     month = F.make_date((day / 10000).cast("int"), (day / 100).cast("int") % 100, F.lit(1))
-
-    def compare(new: DataFrame) -> None:
-        months = row_copies(stored, new).groupBy(month.alias("month_start")).agg(
-            *[F.sum(c).alias(c) for c in ("rows_added", "rows_removed", "rows_after")])
-        report.append(materialize(months.where("rows_added + rows_removed > 0")))
-
-    warehouse.replace_table(expected, name, before_swap=compare)
-    return report[0]
+    changed = materialize(row_changes(warehouse.read(name).select(*star.FACT_COLUMNS), expected))
+    months = changed.groupBy(month.alias("month_start")).agg(*[F.sum(c).alias(c) for c in ("rows_added", "rows_removed")])
+    left = expected.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    touched = sorted(FACT_PARTS.of(changed))
+    if touched:
+        new = FACT_PARTS.split(expected).where(F.col(FACT_PARTS.column).isin(touched))
+        warehouse.replace_partitions(new, name, emptied=[f"{FACT_PARTS.column}={part}" for part in touched])
+    return months.join(left, F.col("month_start").eqNullSafe(F.col("month")), "left").select(
+        "month_start", "rows_added", "rows_removed", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_after"))
 
 
 def fact_late_rows_repair(spark: SparkSession, source_dir: str) -> DataFrame:

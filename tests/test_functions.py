@@ -1,4 +1,4 @@
-"""Column helpers, series and group aggregates on small made-up values."""
+"""Column helpers and series on small made-up values."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions import scalar as S
 from blotter.functions.sql_functions import HOUR_BAND, register_sql_function
-from blotter.operators import aggregates as A
 from blotter.operators import series
 
 
@@ -69,16 +68,6 @@ def test_series(spark):
         series.date_spine(spark, "day", dt.date(2024, 1, 2), dt.date(2024, 1, 1))
 
 
-def test_group_aggregates(spark):
-    df = spark.createDataFrame([(1, "b", 2, True), (1, "a", 1, False), (1, "c", 3, False), (2, "z", 1, None)],
-                               "g int, v string, o int, f boolean")
-    got = {r["g"]: r for r in df.groupBy("g").agg(
-        A.listagg("v", ",", [("o", True)], 2).alias("top"), A.bool_or("f").alias("any"),
-        A.listagg("v", "|", [("o", False)]).alias("all")).collect()}
-    assert got[1]["top"] == "c,b" and got[1]["all"] == "a|b|c" and got[1]["any"] is True
-    assert got[2]["any"] is None
-
-
 def test_hour_band_function(spark):
     register_sql_function(spark, HOUR_BAND)
     rows = spark.sql("SELECT hour_band('05:59:00'), hour_band('06:00:00'), hour_band('17:00:00'), "

@@ -33,3 +33,9 @@ def test_report_filters_reach_the_scan(spark, sf_small):
     feed = star.StarBuild(spark, sf_small).feed.source.incident_feed
     text = _plan(reports.repeated_lines(feed))
     assert "ReadSchema: struct<source_file:string,line_no:int>" in text
+
+
+def test_a_day_range_reads_only_the_folders_of_its_months(spark, sf_small):
+    text = _plan(reports.report_incidents_in_range(spark, sf_small, "2024-02-10,2024-03-02"))
+    filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "month_part" in filters and "202402" in filters and "202403" in filters

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from blotter.operators import quality as Q
+from blotter.operators.setops import row_changes, unequal_rows
 
 
 @pytest.fixture()
@@ -64,3 +66,13 @@ def test_table_diff_is_a_multiset_difference(spark):
     e = spark.createDataFrame([(1,), (3,), (None,)], "x int")
     got = sorted((r[0], r[1]) for r in Q.table_diff(a, e).collect())
     assert got == [("actual", 1), ("actual", 2), ("expected", 3)]
+
+
+def test_only_rows_of_unequal_buckets_are_compared(spark):
+    before = spark.range(5000).select("id", F.when(F.col("id") % 7 > 0, F.lit("x")).alias("v"))
+    after = before.repartition(3).unionByName(spark.createDataFrame([(5, "x"), (9000, None)], "id long, v string"))
+    left, right = unequal_rows(before, after)
+    assert 1 <= left.count() < 30 and right.count() == left.count() + 2
+    got = sorted((r.id, r.v, r.rows_added, r.rows_removed, r.rows_after) for r in row_changes(before, after).collect())
+    assert got == [(5, "x", 1, 0, 2), (9000, None, 1, 0, 1)]
+    assert row_changes(before, before.repartition(5)).count() == 0

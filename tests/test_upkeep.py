@@ -52,7 +52,7 @@ def test_repair_gives_the_full_fact_once(spark, sf_small):
     assert report.count() > 0
     warehouse = Warehouse.from_session(spark)
     build = star.StarBuild(spark, sf_small)
-    assert spark_rows(warehouse.read("dwh.fact_crime")) == spark_rows(build.fact)
+    assert spark_rows(warehouse.read("dwh.fact_crime").select(*star.FACT_COLUMNS)) == spark_rows(build.fact)
     assert upkeep.repair_fact(warehouse, build.fact).count() == 0
 
 
