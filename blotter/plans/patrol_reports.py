@@ -169,17 +169,18 @@ def incident_series(addresses: DataFrame, max_gap: int = SERIES_GAP_DAYS) -> Dat
         .where("n_incidents >= 2").drop("series"))
 
 
-def street_hot_spots(addresses: DataFrame) -> DataFrame:
-    """Incidents per street, with its number of blocks and the one with most incidents.
-
-    A first word of one to nine digits is the block, the rest the street.
-    """
+def with_street(addresses: DataFrame) -> DataFrame:
+    """Addresses with their street and block: a first word of one to nine digits is the block, the rest the street."""
     numbered = r"(?s)^([0-9]{1,9}) +(.+)$"
     has_block = F.col("address").rlike(numbered)
-    blocks = addresses.select(
-        F.when(has_block, F.regexp_extract("address", numbered, 2)).otherwise(F.col("address")).alias("street"),
-        F.when(has_block, F.regexp_extract("address", numbered, 1)).cast("int").alias("block"),
-    ).groupBy("street", "block").agg(F.count(F.lit(1)).alias("n"))
+    return addresses.select(
+        "*", F.when(has_block, F.regexp_extract("address", numbered, 2)).otherwise(F.col("address")).alias("street"),
+        F.when(has_block, F.regexp_extract("address", numbered, 1)).cast("int").alias("block"))
+
+
+def street_hot_spots(addresses: DataFrame) -> DataFrame:
+    """Incidents per street, with its number of blocks and the one with most incidents."""
+    blocks = with_street(addresses).groupBy("street", "block").agg(F.count(F.lit(1)).alias("n"))
     worst = F.max(F.when(F.col("block").isNotNull(), F.struct("n", (-F.col("block")).alias("minus_block"))))
     return (blocks.groupBy("street").agg(
         F.sum("n").alias("n_incidents"), F.count("block").alias("n_blocks"), worst.alias("worst"))
@@ -260,17 +261,17 @@ def report_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_changes(typed_raw_rows(feed.accepted_lines().dropDuplicates(["source_file", "line_no"])), feed.files)
 
 
-def _located(spark: SparkSession, source_dir: str) -> DataFrame:
+def located_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     build = StarBuild(spark, source_dir)
     return report_addresses(build.stg_lazy(), build.feed.source.incident_feed, carry=["crm_cd"])
 
 
 def report_incident_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return incident_series(_located(spark, source_dir))
+    return incident_series(located_incidents(spark, source_dir))
 
 
 def report_street_hot_spots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return street_hot_spots(_located(spark, source_dir))
+    return street_hot_spots(located_incidents(spark, source_dir))
 
 
 def report_linked_by_method(spark: SparkSession, source_dir: str) -> DataFrame:

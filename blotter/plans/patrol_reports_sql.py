@@ -60,11 +60,13 @@ SELECT address, min(date_occ) AS first_date, max(date_occ) AS last_date, count(*
        list_sort(list(DISTINCT crm_cd)) AS crm_cds
 FROM numbered GROUP BY address, series HAVING count(*) >= 2"""
 
-STREET_HOT_SPOTS_SQL = _LOCATED + """,
+SPLIT_ADDRESSES = _LOCATED + """,
 split AS (
-    SELECT CASE WHEN numbered THEN substr(address, instr(address, ' ') + 1) ELSE address END AS street,
+    SELECT dr_no, date_occ, crm_cd, CASE WHEN numbered THEN substr(address, instr(address, ' ') + 1) ELSE address END AS street,
            CASE WHEN numbered THEN CAST(split_part(address, ' ', 1) AS INTEGER) END AS block
-    FROM (SELECT address, regexp_matches(address, '^[0-9]{1,9} .') AS numbered FROM located)),
+    FROM (SELECT *, regexp_matches(address, '^[0-9]{1,9} .') AS numbered FROM located))"""
+
+STREET_HOT_SPOTS_SQL = SPLIT_ADDRESSES + """,
 blocks AS (SELECT street, block, count(*) AS n FROM split GROUP BY ALL)
 SELECT street, CAST(sum(n) AS BIGINT) AS n_incidents, count(block) AS n_blocks,
        first(block ORDER BY block IS NULL, n DESC, block) AS worst_block,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import (checks, checks_sql, history_jobs, history_sql, incremental_jobs, incremental_sql,
-                           patrol_reports, patrol_reports_sql, pipeline, pipeline_sql, reports, reports_sql, star_sql, warehouse_jobs)
+from blotter.plans import (case_reports, case_reports_sql, checks, checks_sql, history_jobs, history_sql, incremental_jobs, incremental_sql,
+                           patrol_reports, patrol_reports_sql, pipeline, pipeline_sql, reports, reports_sql, risk_reports, star_sql,
+                           warehouse_jobs)
 from tests.compare import assert_same, duckdb_over
 
 CASES = {
@@ -53,6 +54,10 @@ CASES = {
     "repeat_incident_series": (patrol_reports.report_incident_series, patrol_reports_sql.REPEAT_INCIDENT_SERIES_SQL),
     "street_hot_spots": (patrol_reports.report_street_hot_spots, patrol_reports_sql.STREET_HOT_SPOTS_SQL),
     "linked_by_method": (patrol_reports.report_linked_by_method, patrol_reports_sql.LINKED_BY_METHOD_SQL),
+    "unconfirmed_cases": (case_reports.reconcile_cases, case_reports_sql.CASE_FEED_RECONCILIATION_SQL),
+    "case_milestones": (case_reports.build_case_milestones, case_reports_sql.FACT_CASE_MILESTONES_SQL),
+    "nowcast": (risk_reports.report_nowcast, case_reports_sql.INCIDENT_NOWCAST_SQL),
+    "near_repeats": (risk_reports.report_near_repeats, case_reports_sql.NEAR_REPEAT_RISK_SQL),
     "staging_rule_checks": (checks.run_staging_rule_checks, checks_sql.STAGING_RULE_CHECKS_SQL),
     "mart_rule_checks": (checks.run_mart_rule_checks, checks_sql.MART_RULE_CHECKS_SQL),
     "referential_integrity": (checks.run_referential_integrity, checks_sql.REFERENTIAL_INTEGRITY_SQL),
