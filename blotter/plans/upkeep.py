@@ -1,12 +1,14 @@
-"""Continuing a stored warehouse with new files, and repairing its fact."""
+"""Continuing a stored warehouse with new files, withdrawing files from it, and repairing its fact."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.setops import row_changes
 from blotter.plans import loading, star
 from blotter.plans.incremental_jobs import (FACT_PARTS, arrived_before, arrived_from, continue_fact, count_reconciliation,
@@ -16,7 +18,6 @@ from blotter.session import materialize
 from blotter.sources.catalog import Warehouse
 
 UPDATE_FROM = dt.datetime(2026, 7, 1)
-CHANGE_COLUMNS = "table_name string, rows_before bigint, rows_added bigint, rows_removed bigint, rows_after bigint"
 
 
 # ---------------------------------------------------------------------------
@@ -25,84 +26,142 @@ CHANGE_COLUMNS = "table_name string, rows_before bigint, rows_added bigint, rows
 
 
 def start_warehouse(spark: SparkSession, feed: loading.GatedFeed, warehouse: Warehouse) -> None:
-    """Replace raw, staging and the star by those of the given files; all are empty without accepted rows."""
+    """Replace raw, staging and the star by those of the given files; all are empty without accepted rows.
+
+    Raw rows are stored by the month in which their files arrived.
+    """
     warehouse.ensure_databases()
-    raw = warehouse.replace_table(feed.raw_rows().withColumn("load_id", F.lit("start")),
+    months = broadcast_if_small(feed.files.select("source_file", F.date_format("arrived_at", "'start-'yyyyMM").alias("load_id")))
+    raw = warehouse.replace_table(feed.raw_rows().join(months, "source_file").select(*loading.RAW_COLUMNS, "load_id"),
                                   warehouse.name("raw", loading.RAW_TABLE), partition_by=["load_id"])
     build_star_tables(spark, warehouse, raw.select(*loading.RAW_COLUMNS), check_dimension_keys=False, require_rows=False)
 
 
-def _changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
-    row = row_changes(before, after).agg(F.sum("rows_added"), F.sum("rows_removed")).first()
-    return row[0] or 0, row[1] or 0
-
+class TableChanges:
+    """Replaces tables of a warehouse, noting what changes in each."""
 
-def update_warehouse(spark: SparkSession, new_files: loading.GatedFeed, load_id: str, warehouse: Warehouse) -> DataFrame:
-    """One run over new files on the stored tables; what it changed in each table.
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.names = {table: warehouse.name(layer, table) for layer, table in WAREHOUSE_TABLES}
+        self.noted: dict[str, dict[str, int]] = {}
 
-    The files' rows become the raw partition `load_id`, so a run repeated
-    after a stop writes the same partition again. Staging keeps one row per
-    report, so only the new rows are compared with it. The fact takes staged
-    rows dated after its latest day. Rejected files are stored in
-    audit.rejected_files. An empty table, or a fact that strays from staging
-    by more than a tenth, stops the run before the fact is replaced.
-    """
-    raw_name = warehouse.name("raw", loading.RAW_TABLE)
-    names = {table: warehouse.name(layer, table) for layer, table in WAREHOUSE_TABLES}
-    changes = {}
+    def note(self, table: str, rows_before: int, before: DataFrame, after: DataFrame, rows_after: int) -> None:
+        row = row_changes(before, after).agg(F.sum("rows_added"), F.sum("rows_removed")).first()
+        self.noted[table] = dict(rows_before=rows_before, rows_added=row[0] or 0, rows_removed=row[1] or 0, rows_after=rows_after)
 
-    def replace(table: str, df: DataFrame, check=None) -> DataFrame:
-        old = warehouse.read(names[table])
+    def replace(self, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace a table; `check` sees the new rows first, and may raise to keep the old ones."""
+        old = self.warehouse.read(self.names[table])
 
         def compare(new: DataFrame) -> None:
             if check:
                 check(new)
-            changes[table] = (old.count(), *_changes(old, new), new.count())
+            self.note(table, old.count(), old, new, new.count())
 
-        return warehouse.replace_table(df, names[table], before_swap=compare)
+        return self.warehouse.replace_table(df, self.names[table], before_swap=compare)
 
-    def require_rows(table: str):
+    def replace_dimensions(self, stg: DataFrame) -> star.Dimensions:
+        built = star.build_dimensions(self.warehouse.spark, stg)
+        dims = {short: self.replace(f"dim_{short}", getattr(built, short)) for short in ("area", "crime_type", "status", "victim", "date")}
+        return star.Dimensions(**dims, rows={short: self.noted[f"dim_{short}"]["rows_after"] for short in dims})
+
+    def require_rows(self, table: str) -> Callable[[DataFrame], None]:
         def check(new: DataFrame) -> None:
             if new.limit(1).count() == 0:
-                raise GateFailure(f"{names[table]} is empty")
+                raise GateFailure(f"{self.names[table]} is empty")
         return check
 
+    def report(self, columns: list[str]) -> DataFrame:
+        rows = [(self.names[table], *[self.noted[table][c] for c in columns]) for _, table in WAREHOUSE_TABLES]
+        return self.warehouse.spark.createDataFrame(rows, f"table_name string, {', '.join(c + ' bigint' for c in columns)}")
+
+
+def update_warehouse(spark: SparkSession, new_files: loading.GatedFeed, load_id: str, warehouse: Warehouse) -> DataFrame:
+    """One run over new files on the stored tables; what it changed in each table.
+
+    The files' rows become the raw partition `load_id`, so a run repeated
+    after a stop writes the same partition again. Staging keeps one row per
+    report, so only the new rows are compared with it. The fact takes staged
+    rows dated after its latest day. Rejected files are stored in
+    audit.rejected_files. An empty table, or a fact that strays from staging
+    by more than a tenth, stops the run before the fact is replaced.
+    """
+    changes = TableChanges(warehouse)
+    names, raw_name = changes.names, changes.names["raw_crime"]
     warehouse.replace_table(loading.rejected_files(new_files.gate, new_files.as_of), warehouse.name("audit", "rejected_files"))
-    this_load = F.col("load_id") == load_id
     rows_before = warehouse.count(raw_name)
     batch = materialize(new_files.raw_rows().withColumn("load_id", F.lit(load_id)))
-    added, removed = _changes(warehouse.read(raw_name).where(this_load), batch)
-    warehouse.overwrite_partitions(batch, raw_name, ["load_id"])
-    require_rows("raw_crime")(warehouse.read(raw_name))
-    changes["raw_crime"] = (rows_before, added, removed, warehouse.count(raw_name))
+    stored = materialize(warehouse.read(raw_name).where(F.col("load_id") == load_id))
+    warehouse.replace_partitions(batch, raw_name)
+    changes.require_rows("raw_crime")(warehouse.read(raw_name))
+    changes.note("raw_crime", rows_before, stored, batch, warehouse.count(raw_name))
 
     staged = warehouse.read(names["stg_crime"])
-    stg = replace("stg_crime", star.choose_latest(staged.unionByName(star.clean_raw(batch))), require_rows("stg_crime"))
-    built = star.build_dimensions(spark, stg)
-    dims = {short: replace(f"dim_{short}", getattr(built, short)) for short in ("area", "crime_type", "status", "victim", "date")}
-    stored = star.Dimensions(**dims, rows={short: changes[f"dim_{short}"][3] for short in dims})
+    stg = changes.replace("stg_crime", star.choose_latest(staged.unionByName(star.clean_raw(batch))), changes.require_rows("stg_crime"))
+    dims = changes.replace_dimensions(stg)
 
     def check_fact(new: DataFrame) -> None:
-        require_rows("fact_crime")(new)
+        changes.require_rows("fact_crime")(new)
         require_reconciled(count_reconciliation(new, stg))
 
-    replace("fact_crime", continue_fact(warehouse.read(names["fact_crime"]), stg, stored, stored.date), check_fact)
-    return spark.createDataFrame([(names[table], *changes[table]) for _, table in WAREHOUSE_TABLES], CHANGE_COLUMNS)
-
-
-def continued_warehouse(spark: SparkSession) -> Warehouse:
-    """The session's warehouse with a raw database of its own, so that loads made by other jobs stay out."""
-    main = Warehouse.from_session(spark)
-    return Warehouse(spark, main.root, {"raw": "raw_continued"})
+    changes.replace("fact_crime", continue_fact(warehouse.read(names["fact_crime"]), stg, dims, dims.date), check_fact)
+    return changes.report(["rows_before", "rows_added", "rows_removed", "rows_after"])
 
 
 def warehouse_update(spark: SparkSession, source_dir: str, since: dt.datetime = UPDATE_FROM) -> DataFrame:
     """Start a warehouse from the files that arrived before `since`, then continue it with the rest."""
-    warehouse = continued_warehouse(spark)
+    warehouse = Warehouse.from_session(spark)
     start_warehouse(spark, loading.GatedFeed(spark, source_dir, files_filter=arrived_before(since)), warehouse)
     new_files = loading.GatedFeed(spark, source_dir, files_filter=arrived_from(since))
-    changes = update_warehouse(spark, new_files, f"from-{since:%Y%m%d}", warehouse)
-    return changes.withColumn("table_name", F.regexp_replace("table_name", "^raw_continued", "raw"))
+    return update_warehouse(spark, new_files, f"from-{since:%Y%m%d}", warehouse)
+
+
+# ---------------------------------------------------------------------------
+# Withdrawing files
+# ---------------------------------------------------------------------------
+
+
+def withdraw_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Take the lines of the given files out of a stored warehouse; what that changed in each table.
+
+    `files` lists them as source_file. Only reports with a withdrawn line are
+    staged again, from the lines that are left. The dimensions and the fact
+    follow from staging. Raw partitions without withdrawn lines keep their
+    files. The raw table changes last, so a run repeated after a stop still
+    finds the lines and ends with the same tables. A run that would leave
+    raw, staging or the fact empty fails before anything changes.
+    """
+    changes = TableChanges(warehouse)
+    raw_name = changes.names["raw_crime"]
+    raw, files = warehouse.read(raw_name), broadcast_if_small(materialize(files.select("source_file").distinct()))
+    withdrawn = materialize(raw.join(files, "source_file", "left_semi").select(*raw.columns))
+    loads = sorted(r[0] for r in withdrawn.select("load_id").distinct().collect())
+    touched = withdrawn.select("dr_no").distinct()
+    left = raw.join(files, "source_file", "left_anti")
+    restaged = star.stg_crime(left.join(touched, "dr_no", "left_semi").select(*loading.RAW_COLUMNS))
+    staged = warehouse.read(changes.names["stg_crime"])
+    stg = materialize(staged.join(touched, "dr_no", "left_anti").unionByName(restaged))
+    # Every staged row gives a fact row and comes from a raw one.
+    changes.require_rows("stg_crime")(stg)
+
+    stg = changes.replace("stg_crime", stg)
+    dims = changes.replace_dimensions(stg)
+    changes.replace("fact_crime", star.fact_crime(stg, dims))
+    rows_before = raw.count()
+    if loads:
+        kept = left.where(F.col("load_id").isin(loads))
+        warehouse.replace_partitions(kept, raw_name, emptied=[f"load_id={load}" for load in loads])
+    gone = withdrawn.count()
+    changes.noted["raw_crime"] = dict(rows_before=rows_before, rows_removed=gone, rows_added=0, rows_after=rows_before - gone)
+    return changes.report(["rows_before", "rows_removed", "rows_added", "rows_after"])
+
+
+def warehouse_withdraw_files(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+    """Start a warehouse from all files, then withdraw those that arrived in a year."""
+    warehouse = Warehouse.from_session(spark)
+    feed = loading.GatedFeed(spark, source_dir)
+    start_warehouse(spark, feed, warehouse)
+    return withdraw_files(warehouse, feed.files.where(F.year("arrived_at") == year))
 
 
 # ---------------------------------------------------------------------------

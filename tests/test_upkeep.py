@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import history_jobs as H
 from blotter.plans import loading, patrol_reports, patrol_reports_sql, star, upkeep
 from blotter.plans.incremental_jobs import arrived_from
+from blotter.plans.pipeline import GateFailure
 from blotter.sources.catalog import Warehouse
 from blotter.sources.feed import FeedSource
 from tests.compare import assert_same, duckdb_over, spark_rows
@@ -64,7 +66,7 @@ def test_update_continues_the_warehouse(spark, sf_small):
     raw = rows["raw.raw_crime"]
     assert raw.rows_added > 0 and raw.rows_removed == 0
     build = star.StarBuild(spark, sf_small)
-    warehouse = upkeep.continued_warehouse(spark)
+    warehouse = Warehouse.from_session(spark)
     assert raw.rows_after == build.raw().count()
     assert spark_rows(warehouse.read("stg.stg_crime")) == spark_rows(build.stg)
 
@@ -72,3 +74,23 @@ def test_update_continues_the_warehouse(spark, sf_small):
     again = upkeep.update_warehouse(spark, loading.GatedFeed(spark, sf_small, files_filter=arrived_from(since)),
                                     "from-20260701", warehouse)
     assert again.where("rows_added > 0 or rows_removed > 0").count() == 0
+
+
+def test_withdrawn_files_leave_what_the_others_load(spark, sf_small):
+    rows = {r.table_name: r for r in upkeep.warehouse_withdraw_files(spark, sf_small).collect()}
+    for r in rows.values():
+        assert r.rows_after == r.rows_before + r.rows_added - r.rows_removed
+    assert rows["raw.raw_crime"].rows_removed > 0 and rows["stg.stg_crime"].rows_added > 0 and rows["dwh.dim_date"].rows_removed == 0
+    warehouse = Warehouse.from_session(spark)
+    build = star.StarBuild(spark, sf_small, files_filter=F.year("arrived_at") != 2024)
+    tables = {"raw.raw_crime": build.raw(), "stg.stg_crime": build.stg, "dwh.fact_crime": build.fact,
+              **{f"dwh.{name}": dim for name, dim in build.dims.as_dict().items()}}
+    for name, expected in tables.items():
+        assert spark_rows(warehouse.read(name).select(*expected.columns)) == spark_rows(expected), name
+        assert rows[name].rows_after == expected.count()
+    files = loading.GatedFeed(spark, sf_small).files
+    again = upkeep.withdraw_files(warehouse, files.where(F.year("arrived_at") == 2024))
+    assert again.where("rows_added > 0 or rows_removed > 0").count() == 0
+    with pytest.raises(GateFailure):
+        upkeep.withdraw_files(warehouse, files)
+    assert warehouse.count("raw.raw_crime") == rows["raw.raw_crime"].rows_after
