@@ -193,8 +193,9 @@ class FactRuns:
         self.warehouse, self.feed, self.spark = warehouse, feed, warehouse.spark
         self.fact, self.stg = warehouse.name("dwh", "fact_crime"), warehouse.name("stg", "stg_crime_daily")
         self.ledger = warehouse.name("audit", "fact_runs")
+        self.days = arrival_dates(feed)
         arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
-        self.raw = feed.raw_rows().join(arrivals, "source_file")
+        self.raw = materialize(feed.raw_rows().join(arrivals, "source_file"))
 
     def _note(self, rows: list[tuple], anew: bool = False) -> None:
         """Write rows of the ledger; it holds one small row per day."""
@@ -210,26 +211,26 @@ class FactRuns:
 
     def start(self, through: dt.date | None = None) -> None:
         """Start anew: the runs up to a date, computed at once; without one, before the first run."""
-        days = [] if through is None else [d for d in arrival_dates(self.feed) if d <= through]
+        days = [] if through is None else [d for d in self.days if d <= through]
         raw = self.raw.where(F.col("run_date") <= F.lit(through)) if days else self.raw.limit(0)
         self._start(fact_incremental_backfill(raw), raw, days)
 
     def full_refresh(self) -> None:
         """Rebuild the fact from all staged reports, late ones included; later runs continue from there."""
         stg = materialize(choose_latest(clean_raw(self.raw)))
-        self._start(fact_crime(stg, build_dimensions(self.spark, stg)), self.raw, arrival_dates(self.feed))
+        self._start(fact_crime(stg, build_dimensions(self.spark, stg)), self.raw, self.days)
 
     def continue_runs(self) -> DataFrame:
         """Make every run that the ledger does not call finished, in order of date; returns the fact."""
         noted = {r["run_date"]: r for r in self.warehouse.read(self.ledger).collect()}
-        for day in arrival_dates(self.feed):
-            if day not in noted or not noted[day]["finished"]:
-                self._run(day, noted[day]["mark"] if day in noted else None)
+        pending = [day for day in self.days if day not in noted or not noted[day]["finished"]]
+        new = materialize(clean_raw(self.raw.where(F.col("run_date").isin(pending)), ["run_date"])) if pending else None
+        for day in pending:
+            self._run(day, new.where(F.col("run_date") == F.lit(day)).drop("run_date"), noted[day]["mark"] if day in noted else None)
         return self.warehouse.read(self.fact).drop(FACT_PARTS.column)
 
-    def _run(self, day: dt.date, mark: dt.date | None) -> None:
+    def _run(self, day: dt.date, batch: DataFrame, mark: dt.date | None) -> None:
         """One run: restage the reports of the day's files, then upsert the facts dated after the mark."""
-        batch = materialize(clean_raw(self.raw.where(F.col("run_date") == F.lit(day))))
         staged = self.warehouse.read(self.stg).drop(STAGING_PARTS.column)
         known = staged.join(batch.select("dr_no").distinct(), "dr_no", "left_semi")
         M.update_parts(self.warehouse, self.stg, materialize(choose_latest(known.unionByName(batch))), STAGING_PARTS,
@@ -348,14 +349,13 @@ def choose_latest_in_runs(cleaned: DataFrame, stg_cols: list[str]) -> DataFrame:
 
 
 #: Runs that are made one by one after all earlier ones were computed at once.
-DAILY_RUNS = 2
+DAILY_RUNS = 1
 
 
 def fact_crime_incremental(spark: SparkSession, source_dir: str, daily_runs: int = DAILY_RUNS) -> DataFrame:
-    """Start dwh.fact_crime with the runs of all past days at once, then upsert the last days' runs one by one."""
+    """Start dwh.fact_crime with the runs of all past days at once, then upsert the last day's run."""
     runs = FactRuns(Warehouse.from_session(spark), GatedFeed(spark, source_dir))
-    days = arrival_dates(runs.feed)
-    runs.start(through=days[-1 - daily_runs] if len(days) > daily_runs else None)
+    runs.start(through=runs.days[-1 - daily_runs] if len(runs.days) > daily_runs else None)
     return runs.continue_runs()
 
 
