@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.DOTALL)
 #: Elements whose content is not text.
-_RAW = frozenset("script style noscript template textarea iframe svg math object select title".split())
+_RAW = frozenset("script style noscript template textarea iframe svg select title annotation annotation-xml".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stay inside a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small "
-    "span strike strong sub sup time tt u var wbr".split())
+    "span strike strong sub sup time tt u var wbr object math semantics mrow mi mn mo mtext mspace mstyle mfenced mfrac "
+    "msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd".split())
 #: Elements that hold one block of text; opening a new block closes an open paragraph.
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr ul ol dl table tbody thead".split())
 _ARTICLE = frozenset(("article", "main"))
@@ -119,7 +120,9 @@ def read_page(source: str) -> Page:
             elif not tag[1]:
                 page.tags[-1].append(name)
             continue
-        if not tag[1] and name in _RAW:
+        if tag[1] and name in _RAW:
+            continue
+        if name in _RAW:
             closing = re.compile(rf"</{re.escape(name)}[\s/>]", re.IGNORECASE).search(source, at)
             at = closing.start() if closing else len(source)
             page.tags[-1].append(name)
@@ -135,7 +138,9 @@ def read_page(source: str) -> Page:
             open_.pop()
         if name not in _VOID and not tag[3].endswith("/"):
             parent = open_[-1]
-            page.elements.append(Element(name, parent, _apart(name, tag[3])))
+            # An article's own header holds its headline; only the page's lies beside the content.
+            own = name == "header" and "article" in names
+            page.elements.append(Element(name, parent, _apart("div" if own else name, tag[3])))
             open_.append(len(page.elements) - 1)
             if name in _ARTICLE:
                 page.keep_around(parent, _FORMS)
@@ -218,8 +223,7 @@ def main_text(source: str | None, weights: dict[str, float]) -> str:
     scores = np.where([page.elements[element].side for element, _ in page.blocks], -words, words) + costs
     start, end = best_stretch(scores)
     found = [k for k in usable if start <= k < end] or [max(usable, key=lambda k: scores[k])]
-    region = _region(page, [page.blocks[k][0] for k in found])
-    return "\n".join(page.blocks[k][1] for k in usable if _holds(page, region, page.blocks[k][0]))
+    return "\n".join(page.blocks[k][1] for k in _whole_text(page, found, usable))
 
 
 def _keep_wrapper(page: Page, scores: np.ndarray) -> None:
@@ -244,17 +248,38 @@ def _holds(page: Page, region: int, element: int) -> bool:
     return element == region
 
 
-def _region(page: Page, found: list[int]) -> int:
-    """The article that holds the stretch, or else the smallest section around all of it."""
-    marked = [_within(page, element, frozenset(("article",))) or _within(page, element, _ARTICLE) for element in found]
-    if any(marked):
-        return max((m for m in marked if m), key=marked.count)
-    region = found[0]
-    while not all(_holds(page, region, element) for element in found):
+def _whole_text(page: Page, found: list[int], usable: list[int]) -> list[int]:
+    """The blocks of the articles that hold the stretch, or else of the section around it.
+
+    That section is the smallest around the whole stretch. Blocks before and
+    after it, such as a headline or a last line in an element of its own,
+    belong to it up to the first one with a link.
+    """
+    def inside(region: int) -> list[int]:
+        return [k for k in usable if _holds(page, region, page.blocks[k][0])]
+
+    elements = [page.blocks[k][0] for k in found]
+    marked = {_within(page, element, frozenset(("article",))) or _within(page, element, _ARTICLE) for element in elements} - {0}
+    if marked:
+        return sorted({k for article in marked for k in inside(article)})
+    region = elements[0]
+    while not all(_holds(page, region, element) for element in elements):
         region = page.elements[region].parent
     while page.elements[region].name in _LEAVES:
         region = page.elements[region].parent
-    return region
+    chosen = inside(region)
+    while region > 0:
+        region = page.elements[region].parent
+        around = inside(region)
+        first, last = around.index(chosen[0]), around.index(chosen[-1])
+        while first > 0 and "a" not in page.tags[around[first - 1]]:
+            first -= 1
+        while last + 1 < len(around) and "a" not in page.tags[around[last + 1]]:
+            last += 1
+        chosen = around[first:last + 1]
+        if len(chosen) < len(around):
+            break
+    return chosen
 
 
 def extracted_text(source: Column, weights: dict[str, float]) -> Column:

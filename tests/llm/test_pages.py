@@ -63,3 +63,22 @@ def test_stored_pages_give_the_same_text_without_article_tags(spark):
     weights = learn_weights(pages)
     for row in pages.select("html").collect():
         assert main_text(re.sub(r"(</?)(?:article|main)\b", r"\1div", row.html), weights) == main_text(row.html, weights)
+
+
+def test_all_of_the_article_is_kept():
+    menu = "<nav><a href='/x'>Menu words</a></nav>"
+    inner = ("<header><h1>Head</h1></header><p>Energy is <math><mi>E</mi> <mo>=</mo> <mi>m</mi></math> here.</p>"
+             f"<p>See <object data=x>this figure</object> and<script>no()</script> that.</p>{BODY}")
+    text = f"Head\nEnergy is E = m here.\nSee this figure and that.\n{TEXT}"
+    page = f"<body><header><h1>Site</h1></header>{menu}<article>{inner}</article><footer>Us</footer></body>"
+    assert main_text(page, WEIGHTS) == text
+    assert main_text(f"<body>{menu}<article>{inner}</article><article>{BODY}</article></body>", WEIGHTS) == f"{text}\n{TEXT}"
+    parts = f"<body>{menu}<div><h1>Head</h1></div><div>{BODY * 3}</div><div>The end.</div><div><a href='/y'>Next story</a></div></body>"
+    assert main_text(parts, WEIGHTS).startswith("Head\n") and "The end." in main_text(parts, WEIGHTS)
+
+
+def test_empty_table_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(f"<article>{BODY}</article>",)] * 2 + [(None,)], "html string")
+    got = pages.select(extracted_text(F.col("html"), learn_weights(pages)).alias("text")).collect()
+    assert sorted(r.text for r in got) == ["", TEXT, TEXT]
+    assert learn_weights(pages.limit(0)) == {}
