@@ -215,7 +215,7 @@ def change_set(snapshots: DataFrame, key: list[str], compare: list[str], snapsho
     between them; otherwise the key was absent in between.
     """
     listed = (snapshots.distinct().groupBy(snapshot_col, *key)
-              .agg(F.count(F.lit(1)).alias("__n"), F.first(F.struct(*compare)).alias("state"))
+              .agg(F.count(F.lit(1)).alias("__n"), F.any_value(F.struct(*compare)).alias("state"))
               .join(F.broadcast(order.select(snapshot_col, "pos")), snapshot_col))
     clean = F.col("__n") == 1
     by_key = Window.partitionBy(*key).orderBy("pos")

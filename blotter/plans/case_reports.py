@@ -39,7 +39,7 @@ def unconfirmed_cases(case_updates: DataFrame, delivered: DataFrame) -> DataFram
     """
     times = F.array(*[wall_clock(t) for t in snapshot_times(case_updates)])
     listed = case_updates.select("snapshot_at", *CASE_COLUMNS).distinct().groupBy("snapshot_at", *CASE_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.first("status").alias("status")).where("n = 1")
+        F.count(F.lit(1)).alias("n"), F.any_value("status").alias("status")).where("n = 1")
     listed = materialize(listed.select("dr_no", "snapshot_at", clean_code("status").alias("case_status")))
     # The first snapshot at or after a file's arrival is the first that can know its rows.
     known_at = F.get(F.filter(times, lambda t: t >= F.col("arrived_at")), F.lit(0))
