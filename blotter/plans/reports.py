@@ -382,12 +382,15 @@ def feed_profile(feed: DataFrame) -> DataFrame:
 def status_trail(raw_once: DataFrame, files: DataFrame) -> DataFrame:
     """Per report, its statuses in arrival order with consecutive repeats collapsed.
 
-    `raw_once` holds each (source_file, line_no) once. Only the status
-    changes are collected per report, so a trail holds one entry per change.
+    `raw_once` holds each (source_file, line_no) once. Lines are compared
+    within their file first, so across files only changes and each file's
+    first line of a report are ordered in one task.
     """
     arrivals = files.select("source_file", "arrived_at")
-    rows = (raw_once.select("dr_no", "source_file", "line_no", F.upper(F.trim("status")).alias("status"))
-            .join(arrivals, "source_file", "left"))
+    lines = raw_once.select("dr_no", "source_file", "line_no", F.upper(F.trim("status")).alias("status"))
+    in_file = F.lag(F.struct("status")).over(Window.partitionBy("dr_no", "source_file").orderBy("line_no"))
+    rows = (lines.withColumn("before", in_file).where(~F.col("before").eqNullSafe(F.struct("status")))
+            .drop("before").join(arrivals, "source_file", "left"))
     w = Window.partitionBy("dr_no").orderBy("arrived_at", "source_file", "line_no")
     changes = (rows.withColumn("prev", F.lag("status").over(w))
                .withColumn("pos", F.row_number().over(w))
