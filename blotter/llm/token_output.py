@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.packing import SEQUENCE_TOKENS, best_fit_decreasing, groups_for, in_groups
 from blotter.llm.token_pieces import token_pieces
 
-#: Documents whose ids are gathered in one task.
-GROUP_DOCUMENTS = 2048
+#: Documents whose ids are gathered in one task, and bytes of their texts; long texts make more groups.
+GROUP_DOCUMENTS, GROUP_BYTES = 2048, 16 << 20
 #: Sequences in one matrix.
 MATRIX_ROWS = 64
 #: Fills the end of a sequence that its pieces leave free.
@@ -25,7 +28,7 @@ _ARROW = pa.schema([
 
 
 def token_matrices(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, matrix_rows: int = MATRIX_ROWS,
-                   group_documents: int = GROUP_DOCUMENTS, **options) -> DataFrame:
+                   group_documents: int = GROUP_DOCUMENTS, group_bytes: int = GROUP_BYTES, **options) -> DataFrame:
     """All tokens of all documents in matrices of up to `matrix_rows` sequences of `capacity` ids.
 
     - ids: the matrix row by row, as little-endian unsigned 32-bit numbers;
@@ -77,7 +80,9 @@ def token_matrices(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, matrix_rows
         return pa.Table.from_pylist(made, schema=_ARROW)
 
     pieces = token_pieces(docs, capacity, **options)
-    return in_groups(pieces, groups_for(docs, group_documents), "__group").groupBy("__group").applyInArrow(fill, _SCHEMA)
+    text_bytes = docs.agg(F.sum(F.octet_length(options.get("text_col", "text")))).first()[0] or 0
+    groups = max(groups_for(docs, group_documents), ceil(text_bytes / group_bytes))
+    return in_groups(pieces, groups, "__group").groupBy("__group").applyInArrow(fill, _SCHEMA)
 
 
 def write_token_matrices(docs: DataFrame, path: str, **options) -> None:

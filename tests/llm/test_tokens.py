@@ -101,3 +101,9 @@ def test_matrices_give_back_every_document(spark, tmp_path):
                 found.setdefault(doc, {})[piece] = flat[start:end].tolist()
     assert [sum((found[d][p] for p in sorted(found[d])), []) for d in sorted(found)] == library_ids()
     assert token_matrices(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_gathered_in_more_tasks(spark):
+    docs = spark.createDataFrame([(i, "some words " * 500, 1, "x", 2) for i in range(8)], DOCS)
+    made = token_matrices(docs, capacity=64, group_bytes=11_000).select("matrix_id", "n_tokens").collect()
+    assert len({r.matrix_id >> 32 for r in made}) == 4 and sum(r.n_tokens for r in made) == 8 * 1001
