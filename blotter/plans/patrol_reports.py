@@ -19,7 +19,7 @@ from blotter.plans.history_jobs import case_history_invalidate_deletes
 from blotter.plans.loading import GatedFeed, complete_row, typed_raw_rows
 from blotter.plans.reports import report_addresses
 from blotter.plans.star import StarBuild
-from blotter.session import materialize
+from blotter.session import materialize, scratch_path
 from blotter.sources.feed import FeedSource
 
 REPORT_DAY = dt.date(2026, 6, 30)
@@ -194,53 +194,74 @@ def street_hot_spots(addresses: DataFrame) -> DataFrame:
 
 
 def report_methods(stg: DataFrame, lines: DataFrame) -> DataFrame:
-    """dr_no, date_occ and the method codes of each staged report with any, rarest code first."""
-    codes = materialize(lines.where(complete_row() & F.col("mocodes").isNotNull()).select(
-        F.col("dr_no").cast("bigint").alias("dr_no"), F.explode(F.split("mocodes", " ")).alias("code"))
-        .where("code <> ''").distinct())
-    use = broadcast_if_small(materialize(codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))))
-    sets = codes.join(use, "code").groupBy("dr_no").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("n", "code"))), lambda s: s["code"]).alias("codes"))
-    return stg.select("dr_no", "date_occ").join(sets, "dr_no")
+    """dr_no, date_occ and the method codes of each staged report with any, in order of code."""
+    texts = lines.where(complete_row() & F.col("mocodes").isNotNull()).select(
+        F.col("dr_no").cast("bigint").alias("dr_no"), "mocodes").groupBy("dr_no").agg(F.collect_set("mocodes").alias("texts"))
+    codes = F.array_remove(F.flatten(F.transform("texts", lambda text: F.split(text, " "))), "")
+    return stg.select("dr_no", "date_occ").join(texts, "dr_no").select(
+        "dr_no", "date_occ", F.array_sort(F.array_distinct(codes)).alias("codes")).where(F.size("codes") > 0)
 
 
-def linked_by_method(methods: DataFrame, max_days: int = LINK_DAYS, min_shared: int = LINK_SHARED_CODES,
+def similar_methods(methods: DataFrame, min_shared: int = LINK_SHARED_CODES, similarity: float = LINK_SIMILARITY) -> DataFrame:
+    """Columns method, other, n_shared and similarity for sets of codes that nearly match, both ways round and with themselves.
+
+    `methods` has each set once, as method (its number) and codes. Two sets
+    that match this well have their three rarest common codes among the first
+    few codes of both, so sets meet only under triples of those.
+    """
+    use = broadcast_if_small(materialize(methods.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n"))))
+    rarest = methods.select("method", F.size("codes").alias("size"), F.explode("codes").alias("code")).join(use, "code").groupBy(
+        "method", "size").agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "code"))), lambda s: s["code"]).alias("codes"))
+    # The small amount taken off keeps exact products from being rounded up.
+    least = F.ceil(F.col("size") * similarity - 1e-9)
+    triples = F.expr("""flatten(transform(sequence(1, size(head) - 2), i ->
+        flatten(transform(sequence(i + 1, size(head) - 1), j ->
+            transform(sequence(j + 1, size(head)), k -> xxhash64(head[i - 1], head[j - 1], head[k - 1]))))))""")
+    listed = materialize(rarest.withColumn("head", F.slice("codes", F.lit(1), (F.col("size") - least + 3).cast("int"))).select(
+        "method", "size", least.alias("least"), F.explode(triples).alias("triple")))
+
+    def named(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.select(F.col("method").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    a, b = (named(listed, name, "size", "least", "triple") for name in ("a", "b"))
+    met = a.join(b, (F.col("a_triple") == F.col("b_triple")) & (F.col("a") < F.col("b"))
+                 & (F.col("a_size") >= F.col("b_least")) & (F.col("b_size") >= F.col("a_least"))).select("a", "b").distinct()
+    shared = F.size(F.array_intersect("a_codes", "b_codes"))
+    pairs = materialize(met.join(named(methods, "a", "codes"), "a").join(named(methods, "b", "codes"), "b").select(
+        "a", "b", shared.alias("n_shared"), (shared / (F.size("a_codes") + F.size("b_codes") - shared)).alias("similarity"))
+        .where((F.col("n_shared") >= min_shared) & (F.col("similarity") >= similarity)))
+    itself = methods.select("method", F.col("method").alias("other"), F.size("codes").alias("n_shared"), F.lit(1.0).alias("similarity"))
+    return itself.union(pairs).union(pairs.select("b", "a", "n_shared", "similarity"))
+
+
+def linked_by_method(reports: DataFrame, max_days: int = LINK_DAYS, min_shared: int = LINK_SHARED_CODES,
                      similarity: float = LINK_SIMILARITY) -> DataFrame:
     """Pairs of reports close in time whose sets of codes nearly match.
 
-    Two sets that match this well have their three rarest common codes among
-    the first few codes of both, so reports meet only under triples of those,
-    and only within neighbouring periods of `max_days`. Each pair is kept
-    under its first common triple alone, so no pair comes twice.
+    Sets of codes are compared once each, however many reports have them.
+    Reports then meet under the numbers of matching sets, and only within
+    neighbouring periods of `max_days`, so nearly all that meet are linked.
+    `reports` has the columns dr_no, date_occ and codes, the codes in order.
     """
     if min_shared < 3:
         raise ValueError("reports are matched by triples of codes: min_shared must be at least 3")
-    n = F.size("codes")
-    # The small amount taken off keeps exact products from being rounded up.
-    head = (n - F.ceil(n * similarity - 1e-9) + 3).cast("int")
-    reports = materialize(methods.where(n >= min_shared).select(
-        "dr_no", "date_occ", "codes", F.slice("codes", F.lit(1), head).alias("head"),
-        F.floor(F.unix_date("date_occ") / max_days).alias("period")))
-    triples = F.expr("""flatten(transform(sequence(1, size(head) - 2), i ->
-        flatten(transform(sequence(i + 1, size(head) - 1), j ->
-            transform(sequence(j + 1, size(head)), k ->
-                struct(head[i - 1] as c1, head[j - 1] as c2, head[k - 1] as c3))))))""")
-
-    def side(name: str, periods: Column) -> DataFrame:
-        listed = reports.select("dr_no", "date_occ", "codes", "head", F.explode(periods).alias("period"), triples.alias("triples"))
-        return listed.select(F.struct("dr_no", "date_occ", "codes", "head").alias(name), "period", F.inline("triples"))
-
-    earlier = side("a", F.array(F.col("period"), F.col("period") + 1))
-    later = side("b", F.array("period"))
-    days = F.datediff("b.date_occ", "a.date_occ")
-    first_triple = F.slice(F.array_intersect("a.head", "b.head"), 1, 3) == F.array("c1", "c2", "c3")
-    met = earlier.join(later, ["period", "c1", "c2", "c3"]).where(
-        days.between(0, max_days) & ((days > 0) | (F.col("a.dr_no") < F.col("b.dr_no"))) & first_triple)
-    shared = F.size(F.array_intersect("a.codes", "b.codes"))
-    return met.select(
-        F.least("a.dr_no", "b.dr_no").alias("dr_no_a"), F.greatest("a.dr_no", "b.dr_no").alias("dr_no_b"),
-        shared.alias("n_shared"), (shared / (F.size("a.codes") + F.size("b.codes") - shared)).alias("similarity"),
-        days.alias("days_apart")).where((F.col("n_shared") >= min_shared) & (F.col("similarity") >= similarity))
+    spark, path = reports.sparkSession, scratch_path(reports.sparkSession, "report-methods")
+    # Parquet holds the codes in a fraction of the space that a checkpoint takes.
+    reports.where(F.size("codes") >= min_shared).select("dr_no", "date_occ", "codes").write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("method", F.xxhash64("codes"))
+    methods = materialize(stored.select("method", "codes").distinct())
+    similar = broadcast_if_small(materialize(similar_methods(methods, min_shared, similarity)))
+    period = F.floor(F.unix_date("date_occ") / max_days).cast("int")
+    earlier = stored.select("method", F.col("dr_no").alias("dr_a"), F.col("date_occ").alias("date_a"),
+                            F.explode(F.array(period, period + 1)).alias("period")).join(
+        similar.select(F.col("method").alias("own"), "other", "n_shared", "similarity"), F.col("method") == F.col("own")).drop("method", "own")
+    later = stored.select(F.col("method").alias("other"), F.col("dr_no").alias("dr_b"), F.col("date_occ").alias("date_b"),
+                          period.alias("period"))
+    days = F.datediff("date_b", "date_a")
+    return earlier.join(later, ["other", "period"]).where(
+        days.between(0, max_days) & ((days > 0) | (F.col("dr_a") < F.col("dr_b")))).select(
+        F.least("dr_a", "dr_b").alias("dr_no_a"), F.greatest("dr_a", "dr_b").alias("dr_no_b"),
+        "n_shared", "similarity", days.alias("days_apart"))
 
 
 # ---------------------------------------------------------------------------
