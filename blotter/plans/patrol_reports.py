@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.scalar import clean_code, hhmm_to_time, normalize_category
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans.history_jobs import case_history_invalidate_deletes
-from blotter.plans.loading import GatedFeed, complete_row, typed_raw_rows
+from blotter.plans.loading import GatedFeed, complete_row
 from blotter.plans.reports import report_addresses
 from blotter.plans.star import StarBuild
 from blotter.session import materialize, scratch_path
@@ -123,25 +123,23 @@ def _cleaned_texts() -> dict[str, Column]:
     }
 
 
-def field_changes(raw_once: DataFrame, files: DataFrame) -> DataFrame:
+def field_changes(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Every field of a report that differs from the report's line delivered just before.
 
-    `raw_once` holds each (source_file, line_no) once. Lines are compared
-    within their file first; only each file's first line of a report meets
-    the last one of the file before, so no task orders all lines of a report.
+    Copies of a line, equal in source_file and line_no, count once. Lines are
+    compared within their file first; only those that changed there and each
+    file's first and last line of a report are then ordered over all files,
+    so no task orders all lines of a report.
     """
     fields = _cleaned_texts()
-    lines = raw_once.select("dr_no", "source_file", "line_no", F.struct(*[v.alias(k) for k, v in fields.items()]).alias("now"))
+    lines = raw.select("dr_no", "source_file", "line_no", F.struct(*[v.alias(k) for k, v in fields.items()]).alias("now"))
+    once = lines.repartition("dr_no", "source_file").dropDuplicates(["dr_no", "source_file", "line_no"])
     in_file = Window.partitionBy("dr_no", "source_file").orderBy("line_no")
-    placed = lines.withColumn("before", F.lag("now").over(in_file)).withColumn("next", F.lead("line_no").over(in_file))
-    ends = placed.where("before is null or next is null")
-    edges = ends.groupBy("dr_no", "source_file").agg(
-        F.min_by("now", "line_no").alias("now"), F.min("line_no").alias("line_no"), F.max_by("now", "line_no").alias("last"))
-    by_arrival = Window.partitionBy("dr_no").orderBy("arrived_at", "source_file")
-    across = edges.join(files.select("source_file", "arrived_at"), "source_file", "left").withColumn(
-        "before", F.lag("last").over(by_arrival))
-    columns = ["dr_no", "source_file", "line_no", "before", "now"]
-    pairs = placed.select(*columns).union(across.select(*columns)).where("before is not null and before <> now")
+    placed = once.withColumn("before", F.lag("now").over(in_file)).withColumn("next", F.lead("line_no").over(in_file))
+    kept = placed.where("before is null or next is null or before <> now").drop("next")
+    by_arrival = Window.partitionBy("dr_no").orderBy("arrived_at", "source_file", "line_no")
+    pairs = kept.join(files.select("source_file", "arrived_at"), "source_file", "left").withColumn(
+        "before", F.coalesce("before", F.lag("now").over(by_arrival))).where("before is not null and before <> now")
     compared = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"before.{c}").alias("old_value"),
                                   F.col(f"now.{c}").alias("new_value")) for c in fields])
     return pairs.select("dr_no", "source_file", "line_no", F.inline(compared)).where(
@@ -279,7 +277,7 @@ def report_open_case_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = GatedFeed(spark, source_dir)
-    return field_changes(typed_raw_rows(feed.accepted_lines().dropDuplicates(["source_file", "line_no"])), feed.files)
+    return field_changes(feed.raw_rows(), feed.files)
 
 
 def located_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
