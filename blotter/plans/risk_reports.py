@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,15 @@ def pairs_by_distance(cells: DataFrame, steps: dict[str, tuple[str, int]]) -> Da
     maps the name of a distance to the place it is measured on and the
     length of a step. Places are dealt to stretches as long as all near
     steps together, so a cell meets only the cells of its own and the
-    neighbouring stretches.
+    neighbouring stretches. Of two neighbours only one looks for the other.
     """
     near, keys, apart, order = F.lit(True), ["category", "street"], [], {"a": [], "b": []}
-    a, b = cells.withColumnRenamed("n", "n_a"), cells.withColumnRenamed("n", "n_b")
-    for name, (place, step) in steps.items():
+    own = (0,) * len(steps)
+    ahead = F.array(*[F.array(*map(F.lit, shift)) for shift in product((-1, 0, 1), repeat=len(steps)) if shift >= own])
+    a, b = cells.withColumn("ahead", F.explode(ahead)).withColumnRenamed("n", "n_a"), cells.withColumnRenamed("n", "n_b")
+    for k, (name, (place, step)) in enumerate(steps.items()):
         stretch = F.floor(F.col(place) / (step * NEAR_STEPS))
-        a = a.withColumn(f"{name}_at", F.explode(F.sequence(stretch - 1, stretch + 1))).withColumnRenamed(place, f"{place}_a")
+        a = a.withColumn(f"{name}_at", stretch + F.col("ahead")[k]).withColumnRenamed(place, f"{place}_a")
         b = b.withColumn(f"{name}_at", stretch).withColumnRenamed(place, f"{place}_b")
         keys.append(f"{name}_at")
         distance = F.floor(F.abs(F.col(f"{place}_a") - F.col(f"{place}_b")) / step).cast("int")
@@ -89,7 +92,8 @@ def pairs_by_distance(cells: DataFrame, steps: dict[str, tuple[str, int]]) -> Da
             order[side].append(F.col(f"{place}_{side}").alias(place))
     first, second = F.struct(*order["a"]), F.struct(*order["b"])
     pairs = F.when(first == second, F.expr("n_a * (n_a - 1) div 2")).otherwise(F.col("n_a") * F.col("n_b"))
-    return (a.join(b, keys).where(near & (first <= second)).groupBy("category", *apart)
+    a = a.withColumn("apart", F.col("ahead") != F.array(*map(F.lit, own))).drop("ahead")
+    return (a.join(b, keys).where(near & (F.col("apart") | (first <= second))).groupBy("category", *apart)
             .agg(F.sum(pairs).alias("pairs")))
 
 
