@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from blotter.plans.patrol_reports import field_changes
+from blotter.plans.reports import status_trail
 from blotter.plans.loading import RAW_SCHEMA
 
 #: file, line, status and area of one report's lines, in order of arrival; file b arrived before a.
@@ -28,6 +29,11 @@ def test_each_line_is_compared_with_the_one_delivered_before(spark):
     assert found == [(1, "a", 3, "status", "IC", "AA"), (1, "a", 4, "status", "AA", "IC"), (1, "b", 5, "area", "1", "2")]
 
 
+def test_trail_collapses_repeats_and_copies(spark):
+    assert sorted(tuple(r) for r in status_trail(*tables(spark)).collect()) == [(1, ["IC", "AA", "IC"], 2), (2, ["IC"], 0)]
+
+
 def test_lines_are_moved_once_per_file_and_once_per_report(spark):
-    text = field_changes(*tables(spark))._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning(dr_no") == 2, text
+    for plan in (field_changes(*tables(spark)), status_trail(*tables(spark))):
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert text.count("Exchange hashpartitioning(dr_no") == 2, text
