@@ -15,7 +15,7 @@ from blotter.operators.quality import table_diff
 from blotter.plans import star
 from blotter.plans.loading import GatedFeed, wide_raw_rows
 from blotter.plans.star import StarBuild, build_dimensions, choose_latest, clean_raw, crime_id, fact_crime
-from blotter.session import materialize
+from blotter.session import materialize, materialize_packed
 from blotter.sources.catalog import Warehouse
 
 #: Batches for the strategy jobs: files arriving before this time are the
@@ -195,7 +195,7 @@ class FactRuns:
         self.ledger = warehouse.name("audit", "fact_runs")
         self.days = arrival_dates(feed)
         arrivals = feed.files.select("source_file", F.to_date("arrived_at").alias("run_date"))
-        self.raw = materialize(feed.raw_rows().join(arrivals, "source_file"))
+        self.raw = materialize_packed(feed.raw_rows().join(arrivals, "source_file"))
 
     def _note(self, rows: list[tuple], anew: bool = False) -> None:
         """Write rows of the ledger; it holds one small row per day."""
@@ -292,7 +292,7 @@ def fact_incremental_backfill(raw: DataFrame) -> DataFrame:
     group grows with the data; the mark table holds one row per run date.
     """
     spark = raw.sparkSession
-    cleaned = materialize(clean_raw(raw, ["run_date"]))
+    cleaned = materialize_packed(clean_raw(raw, ["run_date"]))
     dated = F.col("date_occ").between(F.lit(star.CALENDAR_START), F.lit(star.CALENDAR_END))
     per_run = cleaned.groupBy("run_date").agg(
         F.max(F.when(dated, F.col("date_occ"))).alias("latest"), F.min("date_occ").alias("low"),
@@ -316,7 +316,8 @@ def fact_incremental_backfill(raw: DataFrame) -> DataFrame:
     last_insert_run = spark.createDataFrame(days, "date_occ date, k_last int")
 
     stg_cols = list(star.STG_COLUMNS)
-    per_run_best = choose_latest_in_runs(cleaned.join(F.broadcast(runs), "run_date").drop("run_date"), stg_cols)
+    # Shuffled by report before the columns are repeated in a struct for comparing.
+    per_run_best = choose_latest_in_runs(cleaned.join(F.broadcast(runs), "run_date").drop("run_date"), stg_cols).repartition("dr_no")
     w = Window.partitionBy("dr_no").orderBy("run")
     best = order_struct(per_run_best.select(*stg_cols), ["dr_no"], star.STAGING_ORDER)
     running = per_run_best.select("dr_no", "run", F.min(best).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -326,7 +327,7 @@ def fact_incremental_backfill(raw: DataFrame) -> DataFrame:
                .select("dr_no", F.col("run").alias("a"), "winner"))
     spans = changes.withColumn("b", F.coalesce(F.lead("a").over(Window.partitionBy("dr_no").orderBy("a")) - 1,
                                                F.lit(last_run)))
-    winners = materialize(spans.select("dr_no", "a", "b", *[F.col(f"winner.p_{c}").alias(c) for c in stg_cols[1:]]))
+    winners = materialize_packed(spans.select("dr_no", "a", "b", *[F.col(f"winner.p_{c}").alias(c) for c in stg_cols[1:]]))
     inserted = (winners.join(F.broadcast(last_insert_run), "date_occ")
                 .withColumn("last", F.least("b", "k_last")).where(F.col("last") >= F.col("a")))
     latest = Window.partitionBy("crime_id").orderBy(F.desc("last"))

@@ -19,7 +19,7 @@ from blotter.plans.history_jobs import case_history_invalidate_deletes
 from blotter.plans.loading import GatedFeed, complete_row
 from blotter.plans.reports import report_addresses
 from blotter.plans.star import StarBuild
-from blotter.session import materialize, scratch_path
+from blotter.session import materialize, materialize_packed
 from blotter.sources.feed import FeedSource
 
 REPORT_DAY = dt.date(2026, 6, 30)
@@ -243,10 +243,8 @@ def linked_by_method(reports: DataFrame, max_days: int = LINK_DAYS, min_shared:
     """
     if min_shared < 3:
         raise ValueError("reports are matched by triples of codes: min_shared must be at least 3")
-    spark, path = reports.sparkSession, scratch_path(reports.sparkSession, "report-methods")
-    # Parquet holds the codes in a fraction of the space that a checkpoint takes.
-    reports.where(F.size("codes") >= min_shared).select("dr_no", "date_occ", "codes").write.parquet(path)
-    stored = spark.read.parquet(path).withColumn("method", F.xxhash64("codes"))
+    stored = materialize_packed(reports.where(F.size("codes") >= min_shared).select("dr_no", "date_occ", "codes")).withColumn(
+        "method", F.xxhash64("codes"))
     methods = materialize(stored.select("method", "codes").distinct())
     similar = broadcast_if_small(materialize(similar_methods(methods, min_shared, similarity)))
     period = F.floor(F.unix_date("date_occ") / max_days).cast("int")
