@@ -44,13 +44,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Order]) -> DataFr
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def order_struct(df: DataFrame, keys: list[str], order: list[Order], payload: list[str] | None = None) -> Column:
+def order_struct(df: DataFrame, keys: list[str], order: list[Order]) -> Column:
     """A struct whose ascending order is the total order of `latest_per_key`.
 
     Descending terms are negated (dates through their day number), and each
     term is preceded by a null flag placed as the order asks, so `min` over
-    this struct picks the same row as `latest_per_key`. The struct ends with
-    `payload` columns (default: all columns but the keys).
+    this struct picks the same row as `latest_per_key`. It holds every column
+    but the keys once; `ordered_row` gives them back.
     """
     types = dict(df.dtypes)
     ordered = [o.column for o in order]
@@ -69,5 +69,18 @@ def order_struct(df: DataFrame, keys: list[str], order: list[Order], payload: li
         terms += [(~flag if o.nulls_first else flag).alias(f"o{i}n"), c.alias(f"o{i}v")]
     for i, name in enumerate(rest):
         terms += [F.col(name).isNull().alias(f"r{i}n"), F.col(name).alias(f"r{i}v")]
-    payload = payload if payload is not None else [c for c in df.columns if c not in keys]
-    return F.struct(*terms, *[F.col(c).alias(f"p_{c}") for c in payload])
+    return F.struct(*terms)
+
+
+def ordered_row(df: DataFrame, keys: list[str], order: list[Order], struct: str) -> list[Column]:
+    """The columns of `df` but the keys, in its order, read from a column made by `order_struct` with the same arguments."""
+    types = dict(df.dtypes)
+    values: dict[str, Column] = {}
+    for i, o in enumerate(order):
+        value = F.col(f"{struct}.o{i}v")
+        if o.descending:
+            value = F.date_from_unix_date(-value) if types[o.column] == "date" else -value
+        values[o.column] = value
+    rest = [c for c in df.columns if c not in keys and c not in values]
+    values.update({c: F.col(f"{struct}.r{i}v") for i, c in enumerate(rest)})
+    return [values[c].cast(types[c]).alias(c) for c in df.columns if c not in keys]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.scalar import wall_clock
 from blotter.operators import incremental as M
-from blotter.operators.dedup import latest_per_key, order_struct
+from blotter.operators.dedup import latest_per_key, order_struct, ordered_row
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.quality import table_diff
 from blotter.plans import star
@@ -319,7 +319,8 @@ def fact_incremental_backfill(raw: DataFrame) -> DataFrame:
     # Shuffled by report before the columns are repeated in a struct for comparing.
     per_run_best = choose_latest_in_runs(cleaned.join(F.broadcast(runs), "run_date").drop("run_date"), stg_cols).repartition("dr_no")
     w = Window.partitionBy("dr_no").orderBy("run")
-    best = order_struct(per_run_best.select(*stg_cols), ["dr_no"], star.STAGING_ORDER)
+    staged = per_run_best.select(*stg_cols)
+    best = order_struct(staged, ["dr_no"], star.STAGING_ORDER)
     running = per_run_best.select("dr_no", "run", F.min(best).over(w.rowsBetween(Window.unboundedPreceding, 0))
                                   .alias("winner"))
     changes = (running.withColumn("prev", F.lag("winner").over(w))
@@ -327,7 +328,7 @@ def fact_incremental_backfill(raw: DataFrame) -> DataFrame:
                .select("dr_no", F.col("run").alias("a"), "winner"))
     spans = changes.withColumn("b", F.coalesce(F.lead("a").over(Window.partitionBy("dr_no").orderBy("a")) - 1,
                                                F.lit(last_run)))
-    winners = materialize_packed(spans.select("dr_no", "a", "b", *[F.col(f"winner.p_{c}").alias(c) for c in stg_cols[1:]]))
+    winners = materialize_packed(spans.select("dr_no", "a", "b", *ordered_row(staged, ["dr_no"], star.STAGING_ORDER, "winner")))
     inserted = (winners.join(F.broadcast(last_insert_run), "date_occ")
                 .withColumn("last", F.least("b", "k_last")).where(F.col("last") >= F.col("a")))
     latest = Window.partitionBy("crime_id").orderBy(F.desc("last"))

@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -30,13 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from blotter.operators import incremental as M
-from blotter.operators.dedup import order_struct
+from blotter.operators.dedup import order_struct, ordered_row
 from blotter.operators.joins import broadcast_if_small
 from blotter.plans import loading, star
-from blotter.plans.star import STG_COLUMNS
-from blotter.session import materialize
+from blotter.session import STATE_SETTINGS, materialize_packed, session_settings
 from blotter.sources.catalog import Warehouse
-from blotter.sources.feed import FEED_VALUE_COLUMNS
+from blotter.sources.feed import FEED_VALUE_COLUMNS, LINEAGE_COLUMNS, REQUIRED_COLUMNS
 
 #: Schema of landed feed lines: the feed's text columns plus lineage.
 FEED_SCHEMA = StructType([StructField(c, StringType()) for c in FEED_VALUE_COLUMNS]
@@ -44,17 +45,17 @@ FEED_SCHEMA = StructType([StructField(c, StringType()) for c in FEED_VALUE_COLUM
 
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed feed files as a stream, oldest first."""
+    """Landed feed files as a stream, oldest first, with the columns that loading needs."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    # A batch is read whole each time it is used, so what no step needs is left out here.
+    return reader.parquet(landing).select(*REQUIRED_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def gate_batch(lines: DataFrame, files: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     """Gate the files of one micro-batch: (accepted lines, gate verdicts)."""
-    batch_files = files.join(lines.select("source_file").distinct(), "source_file", "left_semi")
-    gate = loading.feed_load_gate(lines, batch_files, as_of)
+    gate = loading.feed_load_gate(lines, files, as_of).where("n_rows > 0")
     accepted = gate.where("accepted").select("source_file", "bad_integers")
     return lines.join(broadcast_if_small(accepted, known_rows=files.count()), "source_file"), gate.select(*loading.GATE_COLUMNS)
 
@@ -68,8 +69,10 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
 
 
 def _run(stream: DataFrame, process, checkpoint: str, query_name: str, mode: str = "append") -> None:
-    query = (stream.writeStream.queryName(query_name).outputMode(mode).foreachBatch(process)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (stream.writeStream.queryName(query_name).outputMode(mode).foreachBatch(process)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    with session_settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -130,13 +133,16 @@ def keep_current(states: DataFrame, warehouse: Warehouse, layer: str, table: str
         return warehouse.name(layer, f"{table}_{stream_id(spark, checkpoint)[:8]}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched, name = materialize(batch), stored_name()
+        name = stored_name()
         if not warehouse.exists(name):
-            M.incremental_load(warehouse, touched, name, parts=parts)
+            M.incremental_load(warehouse, batch, name, parts=parts)
             return
-        stored = warehouse.read(name).where(F.col(parts.column).isin(sorted(parts.of(touched))))
-        changed = materialize(touched.subtract(stored.select(*touched.columns)))
-        M.update_parts(warehouse, name, changed, parts, "delete+insert", key)
+        values = F.struct(*[c for c in batch.columns if c not in key])
+        stored = warehouse.read(name).select(*[F.col(c).alias(f"__{c}") for c in key], values.alias("__stored"))
+        same_key = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key])
+        # Only keys need to meet; a key that is not stored yet has no values there.
+        changed = batch.join(stored, same_key, "left").where(F.col("__stored").isNull() | ~values.eqNullSafe(F.col("__stored")))
+        M.update_parts(warehouse, name, materialize_packed(changed.select(*batch.columns)), parts, "delete+insert", key)
 
     _run(states, process, checkpoint, table, "update")
     if not warehouse.exists(stored_name()):
@@ -175,6 +181,6 @@ def stream_latest_report_state(spark: SparkSession, landing: str, files: DataFra
     staged = star.clean_raw(accepted_lines(spark, landing, files, checkpoint, as_of, max_files_per_trigger))
     best = order_struct(staged, ["dr_no"], star.STAGING_ORDER)
     winners = staged.groupBy("dr_no").agg(F.min(best).alias("winner")).select(
-        "dr_no", *[F.col(f"winner.p_{c}").alias(c) for c in STG_COLUMNS[1:]])
+        "dr_no", *ordered_row(staged, ["dr_no"], star.STAGING_ORDER, "winner"))
     return keep_current(winners, warehouse, "stg", "stg_crime_stream", ["dr_no"], M.key_buckets("dr_no"),
                         f"{checkpoint}/reports")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from blotter.plans import loading, star
-from blotter.session import checkpoint_dir
+from blotter.session import checkpoint_dir, session_settings
 from blotter.streaming import feed_stream as S
 
 
@@ -69,3 +69,14 @@ def test_lines_delivered_again_count_once(spark, sf_small):
     _land(spark, sf_small, landing, ~early)
     counts = S.stream_area_daily_counts(spark, landing, files, f"{base}/counts")
     assert sorted(map(tuple, counts.collect())) == expected
+
+
+def test_state_of_reports_lies_on_disk_whatever_the_session_says(spark, sf_small):
+    base, provider = f"{checkpoint_dir(spark)}/test-state-{uuid.uuid4().hex}", "spark.sql.streaming.stateStore.providerClass"
+    _land(spark, sf_small, f"{base}/landing", F.lit(True))
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with session_settings(spark, {provider: in_memory}):
+        S.stream_latest_report_state(spark, f"{base}/landing", spark.read.parquet(f"{sf_small}/feed_files.parquet"), f"{base}/state")
+        assert spark.conf.get(provider) == in_memory
+    offsets = spark.read.text(f"{base}/state/reports/offsets/0").collect()
+    assert any("RocksDBStateStoreProvider" in r[0] for r in offsets)
