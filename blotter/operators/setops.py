@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Buckets by row hash whose checksums are compared; the driver sees at most one row for each.
 CHECKED_BUCKETS = 4096
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two hashes of a row, 128 bits in all. Nulls count by their place, which Spark's hash passes over."""
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*values), F.xxhash64(F.lit("2"), *values)]
+
+
+def changed_rows(before: DataFrame, after: DataFrame, *keep: Column) -> DataFrame:
+    """rows_added and rows_removed of each distinct row whose number of copies differs, with only the `keep` columns.
+
+    Rows meet by their hashes, so each version is read once and a row costs
+    two numbers in the shuffle, however wide it is and however many changed.
+    `after` needs the columns of `before`.
+    """
+    after = _typed_as(after, before)
+    hashes = [h.alias(f"__h{i}") for i, h in enumerate(row_hashes(before.columns))]
+    sides = [rows.select(*hashes, *keep, F.lit(n).alias("__n")) for rows, n in ((before, -1), (after, 1))]
+    both = sides[0].unionByName(sides[1])
+    change, none = F.col("__change"), F.lit(0).cast("bigint")
+    return (both.groupBy(*both.columns[:-1]).agg(F.sum("__n").alias("__change")).where("__change <> 0")
+            .withColumns({"rows_added": F.greatest(change, none), "rows_removed": F.greatest(-change, none)})
+            .drop("__h0", "__h1", "__change"))
+
+
+def _typed_as(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The columns of `other`, cast alike, so that equal values have equal hashes."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in other.schema.fields])
+
+
 def unequal_rows(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both versions without the rows of all buckets in which they agree.
 
@@ -18,14 +46,14 @@ def unequal_rows(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFr
     unequal buckets need to meet. `after` needs the columns of `before`.
     """
     columns = before.columns
-    bucket = F.pmod(F.xxhash64(*columns), F.lit(CHECKED_BUCKETS)).cast("int")
+    hashes = row_hashes(columns)
+    bucket = F.pmod(hashes[0], F.lit(CHECKED_BUCKETS)).cast("int")
 
     def checksums(rows: DataFrame, side: int) -> DataFrame:
-        sums = [F.sum(h.cast("decimal(38,0)") * side) for h in (F.xxhash64(*columns), F.xxhash64(F.lit("2"), *columns))]
+        sums = [F.sum(h.cast("decimal(38,0)") * side) for h in hashes]
         return rows.groupBy(bucket.alias("bucket")).agg((F.count(F.lit(1)) * side).alias("n"), sums[0].alias("a"), sums[1].alias("b"))
 
-    # Columns are cast alike, so equal values have equal hashes.
-    after = after.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in before.schema.fields])
+    after = _typed_as(after, before)
     sums = checksums(before, -1).unionByName(checksums(after, 1)).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("n", "a", "b")])
     unequal = [r["bucket"] for r in sums.where("n <> 0 or a <> 0 or b <> 0").select("bucket").collect()]
     return before.where(bucket.isin(unequal)), after.where(bucket.isin(unequal))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import broadcast_if_small
-from blotter.operators.setops import row_changes
+from blotter.operators.setops import changed_rows, row_changes
 from blotter.plans import loading, star
 from blotter.plans.incremental_jobs import (FACT_PARTS, arrived_before, arrived_from, continue_fact, count_reconciliation,
                                             fact_crime_incremental, require_reconciled)
@@ -46,7 +46,7 @@ class TableChanges:
         self.noted: dict[str, dict[str, int]] = {}
 
     def note(self, table: str, rows_before: int, before: DataFrame, after: DataFrame, rows_after: int) -> None:
-        row = row_changes(before, after).agg(F.sum("rows_added"), F.sum("rows_removed")).first()
+        row = changed_rows(before, after).agg(F.sum("rows_added"), F.sum("rows_removed")).first()
         self.noted[table] = dict(rows_before=rows_before, rows_added=row[0] or 0, rows_removed=row[1] or 0, rows_after=rows_after)
 
     def replace(self, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from blotter.operators import quality as Q
-from blotter.operators.setops import row_changes, unequal_rows
+from blotter.operators.setops import changed_rows, row_changes, unequal_rows
 
 
 @pytest.fixture()
@@ -76,3 +76,13 @@ def test_only_rows_of_unequal_buckets_are_compared(spark):
     got = sorted((r.id, r.v, r.rows_added, r.rows_removed, r.rows_after) for r in row_changes(before, after).collect())
     assert got == [(5, "x", 1, 0, 2), (9000, None, 1, 0, 1)]
     assert row_changes(before, before.repartition(5)).count() == 0
+
+
+def test_changed_rows_count_copies_and_see_where_nulls_are(spark):
+    schema = "id int, v string, w string"
+    before = spark.createDataFrame([(1, "a", "b"), (1, "a", "b"), (2, None, "x"), (3, "c", None)], schema)
+    after = spark.createDataFrame([(1, "a", "b"), (2, "x", None), (3, "c", None), (4, None, None), (4, None, None)], schema)
+    got = sorted(map(tuple, changed_rows(before, after, F.col("id")).collect()))
+    assert got == [(1, 0, 1), (2, 0, 1), (2, 1, 0), (4, 2, 0)]
+    assert row_changes(before, after).where("id = 2").count() == 2
+    assert changed_rows(before, before.repartition(3)).count() == 0
