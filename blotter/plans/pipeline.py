@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.sql_functions import HOUR_BAND, register_sql_function
 from blotter.operators import incremental as M
 from blotter.operators import quality as Q
-from blotter.operators.setops import row_changes
+from blotter.operators.setops import changed_rows
 from blotter.plans import checks, loading, star
 from blotter.plans.incremental_jobs import arrived_before, count_reconciliation, require_reconciled
 from blotter.plans.reports import future_dates
@@ -136,11 +136,11 @@ def refresh_counts(warehouse: Warehouse, name: str, before: DataFrame | None, fa
     """Create stored counts per area and year, or bring them from the fact `before` to `fact`.
 
     A refresh adds the counts of the rows that came and subtracts those of
-    the rows that went; rows in both versions are only checked by checksums.
+    the rows that went; rows in both versions only meet by their hashes.
     """
     if before is None or not warehouse.exists(name):
         return warehouse.replace_table(counts_by_area_year(fact, dim_date, F.lit(1)), name)
-    changes = counts_by_area_year(row_changes(before, fact), dim_date, F.col("rows_added") - F.col("rows_removed"))
+    changes = counts_by_area_year(changed_rows(before, fact, F.col("area_key"), F.col("date_key")), dim_date, F.col("rows_added") - F.col("rows_removed"))
     counts = (warehouse.read(name).unionByName(changes).groupBy("area_key", "year")
               .agg(F.sum("n_incidents").alias("n_incidents")).where("n_incidents > 0"))
     return warehouse.replace_table(counts, name)
