@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import broadcast_if_small
-from blotter.operators.setops import changed_rows, row_changes
+from blotter.operators.setops import changed_rows
 from blotter.plans import loading, star
 from blotter.plans.incremental_jobs import (FACT_PARTS, arrived_before, arrived_from, continue_fact, count_reconciliation,
                                             fact_crime_incremental, require_reconciled)
@@ -177,10 +177,13 @@ def repair_fact(warehouse: Warehouse, expected: DataFrame) -> DataFrame:
     name, expected = warehouse.name("dwh", "fact_crime"), materialize(expected)
     day = F.col("date_key")
     month = F.make_date((day / 10000).cast("int"), (day / 100).cast("int") % 100, F.lit(1))
-    changed = materialize(row_changes(warehouse.read(name).select(*star.FACT_COLUMNS), expected))
-    months = changed.groupBy(month.alias("month_start")).agg(*[F.sum(c).alias(c) for c in ("rows_added", "rows_removed")])
+    part = F.expr(FACT_PARTS.value).cast("int")
+    changed = materialize(changed_rows(warehouse.read(name).select(*star.FACT_COLUMNS), expected, month.alias("month_start"),
+                                       part.alias("part")).groupBy("month_start", "part").agg(
+        F.sum("rows_added").alias("rows_added"), F.sum("rows_removed").alias("rows_removed")))
+    months = changed.groupBy("month_start").agg(*[F.sum(c).alias(c) for c in ("rows_added", "rows_removed")])
     left = expected.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
-    touched = sorted(FACT_PARTS.of(changed))
+    touched = sorted(r[0] for r in changed.select("part").distinct().collect())
     if touched:
         new = FACT_PARTS.split(expected).where(F.col(FACT_PARTS.column).isin(touched))
         warehouse.replace_partitions(new, name, emptied=[f"{FACT_PARTS.column}={part}" for part in touched])
